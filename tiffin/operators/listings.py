@@ -111,7 +111,8 @@ def _bucket_tuples(buckets: DataFrame) -> DataFrame:
                    .distinct())
 
 
-def _presented(df: DataFrame) -> DataFrame:
+def presented_top5(df: DataFrame) -> DataFrame:
+    """Order price-band rankings by location, band text, then rating descending."""
     return df.orderBy(F.asc_nulls_first("location"), F.asc_nulls_first("cost_bucket"),
                       F.desc_nulls_last("rate_out_of_5"))
 
@@ -120,14 +121,14 @@ def top5_by_bucket(buckets: DataFrame, k: int = 5) -> DataFrame:
     """Rows holding the k highest distinct ratings of their price band, over all areas."""
     tuples = _bucket_tuples(buckets)
     # At most MAX_BUCKET_GROUPS * k threshold rows, so broadcasting them is safe.
-    return _presented(top_distinct_values(tuples, ["cost_bucket"], "rate_out_of_5", k,
+    return presented_top5(top_distinct_values(tuples, ["cost_bucket"], "rate_out_of_5", k,
                                           broadcast_thresholds=True))
 
 
 def top5_by_location_bucket(buckets: DataFrame, k: int = 5) -> DataFrame:
     """Rows holding the k highest distinct ratings of their (area, price band)."""
     tuples = _bucket_tuples(buckets)
-    return _presented(top_distinct_values(tuples, ["location", "cost_bucket"], "rate_out_of_5", k))
+    return presented_top5(top_distinct_values(tuples, ["location", "cost_bucket"], "rate_out_of_5", k))
 
 
 def top5_exact(buckets: DataFrame, k: int = 5) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.links import ACTIVE_LINK_PATTERN
 from tiffin.operators import cleaning, listings as ops, reviews as review_ops, routing
+from tiffin.session import run_folder
 from tiffin.sources.tables import LISTING_COLUMNS, read_listings, read_reviews
 
 
@@ -117,10 +118,14 @@ def top5_by_location_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top5_by_location_bucket(ops.cost_buckets(active_listings(spark, data_dir)))
 
 
-def save_top5_by_location_bucket(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write ``top5_by_location_bucket`` as Parquet (replacing ``out_path``) and read it back."""
+def stage_top5_by_location_bucket(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Save ``top5_by_location_bucket`` as Parquet, replacing ``out_path``, and read it back.
+
+    Without ``out_path`` the table goes to a fresh folder below the checkpoint root.
+    """
+    out_path = out_path or f"{run_folder(spark, 'top5_by_location_bucket')}/top5"
     top5_by_location_bucket(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return ops.presented_top5(spark.read.parquet(out_path))
 
 
 def top5_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +193,7 @@ def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.topic_rejects(active_listings(spark, data_dir))
 
 
-def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir: str,
+def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Publish active listings by location: manifest, rejects, then the messages.
 
@@ -197,11 +202,46 @@ def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir:
     in ``out_dir/messages``; sends to Kafka when ``kafka_options`` is given.
     Returns the published message frame as written.
     """
+    out_dir = out_dir or run_folder(spark, "publish_active_by_location")
     active = active_listings(spark, data_dir)
     routing.topic_manifest(active).write.mode("overwrite").parquet(f"{out_dir}/topic_manifest")
     routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
     routing.publish(routing.messages_by_location(active), kafka_options, f"{out_dir}/messages")
-    return spark.read.parquet(f"{out_dir}/messages").select("topic", "value")
+    return spark.read.schema("value string, topic string").parquet(f"{out_dir}/messages").select("topic", "value")
+
+
+def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """The whole restaurant job from staged Parquet.
+
+    Cleans listings, drops unrated rows and stages active and closed rows once
+    (later steps read the staged rows instead of re-cleaning). Then it writes
+    the four analyses - closures per area, best restaurants per cuisine,
+    review statistics and the per-area price-band top five - and publishes
+    active listings by location. Returns one row per output with its row count.
+    """
+    out_dir = out_dir or run_folder(spark, "restaurant_analysis")
+    rated_rows = rated_listings(spark, data_dir)
+    cleaning.active(rated_rows).write.mode("overwrite").parquet(f"{out_dir}/active")
+    cleaning.closed(rated_rows).write.mode("overwrite").parquet(f"{out_dir}/closed")
+    active = spark.read.parquet(f"{out_dir}/active")
+    closed = spark.read.parquet(f"{out_dir}/closed")
+    outputs = {
+        "closures_by_area": ops.closures_by_area(closed),
+        "top_by_cuisine": ops.top_by_cuisine(ops.cuisine_type_pairs(active)),
+        "review_stats": review_ops.review_stats(read_reviews(spark, data_dir), active),
+        "top5_by_location_bucket": ops.top5_by_location_bucket(ops.cost_buckets(active)),
+    }
+    for name, frame in outputs.items():
+        frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    routing.topic_manifest(active).write.mode("overwrite").parquet(f"{out_dir}/topic_manifest")
+    routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
+    routing.publish(routing.messages_by_location(active), kafka_options, f"{out_dir}/messages")
+    written = None
+    for name in ["active", "closed", *outputs, "topic_manifest", "topic_rejects", "messages"]:
+        part = spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("output"))
+        written = part if written is None else written.unionByName(part)
+    return written.groupBy("output").agg(F.count("*").alias("rows"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and lineage cuts all live below it, so
-    they survive the loss of any executor. Jobs never fall back to a
-    machine-local folder: the setting must be present.
+    they survive the loss of any executor. On a cluster the setting must be
+    present. Only a local-mode session (one machine, as in tests) without the
+    setting gets a fresh scratch folder, which is then recorded in the session.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
@@ -45,9 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs")
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs")
+        root = tempfile.mkdtemp(prefix="tiffin-local-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")
 
 
