@@ -16,6 +16,21 @@ ACCESS_LOG_FIELDS = ("ip", "client", "user", "date_time", "request", "status", "
 ACCESS_LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
+# Joins the nine groups of a matched line into one text, split again in one pass.
+FIELD_SEPARATOR = "\u0001"
+PACKED_FIELDS = FIELD_SEPARATOR.join(f"${i}" for i in range(1, len(ACCESS_LOG_FIELDS) + 1))
+
+
+def packed_access_log_fields(line: Column) -> Column:
+    """All nine fields of a valid line as an array, from a single regex pass.
+
+    NULL for invalid lines and for lines holding the separator character,
+    which need ``access_log_field`` instead.
+    """
+    usable = is_access_log_line(line) & ~line.contains(FIELD_SEPARATOR)
+    return F.when(usable, F.split(F.regexp_replace(line, ACCESS_LOG_PATTERN, PACKED_FIELDS), FIELD_SEPARATOR, -1))
+
+
 def is_access_log_line(line: Column) -> Column:
     """True when the whole line is a combined-format access-log line."""
     return F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.access_log import (
-    ACCESS_LOG_FIELDS, access_log_field, access_log_time, is_access_log_line,
+    ACCESS_LOG_FIELDS, ACCESS_LOG_PATTERN, access_log_time, is_access_log_line, packed_access_log_fields,
 )
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ("log_id",)) -> DataFrame:
     """The nine fields, UTC ``ts`` and ``is_valid`` of each line; invalid lines get NULL fields.
 
-    Stateless and row-local, so it runs unchanged on a stream.
+    The line is matched twice at most (validity, then one replacement that
+    packs all nine groups), instead of once per field. Stateless and
+    row-local, so it runs unchanged on a stream.
     """
     line = F.col(line_col)
-    fields = [access_log_field(line, name).alias(name) for name in ACCESS_LOG_FIELDS]
-    return (lines.select(*keep, *fields, is_access_log_line(line).alias("is_valid"))
-                 .withColumn("ts", access_log_time(F.col("date_time")))
-                 .select(*keep, *ACCESS_LOG_FIELDS, "ts", "is_valid"))
+    staged = lines.select(*keep, line.alias("_line"), is_access_log_line(line).alias("is_valid"),
+                          packed_access_log_fields(line).alias("_fields"))
+    fields = [F.coalesce(F.get(F.col("_fields"), i),
+                         F.when(F.col("is_valid"), F.regexp_extract("_line", ACCESS_LOG_PATTERN, i + 1))).alias(name)
+              for i, name in enumerate(ACCESS_LOG_FIELDS)]
+    return (staged.select(*keep, *fields, "is_valid")
+                  .withColumn("ts", access_log_time(F.col("date_time")))
+                  .select(*keep, *ACCESS_LOG_FIELDS, "ts", "is_valid"))
 
 
 def access_log_rejects(lines: DataFrame, line_col: str = "value") -> DataFrame:

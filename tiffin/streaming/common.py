@@ -22,21 +22,47 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
-def read_output(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
-    """Read an output table written by ``write_batch`` (all batches; empty if none ran)."""
+def read_output(spark: SparkSession, table_dir: str, schema=None, base_path: str | None = None) -> DataFrame:
+    """Read an output table written by ``write_batch`` (all batches; empty if none ran).
+
+    ``table_dir`` may be a glob; ``base_path`` then names the table root for
+    partition discovery.
+    """
     from pyspark.errors import AnalysisException
 
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    if base_path is not None:
+        path = table_dir
+        reader = reader.option("basePath", base_path)
+    else:
+        path = f"{table_dir}/batch_id=*"
+        reader = reader.option("basePath", table_dir)
     try:
-        return reader.option("basePath", table_dir).parquet(f"{table_dir}/batch_id=*")
+        return reader.parquet(path)
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
 
 
+def list_partition_values(spark: SparkSession, table_dir: str, column: str) -> list[str]:
+    """Values of the first-level partition folders ``column=value`` under ``table_dir``.
+
+    One directory listing through Hadoop's FileSystem, so it works on any
+    shared store; an absent folder gives no values.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
           processing_time: str | None = ONE_SECOND, available_now: bool = False,
           output_mode: str = "append", name: str | None = None) -> StreamingQuery:

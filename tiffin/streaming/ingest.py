@@ -14,7 +14,8 @@ LISTINGS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{c} string"
 
 
 def start_restaurant_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
-                                   available_now: bool = False) -> StreamingQuery:
+                                   available_now: bool = False,
+                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Repair each micro-batch of whole export files and append the results.
 
     Export files arrive whole and records never span files, so each batch is
@@ -22,13 +23,15 @@ def start_restaurant_ingest_stream(spark: SparkSession, data_dir: str, out_dir:
     checkpoint records which files were read: after a restart no file is read
     twice or skipped. Listings, reviews and quarantine go to ``out_dir``.
     """
-    lines = stream_table(spark, data_dir, "export_lines")
+    lines = stream_table(spark, data_dir, "export_lines", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = export.parse_records(export.export_records(batch))
+        # Parsed once per batch, reused by the three writes.
+        parsed = export.parse_records(export.export_records(batch)).persist()
         write_batch(export.listing_rows(parsed), f"{out_dir}/listings", batch_id)
         write_batch(export.review_rows(parsed), f"{out_dir}/reviews", batch_id)
         write_batch(export.quarantine_rows(parsed, with_record=True), f"{out_dir}/quarantine", batch_id)
+        parsed.unpersist()
 
     return start(lines, on_batch, checkpoint, available_now=available_now, name="restaurant_ingest_stream")
 

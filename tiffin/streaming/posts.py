@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tiffin.session import run_folder
 from tiffin.sources.tables import stream_table
-from tiffin.streaming.common import read_output, run_to_end, start, write_batch
+from tiffin.streaming.common import list_partition_values, read_output, run_to_end, start, write_batch
 
 PREVIEW_ROWS = 10
 # Redeliveries of a post arrive at most this long after its first delivery.
-REDELIVERY_HORIZON = "10 minutes"
-_HORIZON_MS = 10 * 60 * 1000
+REDELIVERY_HORIZON = datetime.timedelta(minutes=10)
 
 TEXT_SCHEMA = "post_id bigint, text string"
 PREVIEW_SCHEMA = "batch_id bigint, position int, post_id bigint, text string"
 DEDUP_SCHEMA = "post_id bigint, created_at timestamp, author string, text string"
+SEEN_SCHEMA = "post_id bigint, received_at timestamp, until string, batch_id bigint"
 
 
 # ---------------------------------------------------------------- text stream
@@ -80,44 +78,54 @@ def post_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- de-duplication
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a post once, from its earliest delivery; forget it after the redelivery horizon."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists or pdf.empty:
-        return
-    first = pdf.sort_values("received_at", kind="stable").head(1)
-    received_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
-    state.update((received_ms,))
-    state.setTimeoutTimestamp(max(received_ms + _HORIZON_MS, state.getCurrentWatermarkMs() + 1))
-    yield first[["post_id", "created_at", "author", "text"]]
-
-
-def dedup_posts(posts: DataFrame) -> DataFrame:
-    """One row per post_id from its earliest delivery, on a stream watermarked by arrival.
-
-    All deliveries of a post that land in the same micro-batch are compared,
-    so the earliest wins even within a batch; later batches skip a post until
-    the horizon has passed. Late *posts* (old ``created_at``) are kept: the
-    watermark is on ``received_at``.
-    """
-    return (posts.withWatermark("received_at", REDELIVERY_HORIZON)
-                 .groupBy("post_id")
-                 .applyInPandasWithState(_first_delivery, DEDUP_SCHEMA, "first_received_ms long",
-                                         "append", GroupStateTimeout.EventTimeTimeout))
+def earliest_deliveries(posts: DataFrame) -> DataFrame:
+    """One row per post_id: the columns of its earliest-received delivery."""
+    return (posts.groupBy("post_id")
+                 .agg(F.min_by(F.struct("created_at", "author", "text", "received_at"), "received_at").alias("p"))
+                 .select("post_id", "p.created_at", "p.author", "p.text", "p.received_at"))
 
 
 def start_post_text_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
-                                 available_now: bool = False) -> StreamingQuery:
+                                 available_now: bool = False,
+                                 horizon: datetime.timedelta = REDELIVERY_HORIZON) -> StreamingQuery:
+    """Emit each post once, from its earliest delivery, as deliveries stream in.
+
+    Each micro-batch is reduced to the earliest delivery per post (so two
+    deliveries in one batch resolve exactly), then anti-joined with the posts
+    that earlier batches emitted within ``horizon`` before this batch's first
+    arrival. Those keys live in ``checkpoint/seen``, partitioned by hour of
+    first arrival, so a batch reads only the last hour or two of keys.
+    Outputs and keys are written per batch id: a replayed batch replaces its
+    own rows and compares only with earlier batches, so restarts neither
+    lose nor repeat posts.
+    """
     posts = stream_table(spark, data_dir, "posts").select("post_id", "created_at", "author", "text", "received_at")
+    seen_dir = f"{checkpoint}/seen"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
-
-    return start(dedup_posts(posts), on_batch, checkpoint, available_now=available_now,
-                 name="post_text_dedup_stream")
+        first = earliest_deliveries(batch).persist()
+        span = first.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+        if span["lo"] is None:
+            first.unpersist()
+            return
+        cutoff = span["lo"] - horizon
+        low, high = cutoff.strftime("%Y%m%d%H"), span["hi"].strftime("%Y%m%d%H")
+        hours = [h for h in list_partition_values(spark, seen_dir, "until") if low <= h <= high]
+        if hours:
+            seen = read_output(spark, f"{seen_dir}/until={{{','.join(sorted(hours))}}}/batch_id=*", SEEN_SCHEMA,
+                               base_path=seen_dir)
+        else:
+            seen = spark.createDataFrame([], SEEN_SCHEMA)
+        recent = seen.filter((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.lit(cutoff)))
+        fresh = first.join(recent.select("post_id"), "post_id", "left_anti").persist()
+        write_batch(fresh.select("post_id", "created_at", "author", "text"), out_dir, batch_id)
+        until = span["hi"].strftime("%Y%m%d%H")
+        (fresh.select("post_id", "received_at")
+              .write.mode("overwrite").parquet(f"{seen_dir}/until={until}/batch_id={batch_id}"))
+        fresh.unpersist()
+        first.unpersist()
+
+    return start(posts, on_batch, checkpoint, available_now=available_now, name="post_text_dedup_stream")
 
 
 def post_text_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
