@@ -36,8 +36,9 @@ def _records_of_file(lines):
         yield body[first][0], consumed - first, text, fields
 
 
-def reference(export_lines_path):
-    table = pq.read_table(export_lines_path).to_pandas()
+def reference(export_lines):
+    """Records, listings, reviews and quarantine of a Parquet path or a pandas frame of lines."""
+    table = pq.read_table(export_lines).to_pandas() if isinstance(export_lines, str) else export_lines
     header = None
     out = {"records": [], "listings": [], "reviews": [], "quarantine": []}
     for file_name, group in table.groupby("file_name"):
