@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.ratings import MIN_RATINGS, ratings_mean, review_ratings
+from tiffin.functions.ratings import MIN_RATINGS, REVIEW_SCORE_PATTERN, REVIEW_SEPARATOR, review_ratings
 from tiffin.functions.text import strip_non_ascii
 
 
@@ -26,14 +26,24 @@ def exploded_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def review_summaries(reviews: DataFrame) -> DataFrame:
-    """Per review row: the join key (cleaned url), rating count and statistics."""
-    r = review_ratings(F.col("review"))
-    return (reviews.select(strip_non_ascii(F.col("url")).alias("clean_url"), r.alias("ratings"))
-                   .select("clean_url",
-                           F.coalesce(F.size("ratings"), F.lit(0)).cast("bigint").alias("n_ratings"),
-                           ratings_mean(F.col("ratings")).alias("avg_rating"),
-                           F.array_min("ratings").alias("min_rating"),
-                           F.array_max("ratings").alias("max_rating")))
+    """Per review row: the join key (cleaned url), rating count and statistics.
+
+    Each payload is exploded into its reviews, each review's score is read
+    with one regex, and the scores are aggregated back per review row. All
+    pieces of a row come from the same task, so the aggregation completes on
+    the map side and only one small summary row per review row is shuffled;
+    the payload text itself never crosses the network.
+    """
+    rows = reviews.select(F.monotonically_increasing_id().alias("_row"),
+                          strip_non_ascii(F.col("url")).alias("clean_url"), "review")
+    pieces = (rows.select("_row", "clean_url",
+                          F.explode_outer(F.split(F.col("review"), REVIEW_SEPARATOR)).alias("_piece"))
+                     .withColumn("_stars", F.nullif(F.regexp_extract("_piece", REVIEW_SCORE_PATTERN, 1), F.lit(""))
+                                 .try_cast("double")))
+    return (pieces.groupBy("_row", "clean_url")
+                  .agg(F.count("_stars").alias("n_ratings"), F.avg("_stars").alias("avg_rating"),
+                       F.min("_stars").alias("min_rating"), F.max("_stars").alias("max_rating"))
+                  .drop("_row"))
 
 
 def review_stats(reviews: DataFrame, active_rows: DataFrame, min_ratings: int = MIN_RATINGS,
@@ -64,12 +74,14 @@ def star_distribution(reviews: DataFrame, active_rows: DataFrame, min_ratings: i
     review rows and repeated listings do not multiply counts: reviews are
     de-duplicated on (url, SHA-256 of the text), so the text itself is never
     shuffled, and listings enter through a semi join on their distinct urls.
+    The size threshold is applied after de-duplication, where it reads the
+    kept score array instead of parsing the text a second time.
     """
     distinct_reviews = (reviews.filter(F.col("review").isNotNull())
                                .select("url", F.sha2(F.col("review"), 256).alias("_digest"),
                                        review_ratings(F.col("review")).alias("ratings"))
-                               .filter(F.size("ratings") >= min_ratings)
-                               .dropDuplicates(["url", "_digest"]))
+                               .dropDuplicates(["url", "_digest"])
+                               .filter(F.size("ratings") >= min_ratings))
     active_urls = active_rows.select(F.col("url").alias("_clean_url"))
     qualifying = distinct_reviews.join(active_urls, strip_non_ascii(F.col("url")) == F.col("_clean_url"),
                                        "left_semi")

@@ -6,13 +6,15 @@ line starts a record depends on the parity of all quote characters before it
 in its file - a prefix computation. Sorting a whole file in one window would
 put a large file into one task, so the prefix is computed in two levels:
 
-1. Lines are cut into fixed-size chunks of their file (``line_no //
-   chunk_lines``). One window per chunk gives each line the quote parity and
-   the last record start *within* the chunk, for both possible parities at the
-   chunk's first line.
-2. A per-chunk summary (one row per chunk, far smaller than the lines) is
-   scanned per file to find each chunk's true starting parity and the last
-   record start before it, then joined back.
+1. Lines are cut into fixed-size chunks of their file (``line_no div
+   chunk_lines``) and shuffled once by (file, chunk). One window per chunk
+   gives each line the quote parity and the last record start *within* the
+   chunk, for both possible parities at the chunk's first line.
+2. From the same shuffle, each chunk is folded into one summary row (its
+   quote parity and last record start under either starting parity). The
+   summaries - far fewer than the lines - are scanned per file to find each
+   chunk's true starting parity and the last record start before it, then
+   joined back.
 
 Records are then assembled with one ``groupBy(file_name, first line)``; each
 group holds only the lines of one record. Records are parsed with Spark's own
@@ -70,24 +72,39 @@ def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     the file ends inside the record's quoted field.
     """
     quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    nonblank = ~_is_blank(F.col("value"))
+    # One shuffle by (file, chunk); the window and the chunk summary both reuse it.
     body = (lines.filter(F.col("line_no") > 1)
                  .select("file_name", "line_no", "value",
-                         (quotes % 2).alias("odd"),
-                         F.floor(F.col("line_no") / chunk_lines).alias("chunk")))
+                         (quotes % 2).alias("odd"), nonblank.alias("nonblank"),
+                         F.expr(f"line_no div {int(chunk_lines)}").alias("chunk"))
+                 .repartition("file_name", "chunk"))
 
     # Level 1: prefix within each chunk.
     w = (Window.partitionBy("file_name", "chunk").orderBy("line_no")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nonblank = ~_is_blank(F.col("value"))
     within = body.withColumn("before", (F.sum("odd").over(w) - F.col("odd")) % 2)
-    start_if_even = F.when((F.col("before") == 0) & nonblank, F.col("line_no"))
-    start_if_odd = F.when((F.col("before") == 1) & nonblank, F.col("line_no"))
+    start_if_even = F.when((F.col("before") == 0) & F.col("nonblank"), F.col("line_no"))
+    start_if_odd = F.when((F.col("before") == 1) & F.col("nonblank"), F.col("line_no"))
     within = within.withColumns({"last0": F.max(start_if_even).over(w), "last1": F.max(start_if_odd).over(w)})
 
-    # Level 2: one row per chunk, scanned per file.
-    chunks = (within.groupBy("file_name", "chunk")
-                    .agg((F.sum("odd") % 2).alias("parity"),
-                         F.max(start_if_even).alias("max0"), F.max(start_if_odd).alias("max1")))
+    # Level 2: one row per chunk - its quote parity and its last record start
+    # under either starting parity - folded over the chunk's small
+    # (line_no, odd, nonblank) tuples, then scanned per file.
+    def fold(acc, x):
+        start = x["nonblank"]
+        return F.struct(
+            ((acc["p"] + x["odd"]) % 2).alias("p"),
+            F.when(start & (acc["p"] == 0), x["line_no"]).otherwise(acc["m0"]).alias("m0"),
+            F.when(start & (acc["p"] == 1), x["line_no"]).otherwise(acc["m1"]).alias("m1"))
+
+    zero = F.struct(F.lit(0).cast("int").alias("p"), F.lit(None).cast("bigint").alias("m0"),
+                    F.lit(None).cast("bigint").alias("m1"))
+    chunks = (body.groupBy("file_name", "chunk")
+                  .agg(F.array_sort(F.collect_list(F.struct("line_no", "odd", "nonblank"))).alias("_lines"))
+                  .select("file_name", "chunk", F.aggregate("_lines", zero, fold).alias("s"))
+                  .select("file_name", "chunk", F.col("s.p").alias("parity"),
+                          F.col("s.m0").alias("max0"), F.col("s.m1").alias("max1")))
     wc = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("offset", F.coalesce(F.sum("parity").over(wc) % 2, F.lit(0)))
     chunks = chunks.withColumn("last_start", F.when(F.col("offset") == 0, F.col("max0")).otherwise(F.col("max1")))
@@ -97,7 +114,7 @@ def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     placed = within.join(chunks, ["file_name", "chunk"])
     inside = (F.col("offset") + F.col("before")) % 2 == 1
     last_here = F.when(F.col("offset") == 0, F.col("last0")).otherwise(F.col("last1"))
-    placed = (placed.filter(inside | nonblank)
+    placed = (placed.filter(inside | F.col("nonblank"))
                     .select("file_name", "line_no", "value", "odd",
                             F.coalesce(last_here, F.col("carry")).alias("first_line")))
 
