@@ -97,3 +97,12 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
     write_headed_csv(listings, str(tmp_path / "listings"))
     back = read_headed_csv(spark, str(tmp_path / "listings"), schema=listings.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, listings.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_records_match_reference_sql(spark, folder):
+    from tests.helpers import assert_same_rows, duck
+    from tiffin.plans import ingest as ingest_jobs
+
+    data_dir = os.path.join(data_root(), folder)
+    assert_same_rows(ingest_jobs.export_records(spark, data_dir), duck(data_dir), ingest_jobs.EXPORT_RECORDS_SQL)

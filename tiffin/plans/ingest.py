@@ -105,3 +105,21 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_headed_csv(export.listing_rows(parsed), f"{out}/listings")
     write_headed_csv(export.review_rows(parsed), f"{out}/reviews")
     return read_headed_csv(spark, f"{out}/listings", infer_schema=True)
+
+
+# Reference SQL (DuckDB): the same record boundaries from a plain per-file prefix sum of quote parity.
+EXPORT_RECORDS_SQL = r"""
+WITH body AS (
+  SELECT file_name, line_no, value,
+         (length(value) - length(replace(value, '"', ''))) % 2 AS odd,
+         value NOT IN ('', chr(13)) AS nonblank
+  FROM export_lines WHERE line_no > 1),
+state AS (
+  SELECT *, (sum(odd) OVER (PARTITION BY file_name ORDER BY line_no) - odd) % 2 AS before FROM body),
+placed AS (
+  SELECT *, max(CASE WHEN before = 0 AND nonblank THEN line_no END)
+              OVER (PARTITION BY file_name ORDER BY line_no) AS first_line
+  FROM state WHERE before = 1 OR nonblank)
+SELECT file_name, first_line AS line_no, CAST(count(*) AS BIGINT) AS line_count,
+       string_agg(value, chr(10) ORDER BY line_no) AS record
+FROM placed WHERE first_line IS NOT NULL GROUP BY file_name, first_line"""
