@@ -142,3 +142,27 @@ def test_dedup_whole_table(spark, folder):
     for post_id, _, author, text in got:
         if not ties[post_id]:
             assert (author, text) == want[post_id]
+
+
+def test_post_stream_from_json_files(spark, tmp_path):
+    from tiffin.sources.tables import stream_json
+
+    landing = tmp_path / "json"
+    landing.mkdir()
+    # Invented posts, one JSON object per line.
+    (landing / "a.json").write_text(
+        '{"post_id": 1, "text": "héllo\\nworld", "received_at": "2026-01-01T00:00:00Z"}\n'
+        '{"post_id": 2, "text": null, "received_at": "2026-01-01T00:00:01Z"}\n')
+    query = (stream_json(spark, str(landing), "posts").select("post_id", "text")
+             .writeStream.format("memory").queryName("json_posts").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(map(tuple, spark.sql("SELECT * FROM json_posts").collect()), key=str) == [
+        (1, "héllo\nworld"), (2, None)]
+
+
+def test_kafka_json_values_parse(spark):
+    from tiffin.sources.tables import parse_kafka_json
+
+    # Invented Kafka records: the value carries one access-log row as JSON.
+    messages = spark.createDataFrame([(b'{"log_id": 7, "value": "garbage"}',)], "value binary")
+    assert [tuple(r) for r in parse_kafka_json(messages, "access_log").collect()] == [(7, None, "garbage")]

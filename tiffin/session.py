@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job in this package relies on: adaptive execution (runtime
-# coalescing, skew-join splitting, broadcast choice by measured size) and UTC
-# session time, so parsed timestamps and printed values agree everywhere.
+# coalescing to ~128 MB partitions, skew-join splitting, broadcast choice by
+# measured size) and UTC session time, so parsed timestamps and printed values
+# agree everywhere. On a large cluster also set spark.sql.shuffle.partitions
+# high (about input bytes / 128 MB): adaptive execution only ever coalesces.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -22,3 +22,8 @@ def read_headed_csv(spark: SparkSession, path: str, infer_schema: bool = False,
     elif infer_schema:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def trim_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column, by position, to its name with surrounding white space removed."""
+    return df.toDF(*[c.strip() for c in df.columns])

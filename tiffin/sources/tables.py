@@ -122,13 +122,30 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     grows over time; either way the stream uses the declared schema and picks
     up new files as they land.
     """
-    import os
+    from tiffin.sources.paths import is_file
 
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file source watches folders, so watch the parent and keep only this file.
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        parent, base = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
+
+
+def stream_json(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read JSON-lines files landing in ``path`` as a stream, with table ``name``'s declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(path)
+
+
+def parse_kafka_json(messages: DataFrame, name: str) -> DataFrame:
+    """Rows of table ``name`` from Kafka records whose value is a JSON object (batch or stream)."""
+    from pyspark.sql import functions as F
+
+    parsed = F.from_json(F.col("value").cast("string"), SCHEMAS[name]).alias("row")
+    return messages.select(parsed).select("row.*")

@@ -47,22 +47,6 @@ def read_output(spark: SparkSession, table_dir: str, schema=None, base_path: str
         return spark.createDataFrame([], schema)
 
 
-def list_partition_values(spark: SparkSession, table_dir: str, column: str) -> list[str]:
-    """Values of the first-level partition folders ``column=value`` under ``table_dir``.
-
-    One directory listing through Hadoop's FileSystem, so it works on any
-    shared store; an absent folder gives no values.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    prefix = f"{column}="
-    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]
-
-
 def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
           processing_time: str | None = ONE_SECOND, available_now: bool = False,
           output_mode: str = "append", name: str | None = None) -> StreamingQuery:

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.session import run_folder
 from tiffin.sources.tables import stream_table
-from tiffin.streaming.common import list_partition_values, read_output, run_to_end, start, write_batch
+from tiffin.sources.paths import list_partition_values
+from tiffin.streaming.common import read_output, run_to_end, start, write_batch
 
 PREVIEW_ROWS = 10
 # Redeliveries of a post arrive at most this long after its first delivery.
