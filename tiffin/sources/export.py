@@ -140,16 +140,18 @@ def parse_records(records: DataFrame) -> DataFrame:
     a field count other than the header's, or a malformed review payload.
     """
     text = literal_newlines_to_pipe(line_breaks_to_space(F.col("record")))
+    # Expand the parsed struct with a generator: filters on the fields then stay
+    # above the parse instead of being inlined into it, so each record is parsed once.
     parsed = records.select("file_name", "line_no", "unclosed", "record",
-                            F.from_csv(text, _PARSE_SCHEMA.simpleString(), _CSV_OPTIONS).alias("p"))
+                            F.inline(F.array(F.from_csv(text, _PARSE_SCHEMA.simpleString(), _CSV_OPTIONS))))
     fields = {}
     for i, header in enumerate(EXPORT_HEADER):
-        fields[RENAMED_FIELDS.get(header, header)] = F.nullif(F.col(f"p.f{i}"), F.lit(""))
+        fields[RENAMED_FIELDS.get(header, header)] = F.nullif(F.col(f"f{i}"), F.lit(""))
     payload = fields[REVIEW_FIELD]
     framed = payload.startswith("[(") & payload.endswith(")]")
     payload_bad = payload.isNotNull() & (payload != "[]") & ~framed
     reason = (F.when(F.col("unclosed"), F.lit(UNCLOSED_QUOTE))
-               .when(F.col(f"p.{_CORRUPT}").isNotNull(), F.lit(FIELD_COUNT))
+               .when(F.col(_CORRUPT).isNotNull(), F.lit(FIELD_COUNT))
                .when(payload_bad, F.lit(REVIEW_PAYLOAD)))
     review = F.when(framed, commas_to_hash(payload.substr(F.lit(3), F.length(payload) - F.lit(4))))
     return parsed.select("file_name", "line_no", "record", *[v.alias(k) for k, v in fields.items()],
