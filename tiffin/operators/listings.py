@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.cost import cost_bucket
+from tiffin.functions.cost import bucket_of_value, cost_value
 from tiffin.functions.lists import split_list, trimmed_items
 from tiffin.functions.ratings import rate_out_of_5
 from tiffin.operators.ranking import top_distinct_values, top_rows
@@ -98,11 +98,16 @@ def cuisine_locality_leaders(df: DataFrame) -> DataFrame:
 
 
 def cost_buckets(df: DataFrame) -> DataFrame:
-    """Name, location, cost text, numeric rating and price band of each row."""
-    return df.select("name", "location",
-                     F.col("approx_cost_for_two_people").alias("cost"),
-                     rate_out_of_5(F.col("rate")).alias("rate_out_of_5"),
-                     cost_bucket(F.col("approx_cost_for_two_people")).alias("cost_bucket"))
+    """Name, location, cost text, numeric rating and price band of each row.
+
+    The cost number is parsed once in its own projection and then banded.
+    """
+    return (df.select("name", "location",
+                      F.col("approx_cost_for_two_people").alias("cost"),
+                      rate_out_of_5(F.col("rate")).alias("rate_out_of_5"),
+                      cost_value(F.col("approx_cost_for_two_people")).alias("_cost_value"))
+              .select("name", "location", "cost", "rate_out_of_5",
+                      bucket_of_value(F.col("_cost_value")).alias("cost_bucket")))
 
 
 def _bucket_tuples(buckets: DataFrame) -> DataFrame:
