@@ -51,7 +51,7 @@ def check(spark, lines_df, expected, chunk_lines):
     records = export.export_records(lines_df, chunk_lines=chunk_lines)
     got = sorted((r.file_name, r.line_no, r.line_count, r.record) for r in records.collect())
     assert got == sorted(expected["records"])
-    parsed = export.parse_records(records)
+    parsed = export.parse_records(export.record_parts(lines_df, chunk_lines=chunk_lines))
     assert sorted(tuple(r) for r in export.quarantine_rows(parsed).collect()) == sorted(expected["quarantine"])
     assert sorted(tuple(r) for r in export.listing_rows(parsed).collect()) == sorted(expected["listings"])
     assert sorted(tuple(r) for r in export.review_rows(parsed).collect()) == sorted(expected["reviews"])
@@ -83,16 +83,21 @@ def test_staged_ingest_counts(spark, tmp_path):
     row = ingest_counts_of(spark, paths).first()
     assert (row.listing_count, row.review_count, row.quarantined_count) == (
         len(expected["listings"]), len(expected["reviews"]), len(expected["quarantine"]))
-    raw = {(r.file_name, r.line_no): r.record for r in spark.read.parquet(paths["quarantine_lines"]).collect()}
+    parts = {}
+    for r in spark.read.parquet(paths["quarantine_lines"]).collect():
+        parts.setdefault((r.file_name, r.line_no), []).append((r.part_line, r.record))
+    raw = {key: "\n".join(text for _, text in sorted(pieces)) for key, pieces in parts.items()}
     texts = {(f, n): t for f, n, _, t in expected["records"]}
     assert raw == {k: texts[k] for k in raw} and len(raw) == len(expected["quarantine"])
+    unclosed = [k for k, r in {(f, n): r for f, n, r in expected["quarantine"]}.items() if r == "unclosed_quote"]
+    assert [len(parts[k]) for k in unclosed] == [texts[unclosed[0]].count("\n") + 1]
 
 
 def test_csv_round_trip_keeps_values(spark, tmp_path):
     from tiffin.sources.csv_files import read_headed_csv, write_headed_csv
 
     pdf = hand_made_lines()
-    parsed = export.parse_records(export.export_records(spark.createDataFrame(pdf, EXPORT_LINES_SCHEMA)))
+    parsed = export.parse_records(export.record_parts(spark.createDataFrame(pdf, EXPORT_LINES_SCHEMA)))
     listings = export.listing_rows(parsed)
     write_headed_csv(listings, str(tmp_path / "listings"))
     back = read_headed_csv(spark, str(tmp_path / "listings"), schema=listings.schema)

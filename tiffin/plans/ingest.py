@@ -21,7 +21,7 @@ from tiffin.sources.tables import read_table
 
 
 def parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.parse_records(export.export_records(read_table(spark, data_dir, "export_lines")))
+    return export.parse_records(export.record_parts(read_table(spark, data_dir, "export_lines")))
 
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +35,16 @@ def run_restaurant_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -
 
     Every output is replaced. Returns the paths written: ``listings``,
     ``reviews``, ``quarantine`` (file_name, line_no, reason) and
-    ``quarantine_lines`` (the faulty records' raw text).
+    ``quarantine_lines`` (the faulty records' raw text, see ``export.quarantine_lines``).
     """
     paths = {name: f"{out_dir}/{name}" for name in ("parsed", "listings", "reviews", "quarantine",
                                                      "quarantine_lines")}
-    export.parse_records(export.export_records(lines)).write.mode("overwrite").parquet(paths["parsed"])
+    export.parse_records(export.record_parts(lines)).write.mode("overwrite").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     export.listing_rows(parsed).write.mode("overwrite").parquet(paths["listings"])
     export.review_rows(parsed).write.mode("overwrite").parquet(paths["reviews"])
     export.quarantine_rows(parsed).write.mode("overwrite").parquet(paths["quarantine"])
-    export.quarantine_rows(parsed, with_record=True).write.mode("overwrite").parquet(paths["quarantine_lines"])
+    export.quarantine_lines(parsed).write.mode("overwrite").parquet(paths["quarantine_lines"])
     return paths
 
 
@@ -82,8 +82,10 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write faulty records (with raw text) to a quarantine folder; return their reasons."""
     out = f"{run_folder(spark, 'ingest_quarantine')}/quarantine"
-    export.quarantine_rows(parsed_export(spark, data_dir), with_record=True).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("file_name", "line_no", "reason")
+    parsed = parsed_export(spark, data_dir)
+    export.quarantine_lines(parsed).write.mode("overwrite").parquet(out)
+    staged = spark.read.parquet(out)
+    return staged.filter(staged.part_line == staged.line_no).select("file_name", "line_no", "reason")
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ put a large file into one task, so the prefix is computed in two levels:
    joined back.
 
 Records are then assembled with one ``groupBy(file_name, first line)``; each
-group holds only the lines of one record. Records are parsed with Spark's own
+group holds only the lines of one record. For parsing, a record that never
+closes its quote (it runs to the end of its file) is kept line by line, so no
+group can grow with the size of a file. Records are parsed with Spark's own
 CSV parser (``from_csv``), which also flags records whose field count differs
 from the header.
 """
@@ -63,13 +65,13 @@ def _is_blank(value):
     return (value == "") | (value == "\r")
 
 
-def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Reassemble physical lines into CSV records.
+def placed_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Every physical line that belongs to a record, with the first line of its record.
 
-    Returns one row per record (the header line 1 and blank lines between
-    records excluded): file_name, line_no of its first line, line_count,
-    record (its lines joined by LF, byte for byte) and ``unclosed`` - true when
-    the file ends inside the record's quoted field.
+    Returns file_name, line_no, value, odd (quote-count parity of the line),
+    first_line and ``unclosed`` - true for the lines of a record that the end
+    of its file leaves inside a quoted field. The header (line 1) and blank
+    lines between records are left out.
     """
     quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
     nonblank = ~_is_blank(F.col("value"))
@@ -106,44 +108,80 @@ def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
                   .select("file_name", "chunk", F.col("s.p").alias("parity"),
                           F.col("s.m0").alias("max0"), F.col("s.m1").alias("max1")))
     wc = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = Window.partitionBy("file_name")
     chunks = chunks.withColumn("offset", F.coalesce(F.sum("parity").over(wc) % 2, F.lit(0)))
     chunks = chunks.withColumn("last_start", F.when(F.col("offset") == 0, F.col("max0")).otherwise(F.col("max1")))
-    chunks = (chunks.withColumn("carry", F.max("last_start").over(wc))
-                    .select("file_name", "chunk", "offset", "carry"))
+    chunks = (chunks.withColumns({"carry": F.max("last_start").over(wc),
+                                  # A file with odd quote parity ends inside its last record.
+                                  "open_start": F.when(F.sum("parity").over(whole_file) % 2 == 1,
+                                                       F.max("last_start").over(whole_file))})
+                    .select("file_name", "chunk", "offset", "carry", "open_start"))
 
     placed = within.join(chunks, ["file_name", "chunk"])
     inside = (F.col("offset") + F.col("before")) % 2 == 1
     last_here = F.when(F.col("offset") == 0, F.col("last0")).otherwise(F.col("last1"))
-    placed = (placed.filter(inside | F.col("nonblank"))
-                    .select("file_name", "line_no", "value", "odd",
-                            F.coalesce(last_here, F.col("carry")).alias("first_line")))
+    first_line = F.coalesce(last_here, F.col("carry"))
+    return (placed.filter((inside | F.col("nonblank")) & first_line.isNotNull())
+                  .select("file_name", "line_no", "value", "odd", first_line.alias("first_line"),
+                          F.coalesce(first_line == F.col("open_start"), F.lit(False)).alias("unclosed")))
+
+
+def _assemble(placed: DataFrame, split_unclosed: bool) -> DataFrame:
+    """Group placed lines into record texts (line_no, part_line, line_count, record, unclosed).
 
-    grouped = (placed.filter(F.col("first_line").isNotNull())
-                     .groupBy("file_name", "first_line")
+    With ``split_unclosed`` the lines of an unclosed record stay one row each
+    (``part_line`` is the physical line), so a quote that never closes cannot
+    gather the rest of a large file into one group.
+    """
+    part = F.col("first_line")
+    if split_unclosed:
+        part = F.when(F.col("unclosed"), F.col("line_no")).otherwise(F.col("first_line"))
+    grouped = (placed.groupBy("file_name", "first_line", part.alias("part_line"), "unclosed")
                      .agg(F.count("*").alias("line_count"),
-                          F.sum("odd").alias("quotes_parity"),
                           F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines")))
     return grouped.select(
         "file_name",
         F.col("first_line").alias("line_no"),
+        "part_line",
         F.col("line_count").cast("bigint").alias("line_count"),
         F.concat_ws("\n", F.transform("lines", lambda x: x["value"])).alias("record"),
-        (F.col("quotes_parity") % 2 == 1).alias("unclosed"))
+        "unclosed")
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Parse assembled records into export fields and a quarantine reason.
+def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Reassemble physical lines into whole CSV records.
+
+    Returns one row per record (the header line 1 and blank lines between
+    records excluded): file_name, line_no of its first line, line_count,
+    record (its lines joined by LF, byte for byte) and ``unclosed`` - true when
+    the file ends inside the record's quoted field (the record then runs to
+    the end of its file).
+    """
+    return _assemble(placed_lines(lines, chunk_lines), split_unclosed=False).drop("part_line")
+
+
+def record_parts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Records for parsing: whole closed records, and unclosed records line by line."""
+    return _assemble(placed_lines(lines, chunk_lines), split_unclosed=True)
+
 
-    Field values get two rewrites: backslash-n becomes ``|`` and a line break
-    inside a quoted field becomes one space. Empty fields are NULL. ``reason``
-    is NULL for a clean record, else the first fault found: an unclosed quote,
-    a field count other than the header's, or a malformed review payload.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Parse record texts into export fields and a quarantine reason.
+
+    ``records`` comes from ``record_parts`` (or ``export_records``). Field
+    values get two rewrites: backslash-n becomes ``|`` and a line break inside
+    a quoted field becomes one space. Empty fields are NULL. ``reason`` is NULL
+    for a clean record, else the first fault found: an unclosed quote, a field
+    count other than the header's, or a malformed review payload. Unclosed
+    records are not parsed; each of their parts keeps its raw text.
     """
+    if "part_line" not in records.columns:
+        records = records.withColumn("part_line", F.col("line_no"))
     text = literal_newlines_to_pipe(line_breaks_to_space(F.col("record")))
+    csv = F.when(~F.col("unclosed"), F.from_csv(text, _PARSE_SCHEMA.simpleString(), _CSV_OPTIONS))
     # Expand the parsed struct with a generator: filters on the fields then stay
     # above the parse instead of being inlined into it, so each record is parsed once.
-    parsed = records.select("file_name", "line_no", "unclosed", "record",
-                            F.inline(F.array(F.from_csv(text, _PARSE_SCHEMA.simpleString(), _CSV_OPTIONS))))
+    parsed = records.select("file_name", "line_no", "part_line", "unclosed", "record", F.inline(F.array(csv)))
     fields = {}
     for i, header in enumerate(EXPORT_HEADER):
         fields[RENAMED_FIELDS.get(header, header)] = F.nullif(F.col(f"f{i}"), F.lit(""))
@@ -154,7 +192,8 @@ def parse_records(records: DataFrame) -> DataFrame:
                .when(F.col(_CORRUPT).isNotNull(), F.lit(FIELD_COUNT))
                .when(payload_bad, F.lit(REVIEW_PAYLOAD)))
     review = F.when(framed, commas_to_hash(payload.substr(F.lit(3), F.length(payload) - F.lit(4))))
-    return parsed.select("file_name", "line_no", "record", *[v.alias(k) for k, v in fields.items()],
+    return parsed.select("file_name", "line_no", "part_line", "record",
+                         *[v.alias(k) for k, v in fields.items()],
                          review.alias("review"), reason.alias("reason"))
 
 
@@ -172,7 +211,17 @@ def review_rows(parsed: DataFrame) -> DataFrame:
     return _well_formed(parsed).select("file_name", "line_no", "url", "review")
 
 
-def quarantine_rows(parsed: DataFrame, with_record: bool = False) -> DataFrame:
-    """Records that could not be repaired cleanly, with the reason (and the raw text)."""
-    cols = ["file_name", "line_no", "reason"] + (["record"] if with_record else [])
-    return parsed.filter(F.col("reason").isNotNull()).select(*cols)
+def quarantine_rows(parsed: DataFrame) -> DataFrame:
+    """One row per record that could not be repaired cleanly, with the reason."""
+    return (parsed.filter(F.col("reason").isNotNull() & (F.col("part_line") == F.col("line_no")))
+                  .select("file_name", "line_no", "reason"))
+
+
+def quarantine_lines(parsed: DataFrame) -> DataFrame:
+    """The raw text of faulty records: whole closed records, unclosed ones line by line.
+
+    ``part_line`` is the first physical line of each text; ordering a record's
+    texts by it and joining them with LF gives the record back.
+    """
+    return (parsed.filter(F.col("reason").isNotNull())
+                  .select("file_name", "line_no", "part_line", "reason", "record"))

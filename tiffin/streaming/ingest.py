@@ -27,10 +27,11 @@ def start_restaurant_ingest_stream(spark: SparkSession, data_dir: str, out_dir:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Parsed once per batch, reused by the three writes.
-        parsed = export.parse_records(export.export_records(batch)).persist()
+        parsed = export.parse_records(export.record_parts(batch)).persist()
         write_batch(export.listing_rows(parsed), f"{out_dir}/listings", batch_id)
         write_batch(export.review_rows(parsed), f"{out_dir}/reviews", batch_id)
-        write_batch(export.quarantine_rows(parsed, with_record=True), f"{out_dir}/quarantine", batch_id)
+        write_batch(export.quarantine_rows(parsed), f"{out_dir}/quarantine", batch_id)
+        write_batch(export.quarantine_lines(parsed), f"{out_dir}/quarantine_lines", batch_id)
         parsed.unpersist()
 
     return start(lines, on_batch, checkpoint, available_now=available_now, name="restaurant_ingest_stream")
