@@ -31,3 +31,17 @@ def flatten_trains(collections: DataFrame) -> DataFrame:
 def feature_types(collections: DataFrame) -> DataFrame:
     """Distinct ``type`` values of the feature elements (NULL is a value)."""
     return features(collections).select(F.col("f.type").alias("type")).distinct()
+
+
+def zone_summary(flat: DataFrame) -> DataFrame:
+    """Per railway zone: trains listed, distinct train numbers, total distance, mean duration in minutes.
+
+    A NULL zone is its own group. Map-side combining keeps a zone that holds
+    a large share of trains off a single reducer.
+    """
+    minutes = F.col("duration_h") * 60 + F.col("duration_m")
+    return (flat.groupBy("zone")
+                .agg(F.count("*").alias("trains"),
+                     F.countDistinct("number").alias("train_numbers"),
+                     F.sum("distance").alias("total_distance"),
+                     F.avg(minutes).alias("avg_duration_minutes")))

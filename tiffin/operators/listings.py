@@ -151,3 +151,21 @@ def approx_distinct_by_location(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct urls per location (1% standard error)."""
     return (df.groupBy("location")
               .agg(F.approx_count_distinct("url", rsd).cast("double").alias("approx_restaurants")))
+
+
+def cuisine_popularity(df: DataFrame) -> DataFrame:
+    """Per cuisine item (trimmed, case kept): distinct restaurants, areas and their mean rating.
+
+    ``avg_rating`` averages each restaurant's best numeric rating; rows whose
+    rate text has no ``/`` (``NEW``, ``-``) are left out of the mean. Both
+    aggregations combine on the map side, so a cuisine served almost
+    everywhere is no hot spot.
+    """
+    items = (df.select("url", "location",
+                       F.when(F.col("rate").contains("/"), rate_out_of_5(F.col("rate"))).alias("rating"),
+                       F.explode(trimmed_items(split_list(F.col("cuisines")))).alias("cuisine"))
+               .filter(F.col("cuisine") != ""))
+    ratings = (items.groupBy("cuisine", "url").agg(F.max("rating").alias("best"))
+                    .groupBy("cuisine").agg(F.count("*").alias("restaurants"), F.avg("best").alias("avg_rating")))
+    areas = items.groupBy("cuisine").agg(F.countDistinct("location").alias("areas"))
+    return ratings.join(areas, "cuisine").select("cuisine", "restaurants", "areas", "avg_rating")

@@ -31,3 +31,19 @@ def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str,
 def access_log_rejects(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Lines that are not combined-format access-log lines, unchanged."""
     return lines.filter(~is_access_log_line(F.col(line_col)))
+
+
+def hourly_traffic(parsed: DataFrame) -> DataFrame:
+    """Per UTC hour of valid lines: requests, 4xx and 5xx counts, bytes sent, distinct client addresses.
+
+    Lines whose time does not parse are left out; ``-`` bytes count as zero.
+    """
+    status = F.col("status").cast("int")
+    sent = F.when(F.col("bytes").rlike("^[0-9]{1,18}$"), F.col("bytes").cast("bigint")).otherwise(F.lit(0))
+    return (parsed.filter(F.col("is_valid") & F.col("ts").isNotNull())
+                  .groupBy(F.date_trunc("hour", "ts").alias("hour"))
+                  .agg(F.count("*").alias("requests"),
+                       F.count(F.when((status >= 400) & (status < 500), 1)).alias("client_errors"),
+                       F.count(F.when(status >= 500, 1)).alias("server_errors"),
+                       F.sum(sent).alias("bytes_sent"),
+                       F.countDistinct("ip").alias("addresses")))

@@ -19,6 +19,11 @@ def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         "log_id", "received_at", "value")
 
 
+def access_log_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, errors, bytes and distinct addresses per UTC hour of the access log."""
+    return logs.hourly_traffic(access_log_parse(spark, data_dir))
+
+
 _PATTERN_RE2 = (r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$')
 _FIELDS = ("ip", "client", "user", "date_time", "request", "status", "bytes", "referer", "agent")
 ACCESS_LOG_PARSE_SQL = (
@@ -30,3 +35,11 @@ ACCESS_LOG_PARSE_SQL = (
     + f"SELECT log_id, value, regexp_full_match(value, '{_PATTERN_RE2}') AS ok FROM access_log)")
 ACCESS_LOG_REJECTS_SQL = (f"SELECT log_id, received_at, value FROM access_log "
                           f"WHERE NOT regexp_full_match(value, '{_PATTERN_RE2}')")
+ACCESS_LOG_HOURLY_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE CAST(status AS INT) BETWEEN 400 AND 499) AS BIGINT) AS client_errors,
+       CAST(count(*) FILTER (WHERE CAST(status AS INT) >= 500) AS BIGINT) AS server_errors,
+       CAST(sum(CASE WHEN regexp_full_match(bytes, '[0-9]{{1,18}}') THEN CAST(bytes AS BIGINT) ELSE 0 END) AS BIGINT)
+         AS bytes_sent,
+       CAST(count(DISTINCT ip) AS BIGINT) AS addresses
+FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid AND ts IS NOT NULL GROUP BY 1"""

@@ -39,6 +39,11 @@ def feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.feature_types(collections(spark, data_dir))
 
 
+def train_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains, distinct train numbers, distance and mean duration per railway zone."""
+    return ops.zone_summary(flat_trains(spark, data_dir))
+
+
 TRAIN_FLATTEN_SQL = """
 SELECT f.geometry.coordinates AS coordinates, f.geometry.type AS geometry_type,
        f.properties.arrival AS arrival, f.properties.chair_car AS chair_car, f.properties.classes AS classes,
@@ -52,3 +57,7 @@ SELECT f.geometry.coordinates AS coordinates, f.geometry.type AS geometry_type,
        f.properties.type AS properties_type, f.properties.zone AS zone
 FROM (SELECT unnest(features) AS f FROM train_collections)"""
 FEATURE_TYPES_SQL = "SELECT DISTINCT f.type AS type FROM (SELECT unnest(features) AS f FROM train_collections)"
+TRAIN_ZONE_SUMMARY_SQL = f"""
+SELECT zone, CAST(count(*) AS BIGINT) AS trains, CAST(count(DISTINCT number) AS BIGINT) AS train_numbers,
+       CAST(sum(distance) AS BIGINT) AS total_distance, avg(duration_h * 60 + duration_m) AS avg_duration_minutes
+FROM ({TRAIN_FLATTEN_SQL}) GROUP BY zone"""

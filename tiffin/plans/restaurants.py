@@ -138,6 +138,11 @@ def approx_distinct_restaurants_by_location(spark: SparkSession, data_dir: str)
     return ops.approx_distinct_by_location(active_listings(spark, data_dir))
 
 
+def cuisine_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many active restaurants and areas serve each cuisine, and how well they rate."""
+    return ops.cuisine_popularity(active_listings(spark, data_dir))
+
+
 def review_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review row with its scores, highest first."""
     return review_ops.with_ratings(read_reviews(spark, data_dir))
@@ -395,3 +400,13 @@ SELECT DISTINCT {_TOPIC_SQL} AS topic, CAST(1 AS INTEGER) AS partitions, CAST(1
 FROM active WHERE coalesce(length({_TOPIC_SQL}) > 0, false)"""
 TOPIC_REJECTS_SQL = f"""WITH {_CHAIN}
 SELECT {_COLS} FROM active WHERE NOT coalesce(length({_TOPIC_SQL}) > 0, false)"""
+CUISINE_POPULARITY_SQL = f"""WITH {_CHAIN},
+items AS (SELECT url, location, CASE WHEN contains(rate, '/') THEN {_RATE_SQL} END AS rating,
+                 regexp_replace(c, '^\\s+|\\s+$', '', 'g') AS cuisine
+          FROM (SELECT url, location, rate, unnest({_list_sql('cuisines')}) AS c FROM active)),
+kept AS (SELECT * FROM items WHERE cuisine <> ''),
+best AS (SELECT cuisine, url, max(rating) AS best FROM kept GROUP BY cuisine, url)
+SELECT b.cuisine, CAST(count(*) AS BIGINT) AS restaurants,
+       (SELECT CAST(count(DISTINCT location) AS BIGINT) FROM kept k WHERE k.cuisine = b.cuisine) AS areas,
+       avg(best) AS avg_rating
+FROM best b GROUP BY b.cuisine"""

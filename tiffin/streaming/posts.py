@@ -80,9 +80,13 @@ def post_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- de-duplication
 
 def earliest_deliveries(posts: DataFrame) -> DataFrame:
-    """One row per post_id: the columns of its earliest-received delivery."""
-    return (posts.groupBy("post_id")
-                 .agg(F.min_by(F.struct("created_at", "author", "text", "received_at"), "received_at").alias("p"))
+    """One row per post_id: the columns of its earliest-received delivery.
+
+    Deliveries received at the same instant are ordered by their columns
+    (NULL first), so the choice is deterministic.
+    """
+    first = F.min(F.struct("received_at", "created_at", "author", "text")).alias("p")
+    return (posts.groupBy("post_id").agg(first)
                  .select("post_id", "p.created_at", "p.author", "p.text", "p.received_at"))
 
 
@@ -136,3 +140,11 @@ def post_text_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                             available_now=True))
     return read_output(spark, f"{run}/out", DEDUP_SCHEMA + ", batch_id bigint").select(
         "post_id", "created_at", "author", "text")
+
+
+# Reference SQL (DuckDB) for the final output of the streams over a whole table.
+POST_TEXT_STREAM_SQL = "SELECT post_id, text FROM posts"
+POST_TEXT_DEDUP_SQL = """
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at, created_at NULLS FIRST,
+                                             author NULLS FIRST, text NULLS FIRST) AS rn FROM posts)
+SELECT post_id, created_at, author, text FROM ranked WHERE rn = 1"""
