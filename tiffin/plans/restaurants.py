@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.links import ACTIVE_LINK_PATTERN
+from tiffin.functions.links import ACTIVE_LINK_PATTERN, is_active_link
 from tiffin.operators import cleaning, listings as ops, reviews as review_ops, routing
 from tiffin.session import run_folder
 from tiffin.sources.tables import LISTING_COLUMNS, read_listings, read_reviews
@@ -219,18 +219,23 @@ def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
                         kafka_options: dict[str, str] | None = None) -> DataFrame:
     """The whole restaurant job from staged Parquet.
 
-    Cleans listings, drops unrated rows and stages active and closed rows once
-    (later steps read the staged rows instead of re-cleaning). Then it writes
+    Cleans listings, drops unrated rows and stages the rest once, partitioned
+    into active and closed (later steps read the staged rows instead of
+    re-cleaning). Then it writes
     the four analyses - closures per area, best restaurants per cuisine,
     review statistics and the per-area price-band top five - and publishes
     active listings by location. Returns one row per output with its row count.
     """
     out_dir = out_dir or run_folder(spark, "restaurant_analysis")
-    rated_rows = rated_listings(spark, data_dir)
-    cleaning.active(rated_rows).write.mode("overwrite").parquet(f"{out_dir}/active")
-    cleaning.closed(rated_rows).write.mode("overwrite").parquet(f"{out_dir}/closed")
-    active = spark.read.parquet(f"{out_dir}/active")
-    closed = spark.read.parquet(f"{out_dir}/closed")
+    # One scan and one cleaning pass: rated rows are staged once, partitioned by
+    # their link status, and each analysis reads only the partition it needs.
+    status = (F.when(is_active_link(F.col("url")), F.lit("active"))
+               .when(F.col("url").isNotNull(), F.lit("closed")))
+    (rated_listings(spark, data_dir).withColumn("status", status).filter(F.col("status").isNotNull())
+        .write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/rated"))
+    staged = spark.read.parquet(f"{out_dir}/rated")
+    active = staged.filter(F.col("status") == "active").drop("status")
+    closed = staged.filter(F.col("status") == "closed").drop("status")
     outputs = {
         "closures_by_area": ops.closures_by_area(closed),
         "top_by_cuisine": ops.top_by_cuisine(ops.cuisine_type_pairs(active)),
@@ -243,9 +248,10 @@ def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
     routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
     routing.publish(routing.messages_by_location(active), kafka_options, f"{out_dir}/messages")
     written = None
-    for name in ["active", "closed", *outputs, "topic_manifest", "topic_rejects", "messages"]:
+    for name in [*outputs, "topic_manifest", "topic_rejects", "messages"]:
         part = spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("output"))
         written = part if written is None else written.unionByName(part)
+    written = written.unionByName(staged.select(F.col("status").alias("output")))
     return written.groupBy("output").agg(F.count("*").alias("rows"))
 
 

@@ -24,9 +24,11 @@ def start_access_log_stream(spark: SparkSession, data_dir: str, out_dir: str, ch
     lines = stream_table(spark, data_dir, "access_log")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(logs.parse_access_log(batch), f"{out_dir}/parsed", batch_id)
         write_batch(logs.access_log_rejects(batch).select("log_id", "received_at", "value"),
                     f"{out_dir}/rejects", batch_id)
+        batch.unpersist()
 
     return start(lines, on_batch, checkpoint, available_now=available_now, name="access_log_stream")
 

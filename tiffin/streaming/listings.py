@@ -62,11 +62,13 @@ def start_publish_active_stream(spark: SparkSession, data_dir: str, out_dir: str
     active = cleaning.active(_rated_stream(spark, data_dir), pattern)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         messages = routing.messages_by_location(batch)
         if kafka_options:
             routing.publish(messages, kafka_options)
         write_batch(messages, f"{out_dir}/messages", batch_id)
         write_batch(routing.topic_rejects(batch), f"{out_dir}/rejects", batch_id)
+        batch.unpersist()
 
     return start(active, on_batch, checkpoint, available_now=available_now, name="publish_active_stream")
 
