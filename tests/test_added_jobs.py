@@ -25,3 +25,15 @@ def test_matches_reference_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("name", ["access_log_hourly", "post_volume_by_author"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    job, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -33,6 +33,11 @@ def access_log_rejects(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return lines.filter(~is_access_log_line(F.col(line_col)))
 
 
+def utc_hour(ts):
+    """The instant starting the UTC hour of ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def hourly_traffic(parsed: DataFrame) -> DataFrame:
     """Per UTC hour of valid lines: requests, 4xx and 5xx counts, bytes sent, distinct client addresses.
 
@@ -41,7 +46,7 @@ def hourly_traffic(parsed: DataFrame) -> DataFrame:
     status = F.col("status").cast("int")
     sent = F.when(F.col("bytes").rlike("^[0-9]{1,18}$"), F.col("bytes").cast("bigint")).otherwise(F.lit(0))
     return (parsed.filter(F.col("is_valid") & F.col("ts").isNotNull())
-                  .groupBy(F.date_trunc("hour", "ts").alias("hour"))
+                  .groupBy(utc_hour(F.col("ts")).alias("hour"))
                   .agg(F.count("*").alias("requests"),
                        F.count(F.when((status >= 400) & (status < 500), 1)).alias("client_errors"),
                        F.count(F.when(status >= 500, 1)).alias("server_errors"),

@@ -36,7 +36,7 @@ ACCESS_LOG_PARSE_SQL = (
 ACCESS_LOG_REJECTS_SQL = (f"SELECT log_id, received_at, value FROM access_log "
                           f"WHERE NOT regexp_full_match(value, '{_PATTERN_RE2}')")
 ACCESS_LOG_HOURLY_SQL = f"""
-SELECT date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS requests,
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(*) FILTER (WHERE CAST(status AS INT) BETWEEN 400 AND 499) AS BIGINT) AS client_errors,
        CAST(count(*) FILTER (WHERE CAST(status AS INT) >= 500) AS BIGINT) AS server_errors,
        CAST(sum(CASE WHEN regexp_full_match(bytes, '[0-9]{{1,18}}') THEN CAST(bytes AS BIGINT) ELSE 0 END) AS BIGINT)

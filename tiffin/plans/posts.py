@@ -17,7 +17,8 @@ def post_volume_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     side, so a prolific author does not overload one reducer.
     """
     posts = earliest_deliveries(read_table(spark, data_dir, "posts"))
-    return (posts.groupBy("author", F.to_date("created_at").alias("day"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    return (posts.groupBy("author", utc_day.alias("day"))
                  .agg(F.count("*").alias("posts")))
 
 
@@ -25,4 +26,5 @@ POST_VOLUME_BY_AUTHOR_SQL = """
 WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at, created_at NULLS FIRST,
                                              author NULLS FIRST, text NULLS FIRST) AS rn FROM posts),
 first AS (SELECT post_id, author, created_at FROM ranked WHERE rn = 1)
-SELECT author, CAST(created_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS posts FROM first GROUP BY 1, 2"""
+SELECT author, CAST(timezone('UTC', created_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS posts
+FROM first GROUP BY 1, 2"""
