@@ -23,18 +23,22 @@ from tiffin.sources.tables import LISTING_COLUMNS, read_listings, read_reviews
 # ---------------------------------------------------------------- shared chain
 
 def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged listings with every column cleaned to ASCII text."""
     return cleaning.ascii_clean(read_listings(spark, data_dir))
 
 
 def rated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings that carry any rating text."""
     return cleaning.rated(cleaned_listings(spark, data_dir))
 
 
 def active_listings(spark: SparkSession, data_dir: str, pattern: str = ACTIVE_LINK_PATTERN) -> DataFrame:
+    """Rated listings whose link matches the open-restaurant pattern."""
     return cleaning.active(rated_listings(spark, data_dir), pattern)
 
 
 def closed_listings(spark: SparkSession, data_dir: str, pattern: str = ACTIVE_LINK_PATTERN) -> DataFrame:
+    """Rated listings with a link that does not match the open-restaurant pattern."""
     return cleaning.closed(rated_listings(spark, data_dir), pattern)
 
 
@@ -170,31 +174,38 @@ def star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with the cleaned location, unchanged, as topic and the url as value."""
     return routing.messages_by_raw_location(active_listings(spark, data_dir))
 
 
 def publish_active_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with the sanitised location as topic and the url as value (invalid topics left out)."""
     return routing.messages_by_location(active_listings(spark, data_dir))
 
 
 def route_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages carrying the whole cleaned listing as a JSON object, by sanitised location."""
     return routing.json_messages_by_location(active_listings(spark, data_dir))
 
 
 def route_fixed_topic(spark: SparkSession, data_dir: str,
                       topic: str = routing.DEFAULT_FIXED_TOPIC) -> DataFrame:
+    """Messages on one fixed topic, keyed by cleaned location, with the url as value."""
     return routing.messages_on_fixed_topic(active_listings(spark, data_dir), topic)
 
 
 def route_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with the sanitised location as both topic and key."""
     return routing.keyed_messages_by_location(active_listings(spark, data_dir))
 
 
 def topic_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics to create before publishing by location: one partition, one replica each."""
     return routing.topic_manifest(active_listings(spark, data_dir))
 
 
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active listings whose location gives no valid topic name."""
     return routing.topic_rejects(active_listings(spark, data_dir))
 
 

@@ -22,6 +22,11 @@ closes its quote (it runs to the end of its file) is kept line by line, so no
 group can grow with the size of a file. Records are parsed with Spark's own
 CSV parser (``from_csv``), which also flags records whose field count differs
 from the header.
+
+Line 1 of every file is its header, with the fields of ``EXPORT_HEADER`` in
+that order. Double quotes are taken to appear only in quoted fields, as an
+RFC 4180 writer produces them: a lone quote inside an unquoted field would
+flip the parity and join the record with the next line.
 """
 
 from __future__ import annotations
