@@ -22,6 +22,7 @@ def apply(spark, fn, values, kind="string"):
 
 
 def test_strip_non_ascii(spark):
+    # Made-up values, including deliberately broken escape text.
     values = ["Café", "a\\x83b", "a\\xc3b", "a\\xé83b", "tab\there", None, "\\x83\\xc3", "日本 Bar 🍜", "\\x\\x1234"]
     assert apply(spark, strip_non_ascii, values) == [
         "Caf", "ab", "a\\xc3b", "ab", "tab\there", None, "\\xc3", " Bar ", "\\x34"]

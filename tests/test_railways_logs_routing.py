@@ -14,6 +14,7 @@ from tiffin.operators import features, logs, routing
 from tiffin.plans import access_logs, railways, restaurants
 from tiffin.sources.documents import read_collections_json
 
+# A made-up train feature for the test.
 FEATURE = {
     "type": "Feature",
     "geometry": {"type": "linestring", "coordinates": [[77.5, 12.9], [78.1, 13.0]]},
@@ -63,6 +64,7 @@ def test_railway_jobs_match_sql(spark, folder):
 
 
 def test_access_log_examples(spark):
+    # Made-up access-log lines, some deliberately malformed.
     lines = [
         '192.0.2.1 - ann [01/Jan/2024:10:00:00 +0530] "GET /a HTTP/1.1" 200 512 "-" "curl/8"',
         ' - - [01/Jan/2024:10:00:01 +0000] "GET /b HTTP/1.1" 304 - "-" "x"',

@@ -16,6 +16,7 @@ def listing_rows(spark, rows):
 
 
 def test_top_by_cuisine_default_and_trimmed(spark):
+    # Made-up cafes in one area.
     rows = [
         {"url": ACTIVE + "x", "name": "x", "location": "L", "rest_type": "Cafe", "cuisines": "Thai, Chinese", "rate": "4.5/5"},
         {"url": ACTIVE + "y", "name": "y", "location": "L", "rest_type": "Cafe", "cuisines": "Chinese", "rate": "4.0/5"},
@@ -68,6 +69,7 @@ def test_top5_exact_tie_order(spark):
 
 
 def review_text(scores):
+    """A made-up review payload with the given scores."""
     return ")# (".join(f"'Rated {s:.1f}'# 'RATED|  review {i}'" for i, s in enumerate(scores))
 
 
