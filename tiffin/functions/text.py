@@ -17,8 +17,15 @@ def strip_non_ascii(c: Column) -> Column:
     The second pass runs once, left to right, over non-overlapping matches, so
     ``\\x83\\xc3`` becomes ``\\xc3`` and ``a\\xé83b`` becomes ``ab``. NULL stays
     NULL; control characters and case are kept.
+
+    Most values are plain ASCII without escape text, so each regex runs only
+    when a cheap byte-level test says it can change something: a value whose
+    UTF-8 byte length equals its character count is pure ASCII, and the escape
+    pass needs a backslash-x. This keeps the common case free of regex work.
     """
-    return F.regexp_replace(F.regexp_replace(c, NON_ASCII_PATTERN, ""), BYTE_ESCAPE_PATTERN, "")
+    ascii_text = F.when(F.octet_length(c) == F.length(c), c).otherwise(F.regexp_replace(c, NON_ASCII_PATTERN, ""))
+    return (F.when(ascii_text.contains("\\x"), F.regexp_replace(ascii_text, BYTE_ESCAPE_PATTERN, ""))
+             .otherwise(ascii_text))
 
 
 def literal_newlines_to_pipe(c: Column) -> Column:

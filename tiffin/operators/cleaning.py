@@ -25,10 +25,19 @@ def ascii_clean(df: DataFrame) -> DataFrame:
 
 
 def rated(df: DataFrame) -> DataFrame:
-    """Rows that carry any rating text (``NEW``, ``-`` and empty text count)."""
+    """Rows that carry any rating text (``NEW``, ``-`` and empty text count).
+
+    Works before or after ``ascii_clean``: cleaning never turns a value into
+    NULL or NULL into a value. Before it, the test reaches the Parquet scan.
+    """
     return df.filter(F.col("rate").isNotNull())
 
 
+def with_url(df: DataFrame) -> DataFrame:
+    """Rows with a url (before or after cleaning, as for ``rated``)."""
+    return df.filter(F.col("url").isNotNull())
+
+
 def active(df: DataFrame, pattern: str = ACTIVE_LINK_PATTERN) -> DataFrame:
     """Rows whose url matches the open-restaurant link pattern."""
     return df.filter(is_active_link(F.col("url"), pattern))

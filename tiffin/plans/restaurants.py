@@ -28,18 +28,26 @@ def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned listings that carry any rating text."""
-    return cleaning.rated(cleaned_listings(spark, data_dir))
+    """Cleaned listings that carry any rating text.
+
+    Cleaning keeps NULL exactly where the raw value is NULL, so the rating test
+    runs on the raw column, before cleaning, where Parquet can use it.
+    """
+    return cleaning.ascii_clean(cleaning.rated(read_listings(spark, data_dir)))
+
+
+def _rated_with_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.ascii_clean(cleaning.with_url(cleaning.rated(read_listings(spark, data_dir))))
 
 
 def active_listings(spark: SparkSession, data_dir: str, pattern: str = ACTIVE_LINK_PATTERN) -> DataFrame:
     """Rated listings whose link matches the open-restaurant pattern."""
-    return cleaning.active(rated_listings(spark, data_dir), pattern)
+    return cleaning.active(_rated_with_url(spark, data_dir), pattern)
 
 
 def closed_listings(spark: SparkSession, data_dir: str, pattern: str = ACTIVE_LINK_PATTERN) -> DataFrame:
     """Rated listings with a link that does not match the open-restaurant pattern."""
-    return cleaning.closed(rated_listings(spark, data_dir), pattern)
+    return cleaning.closed(_rated_with_url(spark, data_dir), pattern)
 
 
 # ---------------------------------------------------------------- jobs
@@ -56,12 +64,12 @@ def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_by_url_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated rows closed by the link-depth rule (a link without a city segment)."""
-    return cleaning.closed_by_depth(rated_listings(spark, data_dir))
+    return cleaning.closed_by_depth(_rated_with_url(spark, data_dir))
 
 
 def link_test_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated rows on which the link-pattern and link-depth closure tests disagree."""
-    flagged = cleaning.with_link_flags(rated_listings(spark, data_dir))
+    flagged = cleaning.with_link_flags(_rated_with_url(spark, data_dir))
     return (flagged.filter(F.col("closed_by_pattern") != F.col("closed_by_depth"))
                    .select("url", "location", "closed_by_pattern", "closed_by_depth"))
 
@@ -78,7 +86,7 @@ def most_closed_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_closure_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and closed rated rows per area, and the share closed."""
-    return ops.area_closure_share(cleaning.with_link_flags(rated_listings(spark, data_dir)))
+    return ops.area_closure_share(cleaning.with_link_flags(_rated_with_url(spark, data_dir)))
 
 
 def listing_attribute_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +250,7 @@ def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
     # their link status, and each analysis reads only the partition it needs.
     status = (F.when(is_active_link(F.col("url")), F.lit("active"))
                .when(F.col("url").isNotNull(), F.lit("closed")))
-    (rated_listings(spark, data_dir).withColumn("status", status).filter(F.col("status").isNotNull())
+    (_rated_with_url(spark, data_dir).withColumn("status", status).filter(F.col("status").isNotNull())
         .write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/rated"))
     staged = spark.read.parquet(f"{out_dir}/rated")
     active = staged.filter(F.col("status") == "active").drop("status")

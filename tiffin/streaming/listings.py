@@ -17,7 +17,7 @@ MESSAGES_SCHEMA = "topic string, value string"
 
 
 def _rated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rated(cleaning.ascii_clean(stream_table(spark, data_dir, "listings")))
+    return cleaning.ascii_clean(cleaning.rated(stream_table(spark, data_dir, "listings")))
 
 
 # ---------------------------------------------------------------- closures per area
