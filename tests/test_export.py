@@ -32,6 +32,8 @@ def hand_made_lines():
          record(site + "f", reviews='"[(\'Rated 4.0\', \'cut off\'"'),         # payload missing )]
          site + "g,only,three",                                              # too few fields
          record(site + "h", name='"[( odd name"'),
+         record(site + "k", name='Joe"s Diner'),                          # stray quote inside an unquoted field
+         record(site + "m", name='O"Brien', phone='"080 3\n+00 4"'),    # stray quote, then a quoted line break
          ""]                                                                 # trailing empty line
     b = [HEADER,
          record(site + "i"),
@@ -63,6 +65,8 @@ def test_hand_made_export(spark, chunk_lines):
     expected = reference(pdf)
     reasons = {(f, n): r for f, n, r in expected["quarantine"]}
     assert sorted(reasons.values()) == ["field_count", "review_payload", "unclosed_quote"]
+    names = {row[4] for row in expected["listings"]}
+    assert {'Joe"s Diner', 'O"Brien'} <= names
     check(spark, spark.createDataFrame(pdf, EXPORT_LINES_SCHEMA), expected, chunk_lines)
 
 
@@ -111,3 +115,17 @@ def test_export_records_match_reference_sql(spark, folder):
 
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(ingest_jobs.export_records(spark, data_dir), duck(data_dir), ingest_jobs.EXPORT_RECORDS_SQL)
+
+
+def test_hand_made_records_match_reference_sql(spark):
+    import duckdb
+
+    from tiffin.plans import ingest as ingest_jobs
+
+    pdf = hand_made_lines()
+    con = duckdb.connect()
+    con.register("export_lines", pdf)
+    want = sorted(con.sql(ingest_jobs.EXPORT_RECORDS_SQL).fetchall())
+    got = sorted(map(tuple, export.export_records(spark.createDataFrame(pdf, EXPORT_LINES_SCHEMA), chunk_lines=4)
+                 .select("file_name", "line_no", "line_count", "record").collect()))
+    assert got == want

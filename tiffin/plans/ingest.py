@@ -109,19 +109,40 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_headed_csv(spark, f"{out}/listings", infer_schema=True)
 
 
-# Reference SQL (DuckDB): the same record boundaries from a plain per-file prefix sum of quote parity.
-EXPORT_RECORDS_SQL = r"""
+# Reference SQL (DuckDB): the same record boundaries from a plain per-file
+# composition of line steps (RE2 patterns without possessive quantifiers; the
+# text after a closing quote never starts with a quote, so they accept the same lines).
+_Q = '(?:[^"]|"")*'
+_AFTER = '(?:[^",][^,]*)?'
+_FIELD = f'(?:"{_Q}"{_AFTER}|[^",][^,]*)?'
+_OPEN_FROM_START = f'(?:{_FIELD},)*"{_Q}'
+_OPEN_FROM_INSIDE = f'{_Q}(?:"{_AFTER},(?:{_FIELD},)*"{_Q})?'
+EXPORT_RECORDS_SQL = f"""
 WITH body AS (
-  SELECT file_name, line_no, value,
-         (length(value) - length(replace(value, '"', ''))) % 2 AS odd,
-         value NOT IN ('', chr(13)) AS nonblank
+  SELECT file_name, line_no, value, value NOT IN ('', chr(13)) AS nonblank,
+         CAST(regexp_full_match(value, '{_OPEN_FROM_START}', 's') AS INT) AS e0,
+         CAST(regexp_full_match(value, '{_OPEN_FROM_INSIDE}', 's') AS INT) AS e1
   FROM export_lines WHERE line_no > 1),
+steps AS (
+  SELECT *, CASE WHEN e0 = 1 AND e1 = 0 THEN 1 ELSE 0 END AS flip, CASE WHEN e0 = e1 THEN e0 END AS reset
+  FROM body),
+prefix AS (
+  SELECT *, sum(flip) OVER (PARTITION BY file_name ORDER BY line_no) AS flips_incl
+  FROM steps),
+marked AS (
+  SELECT *, flips_incl - flip AS flips_before,
+         last_value(CASE WHEN reset IS NOT NULL THEN reset END IGNORE NULLS) OVER before_me AS reset_v,
+         last_value(CASE WHEN reset IS NOT NULL THEN flips_incl END IGNORE NULLS) OVER before_me AS reset_p
+  FROM prefix
+  WINDOW before_me AS (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 state AS (
-  SELECT *, (sum(odd) OVER (PARTITION BY file_name ORDER BY line_no) - odd) % 2 AS before FROM body),
+  SELECT *, CASE WHEN reset_v IS NOT NULL THEN (reset_v + flips_before - reset_p) % 2
+                 ELSE flips_before % 2 END AS inside
+  FROM marked),
 placed AS (
-  SELECT *, max(CASE WHEN before = 0 AND nonblank THEN line_no END)
+  SELECT *, max(CASE WHEN inside = 0 AND nonblank THEN line_no END)
               OVER (PARTITION BY file_name ORDER BY line_no) AS first_line
-  FROM state WHERE before = 1 OR nonblank)
+  FROM state WHERE inside = 1 OR nonblank)
 SELECT file_name, first_line AS line_no, CAST(count(*) AS BIGINT) AS line_count,
        string_agg(value, chr(10) ORDER BY line_no) AS record
 FROM placed WHERE first_line IS NOT NULL GROUP BY file_name, first_line"""

@@ -1,20 +1,23 @@
 """Distributed repair of the raw multi-line CSV export.
 
 The export arrives as physical lines (``export_lines``: file_name, line_no,
-value). A CSV record ends at a line break outside double quotes, so whether a
-line starts a record depends on the parity of all quote characters before it
-in its file - a prefix computation. Sorting a whole file in one window would
-put a large file into one task, so the prefix is computed in two levels:
+value). A CSV record ends at a line break outside a quoted field, so whether
+a line starts a record depends on everything before it in its file - a prefix
+computation. Each line is scanned (two anchored regexes) for the state it
+ends in when it starts outside and when it starts inside a quoted field: it
+then either keeps the state, flips it, or resets it to a fixed state, and
+such steps compose with running sums and "last reset" windows. Sorting a
+whole file in one window would put a large file into one task, so the
+prefix is computed in two levels:
 
 1. Lines are cut into fixed-size chunks of their file (``line_no div
    chunk_lines``) and shuffled once by (file, chunk). One window per chunk
-   gives each line the quote parity and the last record start *within* the
-   chunk, for both possible parities at the chunk's first line.
-2. From the same shuffle, each chunk is folded into one summary row (its
-   quote parity and last record start under either starting parity). The
-   summaries - far fewer than the lines - are scanned per file to find each
-   chunk's true starting parity and the last record start before it, then
-   joined back.
+   gives each line its state and the last record start *within* the chunk,
+   for both possible states at the chunk's first line.
+2. From the same shuffle, each chunk is folded into one summary row (its exit
+   state and last record start for either entry state). The summaries - far
+   fewer than the lines - are composed per file to find each chunk's true
+   entry state and the last record start before it, then joined back.
 
 Records are then assembled with one ``groupBy(file_name, first line)``; each
 group holds only the lines of one record. For parsing, a record that never
@@ -23,10 +26,10 @@ group can grow with the size of a file. Records are parsed with Spark's own
 CSV parser (``from_csv``), which also flags records whose field count differs
 from the header.
 
-Line 1 of every file is its header, with the fields of ``EXPORT_HEADER`` in
-that order. Double quotes are taken to appear only in quoted fields, as an
-RFC 4180 writer produces them: a lone quote inside an unquoted field would
-flip the parity and join the record with the next line.
+Quotes follow CSV rules: a quote opens a quoted field only at the start of a
+field, ``""`` inside one is a literal quote, and a quote in the middle of an
+unquoted field is a literal character. Line 1 of every file is its header,
+with the fields of ``EXPORT_HEADER`` in that order.
 """
 
 from __future__ import annotations
@@ -70,64 +73,108 @@ def _is_blank(value):
     return (value == "") | (value == "\r")
 
 
+# A line is scanned from one of two states: at the start of a field, or inside
+# a quoted field. Inside quotes, `""` is a literal quote and a lone `"` closes
+# the field; anything after a closing quote up to the next comma belongs to the
+# same field; a quote that does not open a field is literal.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_AFTER_CLOSE = r'(?:[^",][^,]*+)?'
+_FIELD = rf'(?:"{_IN_QUOTES}"{_AFTER_CLOSE}|[^",][^,]*+)?'
+# Whole lines that end inside a quoted field, scanned from a field start ...
+_OPEN_FROM_FIELD_START = rf'^(?:{_FIELD},)*+"{_IN_QUOTES}\z'
+# ... and scanned from inside a quoted field.
+_OPEN_FROM_INSIDE = rf'^{_IN_QUOTES}(?:"{_AFTER_CLOSE},(?:{_FIELD},)*+"{_IN_QUOTES})?\z'
+
+
+def _compose(step_flip, step_reset, incl_frame, excl_frame):
+    """Prefix composition of per-row state steps along a window.
+
+    Each row's step is a flip (``step_flip`` = 1), a reset to a fixed state
+    (``step_reset`` = that state) or the identity. Returns a function giving,
+    for an entry state, the state *before* each row: the last reset before it
+    (if any) fixes the state, and the flips since then toggle it.
+    """
+    flips_incl = F.sum(step_flip).over(incl_frame)
+    flips_before = flips_incl - step_flip
+    last_reset = F.last(F.when(step_reset.isNotNull(), F.struct(step_reset.alias("v"), flips_incl.alias("p"))),
+                        ignorenulls=True).over(excl_frame)
+
+    def before(entry):
+        from_reset = (last_reset["v"] + flips_before - last_reset["p"]) % 2
+        return F.when(last_reset.isNotNull(), from_reset).otherwise((F.lit(entry) + flips_before) % 2)
+
+    return before
+
+
 def placed_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Every physical line that belongs to a record, with the first line of its record.
 
-    Returns file_name, line_no, value, odd (quote-count parity of the line),
-    first_line and ``unclosed`` - true for the lines of a record that the end
-    of its file leaves inside a quoted field. The header (line 1) and blank
-    lines between records are left out.
+    Returns file_name, line_no, value, first_line and ``unclosed`` - true for
+    the lines of a record that the end of its file leaves inside a quoted
+    field. The header (line 1) and blank lines between records are left out.
     """
-    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
     nonblank = ~_is_blank(F.col("value"))
+    # State after the line (0 outside quotes, 1 inside) from either start state.
+    exit_from_out = F.col("value").rlike(_OPEN_FROM_FIELD_START).cast("int")
+    exit_from_in = F.col("value").rlike(_OPEN_FROM_INSIDE).cast("int")
     # One shuffle by (file, chunk); the window and the chunk summary both reuse it.
     body = (lines.filter(F.col("line_no") > 1)
-                 .select("file_name", "line_no", "value",
-                         (quotes % 2).alias("odd"), nonblank.alias("nonblank"),
+                 .select("file_name", "line_no", "value", nonblank.alias("nonblank"),
+                         exit_from_out.alias("e0"), exit_from_in.alias("e1"),
                          F.expr(f"line_no div {int(chunk_lines)}").alias("chunk"))
                  .repartition("file_name", "chunk"))
+    flip = ((F.col("e0") == 1) & (F.col("e1") == 0)).cast("int")
+    reset = F.when(F.col("e0") == F.col("e1"), F.col("e0"))
 
-    # Level 1: prefix within each chunk.
+    # Level 1: state before each line within its chunk, for both entry states.
     w = (Window.partitionBy("file_name", "chunk").orderBy("line_no")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = body.withColumn("before", (F.sum("odd").over(w) - F.col("odd")) % 2)
-    start_if_even = F.when((F.col("before") == 0) & F.col("nonblank"), F.col("line_no"))
-    start_if_odd = F.when((F.col("before") == 1) & F.col("nonblank"), F.col("line_no"))
-    within = within.withColumns({"last0": F.max(start_if_even).over(w), "last1": F.max(start_if_odd).over(w)})
-
-    # Level 2: one row per chunk - its quote parity and its last record start
-    # under either starting parity - folded over the chunk's small
-    # (line_no, odd, nonblank) tuples, then scanned per file.
+    w_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    before = _compose(flip, reset, w, w_before)
+    within = body.withColumns({"state0": before(0), "state1": before(1)})
+    start_if_0 = F.when((F.col("state0") == 0) & F.col("nonblank"), F.col("line_no"))
+    start_if_1 = F.when((F.col("state1") == 0) & F.col("nonblank"), F.col("line_no"))
+    within = within.withColumns({"last0": F.max(start_if_0).over(w), "last1": F.max(start_if_1).over(w)})
+
+    # Level 2: one row per chunk - its exit state and last record start for
+    # either entry state - folded over the chunk's small (line_no, e0, e1,
+    # nonblank) tuples, then composed per file.
     def fold(acc, x):
-        start = x["nonblank"]
+        def step(s):
+            return F.when(s == 0, x["e0"]).otherwise(x["e1"])
         return F.struct(
-            ((acc["p"] + x["odd"]) % 2).alias("p"),
-            F.when(start & (acc["p"] == 0), x["line_no"]).otherwise(acc["m0"]).alias("m0"),
-            F.when(start & (acc["p"] == 1), x["line_no"]).otherwise(acc["m1"]).alias("m1"))
+            step(acc["s0"]).alias("s0"), step(acc["s1"]).alias("s1"),
+            F.when(x["nonblank"] & (acc["s0"] == 0), x["line_no"]).otherwise(acc["m0"]).alias("m0"),
+            F.when(x["nonblank"] & (acc["s1"] == 0), x["line_no"]).otherwise(acc["m1"]).alias("m1"))
 
-    zero = F.struct(F.lit(0).cast("int").alias("p"), F.lit(None).cast("bigint").alias("m0"),
-                    F.lit(None).cast("bigint").alias("m1"))
+    zero = F.struct(F.lit(0).alias("s0"), F.lit(1).alias("s1"),
+                    F.lit(None).cast("bigint").alias("m0"), F.lit(None).cast("bigint").alias("m1"))
     chunks = (body.groupBy("file_name", "chunk")
-                  .agg(F.array_sort(F.collect_list(F.struct("line_no", "odd", "nonblank"))).alias("_lines"))
+                  .agg(F.array_sort(F.collect_list(F.struct("line_no", "e0", "e1", "nonblank"))).alias("_lines"))
                   .select("file_name", "chunk", F.aggregate("_lines", zero, fold).alias("s"))
-                  .select("file_name", "chunk", F.col("s.p").alias("parity"),
+                  .select("file_name", "chunk", F.col("s.s0").alias("x0"), F.col("s.s1").alias("x1"),
                           F.col("s.m0").alias("max0"), F.col("s.m1").alias("max1")))
-    wc = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = Window.partitionBy("file_name")
-    chunks = chunks.withColumn("offset", F.coalesce(F.sum("parity").over(wc) % 2, F.lit(0)))
-    chunks = chunks.withColumn("last_start", F.when(F.col("offset") == 0, F.col("max0")).otherwise(F.col("max1")))
-    chunks = (chunks.withColumns({"carry": F.max("last_start").over(wc),
-                                  # A file with odd quote parity ends inside its last record.
-                                  "open_start": F.when(F.sum("parity").over(whole_file) % 2 == 1,
-                                                       F.max("last_start").over(whole_file))})
-                    .select("file_name", "chunk", "offset", "carry", "open_start"))
+    wc = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wc_before = wc.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = wc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chunk_flip = ((F.col("x0") == 1) & (F.col("x1") == 0)).cast("int")
+    chunk_reset = F.when(F.col("x0") == F.col("x1"), F.col("x0"))
+    chunks = chunks.withColumn("entry", _compose(chunk_flip, chunk_reset, wc, wc_before)(0))
+    chunks = chunks.withColumns({
+        "last_start": F.when(F.col("entry") == 0, F.col("max0")).otherwise(F.col("max1")),
+        "exit": F.when(F.col("entry") == 0, F.col("x0")).otherwise(F.col("x1"))})
+    chunks = (chunks.withColumns({
+                  "carry": F.max("last_start").over(wc_before),
+                  # A file whose last chunk ends inside quotes ends inside its last record.
+                  "open_start": F.when(F.last("exit").over(whole_file) == 1, F.max("last_start").over(whole_file))})
+                    .select("file_name", "chunk", "entry", "carry", "open_start"))
 
     placed = within.join(chunks, ["file_name", "chunk"])
-    inside = (F.col("offset") + F.col("before")) % 2 == 1
-    last_here = F.when(F.col("offset") == 0, F.col("last0")).otherwise(F.col("last1"))
-    first_line = F.coalesce(last_here, F.col("carry"))
+    entry0 = F.col("entry") == 0
+    inside = F.when(entry0, F.col("state0")).otherwise(F.col("state1")) == 1
+    first_line = F.coalesce(F.when(entry0, F.col("last0")).otherwise(F.col("last1")), F.col("carry"))
     return (placed.filter((inside | F.col("nonblank")) & first_line.isNotNull())
-                  .select("file_name", "line_no", "value", "odd", first_line.alias("first_line"),
+                  .select("file_name", "line_no", "value", first_line.alias("first_line"),
                           F.coalesce(first_line == F.col("open_start"), F.lit(False)).alias("unclosed")))
 
 
