@@ -129,3 +129,26 @@ def test_hand_made_records_match_reference_sql(spark):
     got = sorted(map(tuple, export.export_records(spark.createDataFrame(pdf, EXPORT_LINES_SCHEMA), chunk_lines=4)
                  .select("file_name", "line_no", "line_count", "record").collect()))
     assert got == want
+
+
+def test_lines_from_raw_files_straddling_splits(spark, tmp_path):
+    from tiffin.sources.csv_files import text_file_lines
+
+    pdf = hand_made_lines()
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    for file_name, group in pdf.groupby("file_name"):
+        text = "\n".join(group.sort_values("line_no").value)
+        (folder / file_name).write_bytes(text.encode("utf-8"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines = text_file_lines(spark, str(folder))
+        got = sorted(map(tuple, lines.collect()))
+        # A file that ends with a line feed has no empty line after it.
+        last = pdf.groupby("file_name").line_no.transform("max")
+        on_disk = pdf[~((pdf.line_no == last) & (pdf.value == ""))]
+        assert got == sorted(zip(on_disk.file_name, on_disk.line_no, on_disk.value))
+        check(spark, lines, reference(on_disk), chunk_lines=3)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

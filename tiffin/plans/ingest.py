@@ -48,6 +48,13 @@ def run_restaurant_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -
     return paths
 
 
+def ingest_export_files(spark: SparkSession, raw_path: str, out_dir: str) -> dict[str, str]:
+    """Run the ingest straight from raw CSV export files (a folder or glob) instead of a lines table."""
+    from tiffin.sources.csv_files import text_file_lines
+
+    return run_restaurant_ingest(spark, text_file_lines(spark, raw_path), out_dir)
+
+
 def ingest_counts_of(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row of listing, review and quarantined record counts of a staged ingest."""
     names = ("listings", "reviews", "quarantine")

@@ -27,3 +27,30 @@ def read_headed_csv(spark: SparkSession, path: str, infer_schema: bool = False,
 def trim_column_names(df: DataFrame) -> DataFrame:
     """Rename every column, by position, to its name with surrounding white space removed."""
     return df.toDF(*[c.strip() for c in df.columns])
+
+
+def text_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Physical lines of text files as (file_name, line_no, value), lines split at LF only.
+
+    A carriage return stays in the line's value, so CR LF line breaks inside
+    quoted CSV fields survive for the export repair. Line numbers are 1-based
+    per file and computed without sorting a whole file in one task: each line
+    gets its position inside its file split (splits are read in order, so the
+    monotonically increasing id orders them), and each split is offset by the
+    line counts of the file's earlier splits - a small per-file table.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = (spark.read.option("lineSep", "\n").text(path)
+                .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_seq"), "value"))
+    in_block = Window.partitionBy("_path", "_block").orderBy("_seq")
+    raw = raw.withColumn("_pos", F.row_number().over(in_block))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (raw.groupBy("_path", "_block").agg(F.count("*").alias("_lines"))
+                  .withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+                  .select("_path", "_block", "_offset"))
+    return (raw.join(offsets, ["_path", "_block"])
+               .select("file_name", (F.col("_offset") + F.col("_pos")).cast("bigint").alias("line_no"), "value"))
