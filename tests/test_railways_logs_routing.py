@@ -126,3 +126,17 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert approx.keys() == exact.keys()
     for location, n in exact.items():
         assert abs(approx[location] - n) <= 0.05 * n
+
+
+def test_feature_per_line_input_flattens_the_same(spark, tmp_path):
+    from tiffin.sources.documents import read_features_json
+
+    collections_path = str(tmp_path / "collections.json")
+    write_collections(collections_path, pretty=False)
+    lines_path = tmp_path / "features.json"
+    features_only = [FEATURE, {**FEATURE, "geometry": None}, {"type": "Feature", "properties": None}]
+    lines_path.write_text("\n".join(json.dumps(f) for f in features_only))
+    from_collections = features.flatten_trains(read_collections_json(spark, collections_path))
+    from_lines = features.flatten_feature_lines(read_features_json(spark, str(lines_path)))
+    assert from_lines.columns == from_collections.columns
+    assert rows_of_spark(from_lines) == rows_of_spark(from_collections)

@@ -13,6 +13,17 @@ def features(collections: DataFrame) -> DataFrame:
     return collections.select(F.explode("features").alias("f"))
 
 
+def flatten_features(feature_rows: DataFrame, feature_col: str = "f") -> DataFrame:
+    """Flatten rows holding one feature struct each into 23 uniquely named columns."""
+    f = feature_col
+    props = [F.col(f"{f}.properties.{p.name}").alias("properties_type" if p.name == "type" else p.name)
+             for p in TRAIN_PROPERTIES_SCHEMA.fields]
+    return feature_rows.select(
+        F.col(f"{f}.geometry.coordinates").alias("coordinates"),
+        F.col(f"{f}.geometry.type").alias("geometry_type"),
+        *props)
+
+
 def flatten_trains(collections: DataFrame) -> DataFrame:
     """One row per train with uniquely named top-level columns.
 
@@ -20,12 +31,12 @@ def flatten_trains(collections: DataFrame) -> DataFrame:
     in stored order with their ``type`` named ``properties_type``. The
     feature's own ``type`` is dropped. Values are unchanged.
     """
-    props = [F.col(f"f.properties.{p.name}").alias("properties_type" if p.name == "type" else p.name)
-             for p in TRAIN_PROPERTIES_SCHEMA.fields]
-    return features(collections).select(
-        F.col("f.geometry.coordinates").alias("coordinates"),
-        F.col("f.geometry.type").alias("geometry_type"),
-        *props)
+    return flatten_features(features(collections))
+
+
+def flatten_feature_lines(feature_lines: DataFrame) -> DataFrame:
+    """As ``flatten_trains`` for input with one feature per row (see ``read_features_json``)."""
+    return flatten_features(feature_lines.select(F.struct(*feature_lines.columns).alias("f")))
 
 
 def feature_types(collections: DataFrame) -> DataFrame:
