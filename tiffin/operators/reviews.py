@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.ratings import MIN_RATINGS, REVIEW_SCORE_PATTERN, REVIEW_SEPARATOR, review_ratings
+from tiffin.functions.ratings import MIN_RATINGS, ratings_mean, review_ratings
 from tiffin.functions.text import strip_non_ascii
 
 
@@ -28,22 +28,19 @@ def exploded_ratings(reviews: DataFrame) -> DataFrame:
 def review_summaries(reviews: DataFrame) -> DataFrame:
     """Per review row: the join key (cleaned url), rating count and statistics.
 
-    Each payload is exploded into its reviews, each review's score is read
-    with one regex, and the scores are aggregated back per review row. All
-    pieces of a row come from the same task, so the aggregation completes on
-    the map side and only one small summary row per review row is shuffled;
-    the payload text itself never crosses the network.
+    The scores are parsed once per row and summarised in place - no shuffle,
+    and the payload text never crosses the network. The summary struct is
+    expanded with a generator, so a later filter on the count stays above
+    the parse instead of being inlined into it (which would parse twice).
     """
-    rows = reviews.select(F.monotonically_increasing_id().alias("_row"),
-                          strip_non_ascii(F.col("url")).alias("clean_url"), "review")
-    pieces = (rows.select("_row", "clean_url",
-                          F.explode_outer(F.split(F.col("review"), REVIEW_SEPARATOR)).alias("_piece"))
-                     .withColumn("_stars", F.nullif(F.regexp_extract("_piece", REVIEW_SCORE_PATTERN, 1), F.lit(""))
-                                 .try_cast("double")))
-    return (pieces.groupBy("_row", "clean_url")
-                  .agg(F.count("_stars").alias("n_ratings"), F.avg("_stars").alias("avg_rating"),
-                       F.min("_stars").alias("min_rating"), F.max("_stars").alias("max_rating"))
-                  .drop("_row"))
+    scored = reviews.select(strip_non_ascii(F.col("url")).alias("clean_url"),
+                            review_ratings(F.col("review")).alias("_ratings"))
+    ratings = F.col("_ratings")
+    stats = F.struct(F.coalesce(F.size(ratings), F.lit(0)).cast("bigint").alias("n_ratings"),
+                     ratings_mean(ratings).alias("avg_rating"),
+                     F.array_min(ratings).alias("min_rating"),
+                     F.array_max(ratings).alias("max_rating"))
+    return scored.select("clean_url", F.inline(F.array(stats)))
 
 
 def review_stats(reviews: DataFrame, active_rows: DataFrame, min_ratings: int = MIN_RATINGS,
