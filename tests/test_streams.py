@@ -166,3 +166,18 @@ def test_kafka_json_values_parse(spark):
     # Invented Kafka records: the value carries one access-log row as JSON.
     messages = spark.createDataFrame([(b'{"log_id": 7, "value": "garbage"}',)], "value binary")
     assert [tuple(r) for r in parse_kafka_json(messages, "access_log").collect()] == [(7, None, "garbage")]
+
+
+def test_batch_preview_shows_first_ten_arrivals_of_each_batch(spark, tmp_path):
+    src, later = two_landings(tmp_path, "posts")
+    out = run_twice(lambda s, o, c: post_streams.start_post_batch_preview(spark, s, o, c, available_now=True,
+                                                                          show=False), src, later, tmp_path)
+    shown = read_output(spark, out).collect()
+    batches = sorted({r.batch_id for r in shown})
+    assert len(batches) == 2
+    landed = pq.read_table(str(src / "posts.parquet")).to_pandas()
+    half = len(pq.read_table(os.path.join(data_root(), "sf0.01", "posts.parquet"))) // 2
+    for batch_id, rows in zip(batches, (landed.iloc[:half], landed.iloc[half:])):
+        first = rows.sort_values(["received_at", "post_id"]).head(10)
+        got = sorted((r.position, r.post_id) for r in shown if r.batch_id == batch_id)
+        assert got == list(enumerate(first.post_id.tolist(), start=1))
