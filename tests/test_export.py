@@ -152,3 +152,12 @@ def test_lines_from_raw_files_straddling_splits(spark, tmp_path):
         check(spark, lines, reference(on_disk), chunk_lines=3)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_counts_from_parse_equal_staged_counts(spark, tmp_path):
+    from tiffin.plans.ingest import ingest_counts_of, run_restaurant_ingest
+
+    lines = spark.createDataFrame(hand_made_lines(), EXPORT_LINES_SCHEMA)
+    staged = ingest_counts_of(spark, run_restaurant_ingest(spark, lines, str(tmp_path / "out"))).first()
+    direct = export.export_counts(export.parse_records(export.record_parts(lines))).first()
+    assert tuple(direct) == tuple(staged)

@@ -96,8 +96,12 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of listing, review and quarantined records produced by the ingest."""
-    return ingest_counts_of(spark, _staged(spark, data_dir))
+    """Counts of listing, review and quarantined records the export repair produces.
+
+    Counted straight from the parse in one pass; ``run_restaurant_ingest``
+    callers get the same figures for what they staged from ``ingest_counts_of``.
+    """
+    return export.export_counts(parsed_export(spark, data_dir))
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

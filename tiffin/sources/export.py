@@ -277,3 +277,12 @@ def quarantine_lines(parsed: DataFrame) -> DataFrame:
     """
     return (parsed.filter(F.col("reason").isNotNull())
                   .select("file_name", "line_no", "part_line", "reason", "record"))
+
+
+def export_counts(parsed: DataFrame) -> DataFrame:
+    """Listing, review and quarantined record counts of a parse, in one aggregation pass."""
+    well_formed = (F.col("reason").isNull() | (F.col("reason") == REVIEW_PAYLOAD)).cast("bigint")
+    faulty_record = (F.col("reason").isNotNull() & (F.col("part_line") == F.col("line_no"))).cast("bigint")
+    return parsed.agg(F.coalesce(F.sum(well_formed), F.lit(0)).alias("listing_count"),
+                      F.coalesce(F.sum(well_formed), F.lit(0)).alias("review_count"),
+                      F.coalesce(F.sum(faulty_record), F.lit(0)).alias("quarantined_count"))
