@@ -224,8 +224,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     values get two rewrites: backslash-n becomes ``|`` and a line break inside
     a quoted field becomes one space. Empty fields are NULL. ``reason`` is NULL
     for a clean record, else the first fault found: an unclosed quote, a field
-    count other than the header's, or a malformed review payload. Unclosed
-    records are not parsed; each of their parts keeps its raw text.
+    count other than the header's, or a malformed review payload. ``record``
+    keeps the raw text of faulty records only. Unclosed records are not
+    parsed; each of their parts keeps its raw text.
     """
     if "part_line" not in records.columns:
         records = records.withColumn("part_line", F.col("line_no"))
@@ -244,9 +245,11 @@ def parse_records(records: DataFrame) -> DataFrame:
                .when(F.col(_CORRUPT).isNotNull(), F.lit(FIELD_COUNT))
                .when(payload_bad, F.lit(REVIEW_PAYLOAD)))
     review = F.when(framed, commas_to_hash(payload.substr(F.lit(3), F.length(payload) - F.lit(4))))
-    return parsed.select("file_name", "line_no", "part_line", "record",
-                         *[v.alias(k) for k, v in fields.items()],
-                         review.alias("review"), reason.alias("reason"))
+    return (parsed.select("file_name", "line_no", "part_line", "record",
+                          *[v.alias(k) for k, v in fields.items()],
+                          review.alias("review"), reason.alias("reason"))
+                  # Raw text is only needed for quarantine; clean records drop it.
+                  .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))))
 
 
 def _well_formed(parsed: DataFrame) -> DataFrame:
