@@ -67,15 +67,25 @@ def topic_manifest(rows: DataFrame, partitions: int = 1, replication: int = 1) -
 
 
 def publish(messages: DataFrame, kafka_options: dict[str, str] | None = None,
-            copy_path: str | None = None) -> None:
-    """Send a message frame to Kafka and/or keep a Parquet copy partitioned by topic.
+            copy_path: str | None = None, partition_by_topic: bool = True) -> None:
+    """Send a message frame to Kafka and/or keep a Parquet copy.
 
     ``kafka_options`` are passed to the Kafka sink (at least
     ``kafka.bootstrap.servers``); the frame's ``topic`` column addresses each
-    message. ``copy_path`` is replaced by this frame.
+    message. ``copy_path`` is replaced by this frame, one folder per topic
+    unless ``partition_by_topic`` is off (needed when a topic may be the empty
+    text, which a partition folder cannot hold).
     """
     if kafka_options:
         cols = [c for c in ("topic", "key", "value") if c in messages.columns]
         messages.select(*cols).write.format("kafka").options(**kafka_options).save()
     if copy_path:
-        messages.write.mode("overwrite").partitionBy("topic").parquet(copy_path)
+        writer = messages.write.mode("overwrite")
+        if partition_by_topic:
+            writer = writer.partitionBy("topic")
+        writer.parquet(copy_path)
+
+
+def read_copy(spark, copy_path: str, like: DataFrame) -> DataFrame:
+    """Read a Parquet copy written by ``publish`` with the columns of frame ``like``."""
+    return spark.read.schema(like.schema).parquet(copy_path).select(*like.columns)

@@ -30,8 +30,8 @@ def stage_flat_trains(spark: SparkSession, data_dir: str, out_path: str, preview
 
 
 def train_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten and stage the railway collections; return the staged rows."""
-    return stage_flat_trains(spark, data_dir, f"{run_folder(spark, 'train_flatten')}/trains", preview=False)
+    """Flatten and stage the railway collections, show 20 rows and the schema; return the staged rows."""
+    return stage_flat_trains(spark, data_dir, f"{run_folder(spark, 'train_flatten')}/trains")
 
 
 def feature_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -217,6 +217,38 @@ def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.topic_rejects(active_listings(spark, data_dir))
 
 
+def _delivered(spark: SparkSession, messages: DataFrame, job: str, out_dir: str | None,
+               kafka_options: dict[str, str] | None, partition_by_topic: bool = True) -> DataFrame:
+    out = f"{out_dir or run_folder(spark, job)}/messages"
+    routing.publish(messages, kafka_options, out, partition_by_topic)
+    return routing.read_copy(spark, out, messages)
+
+
+def publish_route_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Deliver ``route_raw`` messages (Kafka when configured, always a Parquet copy) and return them."""
+    return _delivered(spark, route_raw(spark, data_dir), "route_raw", out_dir, kafka_options,
+                      partition_by_topic=False)
+
+
+def publish_route_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Deliver ``route_json`` messages and return them."""
+    return _delivered(spark, route_json(spark, data_dir), "route_json", out_dir, kafka_options)
+
+
+def publish_route_fixed_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Deliver ``route_fixed_topic`` messages (keyed by location) and return them."""
+    return _delivered(spark, route_fixed_topic(spark, data_dir), "route_fixed_topic", out_dir, kafka_options)
+
+
+def publish_route_keyed(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Deliver ``route_keyed`` messages and return them."""
+    return _delivered(spark, route_keyed(spark, data_dir), "route_keyed", out_dir, kafka_options)
+
+
 def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Publish active listings by location: manifest, rejects, then the messages.
@@ -230,8 +262,9 @@ def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir:
     active = active_listings(spark, data_dir)
     routing.topic_manifest(active).write.mode("overwrite").parquet(f"{out_dir}/topic_manifest")
     routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
-    routing.publish(routing.messages_by_location(active), kafka_options, f"{out_dir}/messages")
-    return spark.read.schema("value string, topic string").parquet(f"{out_dir}/messages").select("topic", "value")
+    messages = routing.messages_by_location(active)
+    routing.publish(messages, kafka_options, f"{out_dir}/messages")
+    return routing.read_copy(spark, f"{out_dir}/messages", messages)
 
 
 def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None,

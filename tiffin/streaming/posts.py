@@ -43,10 +43,9 @@ def start_post_text_stream(spark: SparkSession, data_dir: str, out_dir: str, che
 
 
 def post_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the post text stream over everything present and return its output."""
+    """Run the post text stream over everything present (printing each batch's first ten texts); return its output."""
     run = run_folder(spark, "post_text_stream")
-    run_to_end(start_post_text_stream(spark, data_dir, f"{run}/out", f"{run}/checkpoint",
-                                      available_now=True, preview=False))
+    run_to_end(start_post_text_stream(spark, data_dir, f"{run}/out", f"{run}/checkpoint", available_now=True))
     return read_output(spark, f"{run}/out").select("post_id", "text")
 
 
@@ -72,8 +71,7 @@ def start_post_batch_preview(spark: SparkSession, data_dir: str, out_dir: str, c
 def post_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preview over everything present; return what each batch showed."""
     run = run_folder(spark, "post_batch_preview")
-    run_to_end(start_post_batch_preview(spark, data_dir, f"{run}/out", f"{run}/checkpoint",
-                                        available_now=True, show=False))
+    run_to_end(start_post_batch_preview(spark, data_dir, f"{run}/out", f"{run}/checkpoint", available_now=True))
     return read_output(spark, f"{run}/out").select("batch_id", "position", "post_id", "text")
 
 
