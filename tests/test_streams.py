@@ -103,9 +103,9 @@ def made_up_posts():
     minute = datetime.timedelta(minutes=1)
     first = [  # post_id, text, received offset (minutes)
         (1, "first delivery", 0), (2, "only once", 1), (1, "redelivered copy", 3),
-        (3, None, 2), (4, "late post", 4),
+        (3, None, 2), (4, "late post", 4), (6, "before the hour", 55),
     ]
-    second = [(3, "redelivered null", 8), (5, "new", 9), (4, "again", 12)]
+    second = [(3, "redelivered null", 8), (5, "new", 9), (4, "again", 12), (6, "after the hour", 63)]
 
     def table(rows):
         return pa.table({
@@ -127,7 +127,7 @@ def test_dedup_keeps_earliest_delivery_across_restart(spark, tmp_path):
     out = run_twice(lambda s, o, c: post_streams.start_post_text_dedup_stream(spark, s, o, c, available_now=True),
                     src, lambda: land(src, "posts", second, 1, 10), tmp_path)
     got = {r.post_id: r.text for r in read_output(spark, out).collect()}
-    assert got == {1: "first delivery", 2: "only once", 3: None, 4: "late post", 5: "new"}
+    assert got == {1: "first delivery", 2: "only once", 3: None, 4: "late post", 5: "new", 6: "before the hour"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

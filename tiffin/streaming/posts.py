@@ -20,7 +20,8 @@ REDELIVERY_HORIZON = datetime.timedelta(minutes=10)
 TEXT_SCHEMA = "post_id bigint, text string"
 PREVIEW_SCHEMA = "batch_id bigint, position int, post_id bigint, text string"
 DEDUP_SCHEMA = "post_id bigint, created_at timestamp, author string, text string"
-SEEN_SCHEMA = "post_id bigint, received_at timestamp, until string, batch_id bigint"
+SEEN_SCHEMA = "post_id bigint, received_at timestamp, until bigint, batch_id bigint"
+_HOUR_US = 3_600_000_000
 
 
 # ---------------------------------------------------------------- text stream
@@ -96,35 +97,35 @@ def start_post_text_dedup_stream(spark: SparkSession, data_dir: str, out_dir: st
     Each micro-batch is reduced to the earliest delivery per post (so two
     deliveries in one batch resolve exactly), then anti-joined with the posts
     that earlier batches emitted within ``horizon`` before this batch's first
-    arrival. Those keys live in ``checkpoint/seen``, partitioned by hour of
-    first arrival, so a batch reads only the last hour or two of keys.
-    Outputs and keys are written per batch id: a replayed batch replaces its
-    own rows and compares only with earlier batches, so restarts neither
-    lose nor repeat posts.
+    arrival. Those keys live in ``checkpoint/seen``, one folder per batch
+    filed under the UTC hour of the batch's last arrival, so a batch lists and
+    reads only the folders from the cut-off hour on. Outputs and keys are
+    written per batch id: a replayed batch replaces its own rows and compares
+    only with earlier batches, so restarts neither lose nor repeat posts.
     """
     posts = stream_table(spark, data_dir, "posts").select("post_id", "created_at", "author", "text", "received_at")
     seen_dir = f"{checkpoint}/seen"
+    horizon_us = int(horizon.total_seconds() * 1_000_000)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         first = earliest_deliveries(batch).persist()
-        span = first.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+        span = first.agg(F.min(F.unix_micros("received_at")).alias("lo"),
+                         F.max(F.unix_micros("received_at")).alias("hi")).first()
         if span["lo"] is None:
             first.unpersist()
             return
-        cutoff = span["lo"] - horizon
-        low, high = cutoff.strftime("%Y%m%d%H"), span["hi"].strftime("%Y%m%d%H")
-        hours = [h for h in list_partition_values(spark, seen_dir, "until") if low <= h <= high]
+        cutoff = span["lo"] - horizon_us
+        hours = sorted(h for h in list_partition_values(spark, seen_dir, "until") if int(h) >= cutoff // _HOUR_US)
         if hours:
-            seen = read_output(spark, f"{seen_dir}/until={{{','.join(sorted(hours))}}}/batch_id=*", SEEN_SCHEMA,
+            seen = read_output(spark, f"{seen_dir}/until={{{','.join(hours)}}}/batch_id=*", SEEN_SCHEMA,
                                base_path=seen_dir)
         else:
             seen = spark.createDataFrame([], SEEN_SCHEMA)
-        recent = seen.filter((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.lit(cutoff)))
+        recent = seen.filter((F.col("batch_id") < batch_id) & (F.unix_micros("received_at") >= F.lit(cutoff)))
         fresh = first.join(recent.select("post_id"), "post_id", "left_anti").persist()
         write_batch(fresh.select("post_id", "created_at", "author", "text"), out_dir, batch_id)
-        until = span["hi"].strftime("%Y%m%d%H")
         (fresh.select("post_id", "received_at")
-              .write.mode("overwrite").parquet(f"{seen_dir}/until={until}/batch_id={batch_id}"))
+              .write.mode("overwrite").parquet(f"{seen_dir}/until={span['hi'] // _HOUR_US}/batch_id={batch_id}"))
         fresh.unpersist()
         first.unpersist()
 
