@@ -3,8 +3,7 @@
 Building a message frame (``topic, key, value``) is separate from sending it,
 so every frame can be inspected, tested and written to any sink. ``publish``
 sends a frame with Spark's Kafka sink (at-least-once delivery, pooled
-producers, one writer per partition) and can also keep a copy as Parquet
-partitioned by topic.
+producers, one writer per partition) and can also keep a Parquet copy.
 """
 
 from __future__ import annotations
@@ -67,23 +66,22 @@ def topic_manifest(rows: DataFrame, partitions: int = 1, replication: int = 1) -
 
 
 def publish(messages: DataFrame, kafka_options: dict[str, str] | None = None,
-            copy_path: str | None = None, partition_by_topic: bool = True) -> None:
+            copy_path: str | None = None) -> None:
     """Send a message frame to Kafka and/or keep a Parquet copy.
 
     ``kafka_options`` are passed to the Kafka sink (at least
     ``kafka.bootstrap.servers``); the frame's ``topic`` column addresses each
-    message. ``copy_path`` is replaced by this frame, one folder per topic
-    unless ``partition_by_topic`` is off (needed when a topic may be the empty
-    text, which a partition folder cannot hold).
+    message. ``copy_path`` is replaced by this frame, sorted by topic inside
+    each file: Parquet statistics then let a reader of one topic skip the
+    rest, while the file count stays that of the tasks (folders per topic
+    would multiply files by topics, and one task per topic would put a hot
+    area's messages on a single writer).
     """
     if kafka_options:
         cols = [c for c in ("topic", "key", "value") if c in messages.columns]
         messages.select(*cols).write.format("kafka").options(**kafka_options).save()
     if copy_path:
-        writer = messages.write.mode("overwrite")
-        if partition_by_topic:
-            writer = writer.partitionBy("topic")
-        writer.parquet(copy_path)
+        messages.sortWithinPartitions("topic").write.mode("overwrite").parquet(copy_path)
 
 
 def read_copy(spark, copy_path: str, like: DataFrame) -> DataFrame:

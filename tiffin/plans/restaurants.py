@@ -218,17 +218,16 @@ def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered(spark: SparkSession, messages: DataFrame, job: str, out_dir: str | None,
-               kafka_options: dict[str, str] | None, partition_by_topic: bool = True) -> DataFrame:
+               kafka_options: dict[str, str] | None) -> DataFrame:
     out = f"{out_dir or run_folder(spark, job)}/messages"
-    routing.publish(messages, kafka_options, out, partition_by_topic)
+    routing.publish(messages, kafka_options, out)
     return routing.read_copy(spark, out, messages)
 
 
 def publish_route_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Deliver ``route_raw`` messages (Kafka when configured, always a Parquet copy) and return them."""
-    return _delivered(spark, route_raw(spark, data_dir), "route_raw", out_dir, kafka_options,
-                      partition_by_topic=False)
+    return _delivered(spark, route_raw(spark, data_dir), "route_raw", out_dir, kafka_options)
 
 
 def publish_route_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -254,8 +253,8 @@ def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir:
     """Publish active listings by location: manifest, rejects, then the messages.
 
     Writes ``out_dir/topic_manifest`` (topics to create before sending),
-    ``out_dir/topic_rejects`` and a copy of the messages partitioned by topic
-    in ``out_dir/messages``; sends to Kafka when ``kafka_options`` is given.
+    ``out_dir/topic_rejects`` and a copy of the messages in
+    ``out_dir/messages``; sends to Kafka when ``kafka_options`` is given.
     Returns the published message frame as written.
     """
     out_dir = out_dir or run_folder(spark, "publish_active_by_location")
