@@ -4,6 +4,8 @@ import os
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.conftest import data_root
 from tests.export_reference import reference
@@ -161,3 +163,34 @@ def test_counts_from_parse_equal_staged_counts(spark, tmp_path):
     staged = ingest_counts_of(spark, run_restaurant_ingest(spark, lines, str(tmp_path / "out"))).first()
     direct = export.export_counts(export.parse_records(export.record_parts(lines))).first()
     assert tuple(direct) == tuple(staged)
+
+
+def made_up_export(records, cut):
+    """A made-up export file from random field texts: header, CSV-written records, optional truncation."""
+    import csv
+    import io
+
+    buffer = io.StringIO()
+    writer = csv.writer(buffer, lineterminator="\n")
+    for fields in records:
+        writer.writerow(fields)
+    body = buffer.getvalue().rstrip("\n")
+    if cut:
+        body = body[: max(1, len(body) - cut)]
+    physical = [HEADER] + body.split("\n")
+    return pd.DataFrame([(i + 1, "export_009_01.csv", i + 1, v) for i, v in enumerate(physical)],
+                        columns=["line_id", "file_name", "line_no", "value"])
+
+
+FIELD_TEXT = st.lists(st.sampled_from(list('ab "') + [",", "\n", "\r\n", "[(", ")]", "é"]), max_size=6).map("".join)
+
+
+@settings(max_examples=15, deadline=None)
+@given(records=st.lists(st.lists(FIELD_TEXT, min_size=15, max_size=18), min_size=1, max_size=6),
+       stray=st.booleans(), cut=st.integers(min_value=0, max_value=5), chunk_lines=st.integers(2, 5))
+def test_random_exports_match_csv_module(spark, records, stray, cut, chunk_lines):
+    if stray:
+        # A quote in the middle of an unquoted field is a literal character.
+        records = [["x" + f.replace('"', "") + '"y' if i == 2 else f for i, f in enumerate(r)] for r in records]
+    pdf = made_up_export(records, cut)
+    check(spark, spark.createDataFrame(pdf, EXPORT_LINES_SCHEMA), reference(pdf), chunk_lines)
