@@ -14,6 +14,21 @@ RENAMES = {"approx_cost(for two people)": "approx_cost_for_two_people",
            "listed_in(type)": "listed_in_type", "listed_in(city)": "listed_in_city"}
 
 
+def _ends_inside_quotes(text):
+    """Whether CSV text ends inside a quoted field (a plain character scanner)."""
+    state = "field_start"
+    for ch in text:
+        if state == "field_start":
+            state = "quoted" if ch == '"' else "field_start" if ch in ",\n" else "unquoted"
+        elif state == "unquoted":
+            state = "field_start" if ch in ",\n" else "unquoted"
+        elif state == "quoted":
+            state = "quote_in_quoted" if ch == '"' else "quoted"
+        else:
+            state = "quoted" if ch == '"' else "field_start" if ch in ",\n" else "unquoted"
+    return state == "quoted"
+
+
 def _records_of_file(lines):
     """Yield (first line_no, line_count, raw text, fields or None if the quote never closes)."""
     body = [(no, value) for no, value in sorted(lines) if no > 1]
@@ -28,7 +43,7 @@ def _records_of_file(lines):
         if not fields or body[first][1] == "\r":
             continue
         text = "\n".join(v for _, v in body[first:consumed])
-        if consumed == len(body) and fields[-1].endswith("\n") and not body[-1][1].endswith('"'):
+        if consumed == len(body) and _ends_inside_quotes(text):
             # The file ended inside a quoted field: csv hands back the open field.
             yield body[first][0], consumed - first, text, None
             return
