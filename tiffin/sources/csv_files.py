@@ -1,4 +1,4 @@
-"""Headed CSV files that round-trip commas, quotes and line breaks."""
+"""CSV and text files: headed CSV that round-trips commas, quotes and line breaks, and numbered raw lines."""
 
 from __future__ import annotations
 
