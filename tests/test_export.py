@@ -194,3 +194,13 @@ def test_random_exports_match_csv_module(spark, records, stray, cut, chunk_lines
         records = [["x" + f.replace('"', "") + '"y' if i == 2 else f for i, f in enumerate(r)] for r in records]
     pdf = made_up_export(records, cut)
     check(spark, spark.createDataFrame(pdf, EXPORT_LINES_SCHEMA), reference(pdf), chunk_lines)
+
+
+def test_staging_twice_replaces_earlier_output(spark, tmp_path):
+    from tiffin.plans.ingest import ingest_counts_of, run_restaurant_ingest
+
+    lines = spark.createDataFrame(hand_made_lines(), EXPORT_LINES_SCHEMA)
+    out = str(tmp_path / "out")
+    first = tuple(ingest_counts_of(spark, run_restaurant_ingest(spark, lines, out)).first())
+    second = tuple(ingest_counts_of(spark, run_restaurant_ingest(spark, lines, out)).first())
+    assert first == second and first[0] > 0
