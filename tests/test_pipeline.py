@@ -23,3 +23,10 @@ def test_restaurant_analysis_outputs(spark, sf001, tmp_path):
     assert rows_of_spark(staged) == rows_of_spark(singles["top_by_cuisine"])
     messages = spark.read.schema("value string, topic string").parquet(f"{out}/messages").select("topic", "value")
     assert rows_of_spark(messages) == rows_of_spark(singles["messages"])
+
+
+def test_saved_top5_replaces_earlier_output(spark, sf001, tmp_path):
+    out = str(tmp_path / "top5")
+    first = restaurants.stage_top5_by_location_bucket(spark, sf001, out).count()
+    second = restaurants.stage_top5_by_location_bucket(spark, sf001, out).count()
+    assert first == second == restaurants.top5_by_location_bucket(spark, sf001).count()
