@@ -141,38 +141,51 @@ def fit_languages(sample: list[tuple[str, str]]) -> dict:
     }
 
 
+def judge_languages(fitted: dict | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and rejection of each text."""
+    texts = pc.fill_null(texts, "")
+    lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False).copy()
+    if fitted is None:
+        lettered[:] = False
+    names, score, rejected = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), ~lettered
+    if lettered.any():
+        costs = text_costs(fitted["model"], texts)
+        names[lettered] = np.array(fitted["languages"], object)[costs.argmin(axis=1)[lettered]]
+        score[lettered] = probabilities(costs, fitted["sharpness"]).max(axis=1)[lettered]
+        rejected |= costs.min(axis=1) > fitted["limit"]
+    return names, score, rejected
+
+
 def identify_languages(docs: DataFrame, fitted: dict | None) -> DataFrame:
-    """Language of each document: ``doc_key``, ``doc_id``, ``lang_pred``, ``score`` and ``rejected``.
+    """Language of each document: ``doc_id``, ``lang_pred``, ``score`` and ``rejected``.
 
     Texts that are null or have no letter get ``und`` with score 0 and are rejected, as is every text
     when there was nothing to learn from. Other texts always get the likeliest language; ``rejected``
     marks those that no model explains about as well as the texts it was calibrated on. Repeated
-    rows are predicted alike. ``doc_key`` is a hash of id and text.
+    rows are predicted alike, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
         for batch in text_slices(batches):
-            texts = pc.fill_null(batch["text"], "")
-            lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            if fitted is None:
-                lettered[:] = False
-            names, score, rejected = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), ~lettered
-            if lettered.any():
-                costs = text_costs(fitted["model"], texts)
-                best = costs.argmin(axis=1)
-                names[lettered] = np.array(fitted["languages"], object)[best[lettered]]
-                score[lettered] = probabilities(costs, fitted["sharpness"]).max(axis=1)[lettered]
-                rejected |= costs.min(axis=1) > fitted["limit"]
+            names, score, rejected = judge_languages(shared.value, batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_key"], batch["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
-                ["doc_key", "doc_id", "lang_pred", "score", "rejected"],
-            )
+                [batch["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
+                ["doc_id", "lang_pred", "score", "rejected"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        predict, "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def keep_identified(docs: DataFrame, fitted: dict | None) -> DataFrame:
+    """Rows of ``docs`` whose language is recognised, with all columns; no row leaves its task."""
+    shared = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(~judge_languages(shared.value, batch["text"])[2]))
 
-    return docs.select(
-        F.xxhash64("doc_id", "text").alias("doc_key"), F.col("doc_id").cast("long"), "text"
-    ).mapInArrow(predict, "doc_key long, doc_id long, lang_pred string, score double, rejected boolean")
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def learn_languages(docs: DataFrame) -> dict | None:

@@ -130,28 +130,43 @@ def fit_quality(sample: list[tuple[str, int]]) -> dict:
     return {"vectors": vectors, "network": network, "temperature": min((0.5, 0.7, 1, 1.4, 2, 3, 4, 6), key=loss)}
 
 
+def quality_scores(fitted: dict | None, texts: pa.Array) -> np.ndarray:
+    """Calibrated chance of label 1 for each text; 0.5 without anything to learn from."""
+    if not fitted:
+        return np.full(len(texts), 0.5)
+    return chances(logits(fitted["network"], text_vectors(texts, fitted["vectors"])) / fitted["temperature"])
+
+
 def score_quality(docs: DataFrame, fitted: dict | None) -> DataFrame:
-    """Quality score of each document from 0 to 1: ``doc_key``, ``doc_id``, ``score`` and ``predicted``.
+    """Quality score of each document from 0 to 1, and 1 as ``predicted`` from ``GOOD_SCORE`` up.
 
-    Null and empty texts are scored as texts without words. Without anything to learn from, every
-    score is 0.5. ``doc_key`` is a hash of id and text; repeated rows are scored alike.
+    Null and empty texts are scored as texts without words. Repeated rows are scored alike, and an
+    empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
         for batch in text_slices(batches):
-            score = np.full(batch.num_rows, 0.5)
-            if fitted:
-                score = chances(logits(fitted["network"], text_vectors(batch["text"], fitted["vectors"])) / fitted["temperature"])
+            score = quality_scores(shared.value, batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_key"], batch["doc_id"], pa.array(score), pa.array((score >= GOOD_SCORE).astype(np.int32))],
-                ["doc_key", "doc_id", "score", "predicted"],
-            )
+                [batch["doc_id"], pa.array(score), pa.array((score >= GOOD_SCORE).astype(np.int32))],
+                ["doc_id", "score", "predicted"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        predict, "doc_id long, score double, predicted int")
+
+
+def keep_good(docs: DataFrame, fitted: dict | None) -> DataFrame:
+    """Rows of ``docs`` with a good score, with all columns; all rows if there was nothing to learn from."""
+    if not fitted:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(quality_scores(shared.value, batch["text"]) >= GOOD_SCORE))
 
-    return docs.select(
-        F.xxhash64("doc_id", "text").alias("doc_key"), F.col("doc_id").cast("long"), "text"
-    ).mapInArrow(predict, "doc_key long, doc_id long, score double, predicted int")
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> dict | None:

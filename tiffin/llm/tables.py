@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.session import checkpoint_root
+from tiffin.session import checkpoint_root, run_folder
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -19,3 +19,27 @@ def settled(df: DataFrame) -> DataFrame:
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for a broadcast if it has at most ``max_rows`` rows; beyond that Spark joins by key."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+class Scratch:
+    """Tables of a loop, written below the shared folder and read back as plain files.
+
+    A checkpoint keeps what Spark knows of its plan, which grows from round to round; a file does
+    not. The folder is new for each use and removed at the end.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.count = spark, run_folder(spark, job), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
