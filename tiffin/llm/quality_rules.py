@@ -22,10 +22,10 @@ SMALL_GROUP = 100
 # Ratio checked by each rule, and how far beyond the quartile it may always lie. Ten lines are added
 # to each text's own, so that one repeated line of a short text does not decide.
 RULES = {
-    "symbol_share": (F.col("n_symbols") / F.col("word_chars"), 0.05),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 3.0),
-    "duplicate_line_share": (F.col("n_dup_lines") / (F.col("n_lines") + 10), 0.2),
-    "repeated_word_share": (F.col("n_repeat_words") / F.col("n_words"), 0.35),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.05),
+    "word_length": ("try_divide(word_chars, n_words)", 3.0),
+    "duplicate_line_share": ("n_dup_lines / (n_lines + 10)", 0.2),
+    "repeated_word_share": ("try_divide(n_repeat_words, n_words)", 0.35),
 }
 
 
@@ -86,7 +86,7 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     """
     sketches = measured.where("n_words > 0").groupBy("lang", "source").agg(
         F.count("*").alias("n_docs"),
-        *(F.kll_sketch_agg_double(ratio.cast("double")).alias(rule) for rule, (ratio, _) in RULES.items()),
+        *(F.kll_sketch_agg_double(F.expr(ratio).cast("double")).alias(rule) for rule, (ratio, _) in RULES.items()),
     )
     by_language = sketches.groupBy("lang").agg(
         *(F.kll_merge_agg_double(rule).alias(f"lang_{rule}") for rule in RULES)
@@ -114,9 +114,9 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     measured = settled(measure_texts(docs))
     limits = adaptive_limits(measured)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
-    inside = F.lit(True)
+    inside = F.col("n_words") > 0
     for rule, (ratio, _) in RULES.items():
-        inside &= ratio.between(F.col(f"{rule}_limits.low"), F.col(f"{rule}_limits.high"))
+        inside &= F.expr(ratio).between(F.col(f"{rule}_limits.low"), F.col(f"{rule}_limits.high"))
     return (
         measured.alias("m")
         .join(
