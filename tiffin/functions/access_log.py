@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # One combined-format line, matched whole: optional IPv4, client, user,
 # [date time], "request", status, bytes, "referer", "agent". Lazy groups take
-# the shortest text that lets the whole line match.
+# the shortest text that lets the whole line match; `.` takes line separators too.
 ACCESS_LOG_PATTERN = (
-    r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"\z'
+    r'(?s)^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"\z'
 )
 ACCESS_LOG_FIELDS = ("ip", "client", "user", "date_time", "request", "status", "bytes", "referer", "agent")
 # Time inside the brackets, e.g. `01/Jan/2026:10:00:00 +0530` (English month names).

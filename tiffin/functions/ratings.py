@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 REVIEW_SEPARATOR = r"\)# \("
 # The score of a review: `Rated `, a digit, a literal dot and a digit.
 REVIEW_SCORE_PATTERN = r"Rated ([0-9]\.[0-9])"
+# A decimal number; Spark's own cast also takes `NaN`, `Infinity` and `4.1f`.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Reviews a restaurant needs before its statistics are reported.
 MIN_RATINGS = 30
 
@@ -22,7 +24,8 @@ def rate_out_of_5(rate: Column) -> Column:
     included, the rating is 0.0.
     """
     head = F.trim(F.substring_index(rate, "/", 1))
-    return (F.when(rate.contains("/"), head.try_cast("double"))
+    number = F.when(head.rlike(DECIMAL_NUMBER), head.try_cast("double"))
+    return (F.when(rate.contains("/"), number)
             .otherwise(F.lit(0.0)))
 
 

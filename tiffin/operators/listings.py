@@ -147,10 +147,10 @@ def top5_exact(buckets: DataFrame, k: int = 5) -> DataFrame:
             .select("location", "cost_bucket", "name", "cost", "rate_out_of_5"))
 
 
-def approx_distinct_by_location(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct urls per location (1% standard error)."""
+def approx_distinct_by_location(df: DataFrame, log2_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct urls per location: exact for small areas, about 1% off for large ones."""
     return (df.groupBy("location")
-              .agg(F.approx_count_distinct("url", rsd).cast("double").alias("approx_restaurants")))
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", log2_size)).cast("double").alias("approx_restaurants")))
 
 
 def cuisine_popularity(df: DataFrame) -> DataFrame:

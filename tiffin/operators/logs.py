@@ -41,14 +41,14 @@ def utc_hour(ts):
 def hourly_traffic(parsed: DataFrame) -> DataFrame:
     """Per UTC hour of valid lines: requests, 4xx and 5xx counts, bytes sent, distinct client addresses.
 
-    Lines whose time does not parse are left out; ``-`` bytes count as zero.
+    Lines whose time does not parse are left out; ``-`` bytes count as zero, and sums stop at the largest long.
     """
     status = F.col("status").cast("int")
-    sent = F.when(F.col("bytes").rlike("^[0-9]{1,18}$"), F.col("bytes").cast("bigint")).otherwise(F.lit(0))
+    sent = F.when(F.col("bytes").rlike("^[0-9]+$"), F.coalesce(F.col("bytes").try_cast("bigint"), F.lit(2**63 - 1))).otherwise(F.lit(0))
     return (parsed.filter(F.col("is_valid") & F.col("ts").isNotNull())
                   .groupBy(utc_hour(F.col("ts")).alias("hour"))
                   .agg(F.count("*").alias("requests"),
                        F.count(F.when((status >= 400) & (status < 500), 1)).alias("client_errors"),
                        F.count(F.when(status >= 500, 1)).alias("server_errors"),
-                       F.sum(sent).alias("bytes_sent"),
+                       F.least(F.sum(sent.cast("decimal(20,0)")), F.lit(2**63 - 1)).cast("bigint").alias("bytes_sent"),
                        F.countDistinct("ip").alias("addresses")))
