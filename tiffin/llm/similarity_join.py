@@ -5,12 +5,16 @@ these groups are a point. Two documents can share no more shingles than the sum
 of the smaller counts, group by group, so an R-tree over the points finds the
 few pairs worth a comparison of the sets.
 
-To spread that search without losing a pair, hashes are also cut into ranges,
-one more than two linked documents can have shingles apart: they must agree in
-one whole range. Documents that agree in a range, directly or over others, form
-a cluster, and only clusters are searched. A large cluster is dealt out in
-tiles, and every pair of tiles is a search of its own. Within a search, a pair
-that other links have already joined is not compared again.
+To spread that search without losing a pair, each set first shows its smallest
+hashes: so many that two linked sets must have a known number of these in
+common. Hashes that nobody else shows are set aside, and a document left with
+fewer than that number has no partner. The others are ordered from the rarest
+hash to the most frequent one, and two linked documents must agree in one of
+their rarest, so a passage that many documents quote brings few of them
+together. Documents that agree in such a key, directly or over others, form a
+cluster, and only clusters are searched. A large cluster is dealt out in tiles,
+and every pair of tiles is a search of its own. Within a search, a pair that
+other links have already joined is not compared again.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
@@ -61,70 +65,59 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
-def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
-    """First size of each band: a linked pair lies in one band or in two neighbours."""
-    starts = [1]
-    while starts[-1] < largest:
-        starts.append(max(starts[-1] + 1, -(-starts[-1] * 100 // percent)))
-    return np.array(starts)
+def least_common(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """Least number of shingles that a set of this size has in common with one it links with."""
+    return -((-percent * size) // 100) if isinstance(size, np.ndarray) else F.ceil(size * percent / 100)
 
 
-def range_keys(hashes: np.ndarray, percent: int, starts: np.ndarray) -> np.ndarray:
-    """Keys of a set's hash ranges; linked sets share one at least.
+def describe_texts(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Size of each document's set and its smallest hashes, which hold part of what it shares with any partner.
 
-    The larger of two linked sets sets the number of ranges by its band, so a set takes part with the
-    ranges of its own band and of the next. ``starts`` are the bands' first sizes.
-    """
-    band = int(np.searchsorted(starts, len(hashes), side="right")) - 1
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes + MIXER))])
-    high, keys = hashes >> np.uint64(32), []
-    for own in (band, band + 1):
-        apart = 2 * (int(starts[own + 1]) - 1) * (100 - percent) // (100 + percent)
-        ends = (np.arange(apart + 2, dtype=np.uint64) << np.uint64(32)) // np.uint64(apart + 1)
-        at = np.searchsorted(high, ends)
-        number = np.arange(apart + 1, dtype=np.uint64) + np.uint64(own << 40)
-        keys.append(mixed(sums[at[1:]] - sums[at[:-1]] + mixed(number + np.uint64(1))))
-    return np.concatenate(keys)
-
-
-def first_holders(keys: list[np.ndarray], names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of document and key in which each key of a slice stands once.
-
-    Further holders of a key share a key of its first holder instead, so a large group of near
-    copies sends few rows to the same place.
+    A set of ``n`` shingles has at most ``n - least_common(n)`` that a partner lacks. It shows as many
+    and a further ``spare_share`` percent of ``n``. Repeated texts of one slice show theirs once.
     """
-    owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    _, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    holder = owner[first][inverse]
-    others = holder != owner
-    links = np.unique(np.stack([owner[others], holder[others]]), axis=1)
-    heads = np.unique(links[1])
-    named = mixed(mixed(names.astype(np.uint64)))
-    documents = np.concatenate([owner[first], links[0], heads])
-    values = np.concatenate([np.concatenate(keys)[first], named[links[1]], named[heads]])
-    order = np.argsort(documents, kind="stable")
-    return documents[order], values[order]
-
-
-def describe_texts(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Size of each document's set and the keys by which it may find others."""
+    spare = spare_share(percent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = size_bands(percent)
         for batch in text_slices(batches):
             names = batch["text_key"].to_numpy()
             sets = shingle_sets(batch["text"], shingle_words)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            shown = np.minimum(sizes, sizes - least_common(sizes, percent) + np.maximum(1, sizes * spare // 100))
             new = np.zeros(len(names), bool)
             new[np.unique(names, return_index=True)[1]] = True
-            keys = [range_keys(s, percent, starts) if n and len(s) else s[:0] for s, n in zip(sets, new, strict=True)]
-            documents, values = first_holders(keys, names)
-            bounds = np.searchsorted(documents, np.arange(len(names) + 1)).astype(np.int32)
+            shown[~new] = 0
+            flat = np.concatenate([s[:n] for s, n in zip(sets, shown, strict=True)])
+            bounds = np.concatenate([[0], np.cumsum(shown)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_key"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.astype(np.int64)))],
-                ["doc_id", "text_key", "n_shingles", "keys"])
+                [batch["doc_id"], batch["text_key"], pa.array(sizes),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat.astype(np.int64)))],
+                ["doc_id", "text_key", "n_shingles", "shown"])
+
+    return docs.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, shown array<long>")
+
+
+def spare_share(percent: int) -> int:
+    """Percentage of a set that it shows beyond what a partner may lack."""
+    return min(percent, 100 - percent)
 
-    return docs.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, keys array<long>")
+
+def rarest_keys(described: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """For each text that may have a partner, the keys of which it shares one at least with every partner.
+
+    Of the hashes that two linked sets show, they have ``common`` or more in common, so one of these is
+    among all but the ``common - 1`` most frequent hashes of either.
+    """
+    held = (
+        described.select("text_key", F.explode("shown").alias("shingle"))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1")
+        .groupBy("text_key").agg(F.collect_set(F.struct("holders", "shingle")).alias("held"))
+    )
+    common = F.greatest(F.lit(1), F.floor(least_common(F.col("n_shingles"), percent) * spare_share(percent) / 100))
+    return (
+        held.join(sizes, "text_key").withColumn("rarest", (F.size("held") - common + 1).cast("int")).where("rarest > 0")
+        .select("text_key", F.explode(F.slice(F.array_sort("held"), F.lit(1), F.col("rarest"))["shingle"]).alias("key"))
+    )
 
 
 class CountTree:
@@ -229,28 +222,19 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     described = settled(describe_texts(texts, shingle_words, percent))
-    near = (
-        described.select("text_key", F.explode("keys").alias("key"))
-        .groupBy("key").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.count("*").alias("n"))
-        .where("a != b")
-    )
-    shared = settled(near)
-    pairs = shared.where("n = 2").select("a", "b")
-    larger = (
-        described.select(F.col("text_key").alias("b"), F.explode("keys").alias("key"))
-        .join(broadcast_up_to(shared.where("n > 2").select("key", "a"), MAX_BROADCAST_TEXTS), "key")
-        .where("a != b").select("a", "b")
-    )
-    clusters = connected_components(settled(pairs.unionByName(larger).distinct()))
     sizes = described.where("n_shingles > 0").groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    keys = settled(rarest_keys(described, sizes, percent))
+    heads = keys.groupBy("key").agg(F.min("text_key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    near = keys.withColumnRenamed("text_key", "b").join(heads, "key").where("a != b").select("a", "b").distinct()
+    clusters = connected_components(settled(near))
     members = sizes.join(clusters.toDF("text_key", "cluster"), "text_key")
     tiles = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
     links = settled(search_clusters(
         texts, settled(members.join(tiles, "cluster").select("text_key", "doc_id", "cluster", "tiles")), shingle_words, percent))
     joined = connected_components(links).toDF("text_key", "component")
     named = settled(
-        described.drop("keys").join(joined, "text_key", "left")
+        described.drop("shown").join(joined, "text_key", "left")
         .withColumn("component", F.coalesce("component", "text_key")))
     smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component", "left").select(
