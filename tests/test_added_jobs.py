@@ -11,6 +11,10 @@ from tiffin.streaming import posts as post_streams
 
 CASES = {
     "cuisine_popularity": (restaurants.cuisine_popularity, restaurants.CUISINE_POPULARITY_SQL),
+    "price_band_mix": (restaurants.price_band_mix, restaurants.PRICE_BAND_MIX_SQL),
+    "area_specialities": (restaurants.area_specialities, restaurants.AREA_SPECIALITIES_SQL),
+    "review_stats_by_location": (restaurants.review_stats_by_location, restaurants.REVIEW_STATS_BY_LOCATION_SQL),
+    "crawler_share": (access_logs.crawler_share, access_logs.CRAWLER_SHARE_SQL),
     "train_zone_summary": (railways.train_zone_summary, railways.TRAIN_ZONE_SUMMARY_SQL),
     "access_log_hourly": (access_logs.access_log_hourly, access_logs.ACCESS_LOG_HOURLY_SQL),
     "post_volume_by_author": (posts.post_volume_by_author, posts.POST_VOLUME_BY_AUTHOR_SQL),

@@ -204,3 +204,13 @@ def test_staging_twice_replaces_earlier_output(spark, tmp_path):
     first = tuple(ingest_counts_of(spark, run_restaurant_ingest(spark, lines, out)).first())
     second = tuple(ingest_counts_of(spark, run_restaurant_ingest(spark, lines, out)).first())
     assert first == second and first[0] > 0
+
+
+def test_very_wide_record_is_quarantined(spark):
+    """An invented record far wider than the header must not stop the records around it."""
+    good = record("https://www.example.com/harbourton/a")
+    values = [HEADER, good, good + ",x" * 25_000, good + ",", good]
+    lines = spark.createDataFrame([(i, "wide.csv", i + 1, v) for i, v in enumerate(values)], EXPORT_LINES_SCHEMA)
+    parsed = export.parse_records(export.record_parts(lines))
+    assert {(r.line_no, r.reason) for r in parsed.collect()} == {
+        (2, None), (3, export.FIELD_COUNT), (4, export.FIELD_COUNT), (5, None)}

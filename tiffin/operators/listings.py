@@ -8,7 +8,7 @@ single pre-aggregated row per map task, not a skewed reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.cost import bucket_of_value, cost_value
@@ -169,3 +169,34 @@ def cuisine_popularity(df: DataFrame) -> DataFrame:
                     .groupBy("cuisine").agg(F.count("*").alias("restaurants"), F.avg("best").alias("avg_rating")))
     areas = items.groupBy("cuisine").agg(F.countDistinct("location").alias("areas"))
     return ratings.join(areas, "cuisine").select("cuisine", "restaurants", "areas", "avg_rating")
+
+
+def price_band_mix(buckets: DataFrame) -> DataFrame:
+    """Listings per location and price band, and their share of the location's listings.
+
+    Rows without a price band form a band of their own. The window sees at
+    most ``MAX_BUCKET_GROUPS`` counts per location.
+    """
+    counts = buckets.groupBy("location", "cost_bucket").agg(F.count("*").alias("listings"))
+    return counts.withColumn("share", F.col("listings") / F.sum("listings").over(Window.partitionBy("location")))
+
+
+def area_specialities(df: DataFrame) -> DataFrame:
+    """How much more common each cuisine is in a location than in the whole city.
+
+    Counts distinct restaurant urls; those without cuisines count in the
+    totals. ``lift`` is the location's share divided by the city's.
+    """
+    placed = df.filter(F.col("location").isNotNull())
+    served = (placed.select("url", "location", F.explode(trimmed_items(split_list(F.col("cuisines")))).alias("cuisine"))
+                    .filter(F.col("cuisine") != ""))
+    here = served.groupBy("location", "cuisine").agg(F.countDistinct("url").alias("restaurants"))
+    everywhere = served.groupBy("cuisine").agg(F.countDistinct("url").alias("_serving"))
+    in_area = placed.groupBy("location").agg(F.countDistinct("url").alias("_in_area"))
+    in_city = placed.select(F.countDistinct("url")).scalar()
+    return (here.join(everywhere, "cuisine").join(in_area, "location")
+                .select("location", "cuisine", "restaurants",
+                        (F.col("restaurants") / F.col("_in_area")).alias("area_share"),
+                        (F.col("_serving") / in_city).alias("city_share"))
+                .withColumn("lift", F.col("area_share") / F.col("city_share"))
+                .orderBy("location", F.desc("lift")))

@@ -52,3 +52,17 @@ def hourly_traffic(parsed: DataFrame) -> DataFrame:
                        F.count(F.when(status >= 500, 1)).alias("server_errors"),
                        F.least(F.sum(sent.cast("decimal(20,0)")), F.lit(2**63 - 1)).cast("bigint").alias("bytes_sent"),
                        F.countDistinct("ip").alias("addresses")))
+
+
+def daily_client_shares(parsed: DataFrame) -> DataFrame:
+    """Requests per UTC day and client address, and their share of the day's requests.
+
+    Lines without an address count under the empty one. Both sides of the join
+    use the same per-address counts, so lines are parsed and shuffled once.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    counts = (parsed.filter(F.col("is_valid") & F.col("ts").isNotNull())
+                    .groupBy(day.alias("day"), F.coalesce("ip", F.lit("")).alias("ip"))
+                    .agg(F.count("*").alias("requests")))
+    totals = counts.groupBy("day").agg(F.sum("requests").alias("_total"))
+    return counts.join(totals, "day").select("day", "ip", "requests", (F.col("requests") / F.col("_total")).alias("share"))

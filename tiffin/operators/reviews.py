@@ -84,3 +84,23 @@ def star_distribution(reviews: DataFrame, active_rows: DataFrame, min_ratings: i
                                        "left_semi")
     return (qualifying.select("url", F.explode("ratings").alias("stars"))
                       .groupBy("url", "stars").count())
+
+
+def review_stats_by_location(reviews: DataFrame, active_rows: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """Restaurants per location with a review text of enough scores, and the mean of all those scores.
+
+    Repeated review rows and listings change nothing. Scores are summed per
+    restaurant before the join, so a location never gathers single scores.
+    """
+    ratings = F.col("_ratings")
+    summary = F.struct(F.size(ratings).alias("_count"), F.aggregate(ratings, F.lit(0.0), lambda a, x: a + x).alias("_sum"))
+    per_url = (reviews.filter(F.col("review").isNotNull())
+                      .select(strip_non_ascii(F.col("url")).alias("url"), F.sha2("review", 256).alias("_digest"),
+                              review_ratings(F.col("review")).alias("_ratings"))
+                      .select("url", "_digest", F.inline(F.array(summary)))
+                      .filter(F.col("_count") >= min_ratings)
+                      .dropDuplicates(["url", "_digest"])
+                      .groupBy("url").agg(F.sum("_count").alias("_count"), F.sum("_sum").alias("_sum")))
+    return (active_rows.select("url", "location").distinct().join(per_url, "url")
+                       .groupBy("location")
+                       .agg(F.count("*").alias("restaurants"), (F.sum("_sum") / F.sum("_count")).alias("avg_rating")))

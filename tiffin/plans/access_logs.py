@@ -24,6 +24,11 @@ def access_log_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.hourly_traffic(access_log_parse(spark, data_dir))
 
 
+def crawler_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's requests per client address, to flag crawlers."""
+    return logs.daily_client_shares(access_log_parse(spark, data_dir))
+
+
 _PATTERN_RE2 = (r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$')
 _FIELDS = ("ip", "client", "user", "date_time", "request", "status", "bytes", "referer", "agent")
 ACCESS_LOG_PARSE_SQL = (
@@ -43,3 +48,7 @@ SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, CAST(count(*) AS BI
          AS bytes_sent,
        CAST(count(DISTINCT ip) AS BIGINT) AS addresses
 FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid AND ts IS NOT NULL GROUP BY 1"""
+CRAWLER_SHARE_SQL = f"""
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, coalesce(ip, '') AS ip, CAST(count(*) AS BIGINT) AS requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(timezone('UTC', ts) AS DATE)) AS share
+FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid AND ts IS NOT NULL GROUP BY 1, 2"""

@@ -155,6 +155,21 @@ def cuisine_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cuisine_popularity(active_listings(spark, data_dir))
 
 
+def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each area's active listings in each price band."""
+    return ops.price_band_mix(cost_buckets(spark, data_dir))
+
+
+def area_specialities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each area is known for: cuisines more common there than in the whole city."""
+    return ops.area_specialities(active_listings(spark, data_dir))
+
+
+def review_stats_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score and restaurants per area, over active restaurants with at least 30 scores."""
+    return review_ops.review_stats_by_location(read_reviews(spark, data_dir), active_listings(spark, data_dir))
+
+
 def review_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review row with its scores, highest first."""
     return review_ops.with_ratings(read_reviews(spark, data_dir))
@@ -467,3 +482,23 @@ SELECT b.cuisine, CAST(count(*) AS BIGINT) AS restaurants,
        (SELECT CAST(count(DISTINCT location) AS BIGINT) FROM kept k WHERE k.cuisine = b.cuisine) AS areas,
        avg(best) AS avg_rating
 FROM best b GROUP BY b.cuisine"""
+PRICE_BAND_MIX_SQL = f"""WITH {_CHAIN}, {_BUCKETS}
+SELECT location, cost_bucket, CAST(count(*) AS BIGINT) AS listings,
+       count(*) / sum(count(*)) OVER (PARTITION BY location) AS share
+FROM buckets GROUP BY location, cost_bucket"""
+AREA_SPECIALITIES_SQL = f"""WITH {_CHAIN},
+placed AS (SELECT * FROM active WHERE location IS NOT NULL),
+items AS (SELECT DISTINCT url, location, regexp_replace(c, '^\\s+|\\s+$', '', 'g') AS cuisine
+          FROM (SELECT url, location, unnest({_list_sql('cuisines')}) AS c FROM placed)),
+here AS (SELECT location, cuisine, count(*) AS restaurants FROM items WHERE cuisine <> '' GROUP BY ALL),
+city AS (SELECT cuisine, count(DISTINCT url) / (SELECT count(DISTINCT url) FROM placed) AS city_share
+         FROM items GROUP BY cuisine),
+area AS (SELECT location, count(DISTINCT url) AS total FROM placed GROUP BY location)
+SELECT location, cuisine, restaurants, restaurants / total AS area_share, city_share,
+       restaurants / total / city_share AS lift
+FROM here JOIN city USING (cuisine) JOIN area USING (location)"""
+REVIEW_STATS_BY_LOCATION_SQL = f"""WITH {_CHAIN},
+pairs AS (SELECT DISTINCT {_clean_sql('url')} AS url, review, {_RATINGS_SQL} AS ratings FROM reviews),
+places AS (SELECT DISTINCT url, location FROM active)
+SELECT location, count(DISTINCT url) AS restaurants, sum(list_sum(ratings)) / sum(len(ratings)) AS avg_rating
+FROM pairs JOIN places USING (url) WHERE len(ratings) >= 30 GROUP BY location"""

@@ -80,6 +80,8 @@ def _is_blank(value):
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _AFTER_CLOSE = r'(?:[^",][^,]*+)?'
 _FIELD = rf'(?:"{_IN_QUOTES}"{_AFTER_CLOSE}|[^",][^,]*+)?'
+# More fields than the header has: Spark's CSV parser stops on very wide records, so they never reach it.
+_TOO_MANY_FIELDS = rf'^(?:{_FIELD},){{{len(EXPORT_HEADER)}}}+'
 # Whole lines that end inside a quoted field, scanned from a field start ...
 _OPEN_FROM_FIELD_START = rf'^(?:{_FIELD},)*+"{_IN_QUOTES}\z'
 # ... and scanned from inside a quoted field.
@@ -231,7 +233,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     if "part_line" not in records.columns:
         records = records.withColumn("part_line", F.col("line_no"))
     text = literal_newlines_to_pipe(line_breaks_to_space(F.col("record")))
-    csv = F.when(~F.col("unclosed"), F.from_csv(text, _PARSE_SCHEMA.simpleString(), _CSV_OPTIONS))
+    few = F.when(text.rlike(_TOO_MANY_FIELDS), F.lit("too many fields")).otherwise(text)  # one field: a wrong count as well
+    csv = F.when(~F.col("unclosed"), F.from_csv(few, _PARSE_SCHEMA.simpleString(), _CSV_OPTIONS))
     # Expand the parsed struct with a generator: filters on the fields then stay
     # above the parse instead of being inlined into it, so each record is parsed once.
     parsed = records.select("file_name", "line_no", "part_line", "unclosed", "record", F.inline(F.array(csv)))
