@@ -15,6 +15,9 @@ together. Documents that agree in such a key, directly or over others, form a
 cluster, and only clusters are searched. A large cluster is dealt out in tiles,
 and every pair of tiles is a search of its own. Within a search, a pair that
 other links have already joined is not compared again.
+
+Counts and least values of a group are settled before they are joined back to
+its rows, since adaptive execution splits a hot group only between two shuffles.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
@@ -108,10 +111,10 @@ def rarest_keys(described: DataFrame, sizes: DataFrame, percent: int) -> DataFra
     Of the hashes that two linked sets show, they have ``common`` or more in common, so one of these is
     among all but the ``common - 1`` most frequent hashes of either.
     """
+    shown = described.select("text_key", F.explode("shown").alias("shingle"))
+    shared = settled(shown.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     held = (
-        described.select("text_key", F.explode("shown").alias("shingle"))
-        .withColumn("holders", F.count("*").over(Window.partitionBy("shingle"))).where("holders > 1")
-        .groupBy("text_key").agg(F.collect_set(F.struct("holders", "shingle")).alias("held"))
+        shown.join(shared, "shingle").groupBy("text_key").agg(F.collect_set(F.struct("holders", "shingle")).alias("held"))
     )
     common = F.greatest(F.lit(1), F.floor(least_common(F.col("n_shingles"), percent) * spare_share(percent) / 100))
     return (
@@ -225,18 +228,18 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     sizes = described.where("n_shingles > 0").groupBy("text_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     keys = settled(rarest_keys(described, sizes, percent))
-    heads = keys.groupBy("key").agg(F.min("text_key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    heads = settled(keys.groupBy("key").agg(F.min("text_key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"))
     near = keys.withColumnRenamed("text_key", "b").join(heads, "key").where("a != b").select("a", "b").distinct()
     clusters = connected_components(settled(near))
-    members = sizes.join(clusters.toDF("text_key", "cluster"), "text_key")
-    tiles = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
+    members = settled(sizes.join(clusters.toDF("text_key", "cluster"), "text_key"))
+    tiles = settled(members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles")))
     links = settled(search_clusters(
         texts, settled(members.join(tiles, "cluster").select("text_key", "doc_id", "cluster", "tiles")), shingle_words, percent))
     joined = connected_components(links).toDF("text_key", "component")
     named = settled(
         described.drop("shown").join(joined, "text_key", "left")
         .withColumn("component", F.coalesce("component", "text_key")))
-    smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = settled(named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return named.join(smallest, "component", "left").select(
         "doc_id", "text_key", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -249,7 +252,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     """
     row = F.struct("doc_id", "text_key")
     found = settled(link_similar(docs, shingle_words, percent)).where("n_shingles > 0").select(row.alias("row"), "component_id")
-    chosen = found.groupBy("component_id").agg(F.min("row").alias("chosen"))
+    chosen = settled(found.groupBy("component_id").agg(F.min("row").alias("chosen")))
     others = found.join(chosen, "component_id").where("row != chosen").select("row").distinct()
     repeated = settled(found.groupBy("row").count().where("count > 1").select("row"))
     own = F.struct(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
