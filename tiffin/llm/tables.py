@@ -18,7 +18,7 @@ def settled(df: DataFrame) -> DataFrame:
 
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for a broadcast if it has at most ``max_rows`` rows; beyond that Spark joins by key."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 class Scratch:
