@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import data_root
 from tests.helpers import rows_of_spark
 from tiffin.plans import access_logs, ingest, restaurants
+from tiffin.sources import export
 from tiffin.streaming import access_log as access_log_stream
 from tiffin.streaming import ingest as ingest_stream
 from tiffin.streaming import listings as listing_streams
@@ -69,7 +70,7 @@ def test_closures_by_area_stream_restart(spark, tmp_path):
     src, later = two_landings(tmp_path, "listings")
     out = run_twice(lambda s, o, c: listing_streams.start_closures_by_area_stream(
         spark, s, o + "/counts", c, available_now=True), src, later, tmp_path)
-    got = spark.read.parquet(f"{out}/counts")
+    got = listing_streams.latest_counts(spark, f"{out}/counts")
     want = restaurants.closures_by_area(spark, os.path.join(data_root(), "sf0.01"))
     assert rows_of_spark(got) == rows_of_spark(want)
 
@@ -97,6 +98,24 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
         lambda df: df.filter("reason IS NULL OR reason = 'review_payload'")).select(*got.columns))
 
 
+def test_export_file_in_two_parts_across_restart(spark, tmp_path):
+    """Every export file is cut in the middle; the second part lands after a stop."""
+    sf = os.path.join(data_root(), "sf0.001")
+    lines = pq.read_table(os.path.join(sf, "export_lines.parquet"))
+    half = (lines.to_pandas().groupby("file_name").line_no.rank(pct=True) <= 0.5).to_numpy()
+    src = tmp_path / "landing"
+    land(src, "export_lines", lines.filter(half), 1, 0)
+    out = run_twice(lambda s, o, c: ingest_stream.start_restaurant_ingest_stream(spark, s, o, c, available_now=True),
+                    src, lambda: land(src, "export_lines", lines.filter(~half), 1, 10), tmp_path)
+    parsed = ingest.parsed_export(spark, sf).cache()
+    for table, schema, want in (
+        ("listings", ingest_stream.LISTINGS_SCHEMA, export.listing_rows(parsed)),
+        ("reviews", ingest_stream.REVIEWS_SCHEMA, export.review_rows(parsed)),
+        ("quarantine", ingest_stream.QUARANTINE_SCHEMA, export.quarantine_rows(parsed)),
+    ):
+        assert rows_of_spark(ingest_stream.current_rows(spark, out, table, schema)) == rows_of_spark(want)
+
+
 def made_up_posts():
     """Invented posts: redeliveries with different text, in one file and across files."""
     t0 = datetime.datetime(2026, 1, 1, 10, 0, tzinfo=datetime.timezone.utc)
@@ -130,6 +149,28 @@ def test_dedup_keeps_earliest_delivery_across_restart(spark, tmp_path):
     assert got == {1: "first delivery", 2: "only once", 3: None, 4: "late post", 5: "new", 6: "before the hour"}
 
 
+def test_dedup_over_merged_keys_and_restart(spark, tmp_path, monkeypatch):
+    """Made-up posts, one file a batch: every third repeats the post of the file five batches before."""
+    monkeypatch.setattr(post_streams, "MERGE_BATCHES", 3)
+    t0 = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    src = tmp_path / "landing"
+
+    def arrive(numbers):
+        for n in numbers:
+            post = n - 5 if n % 3 == 0 and n > 5 else n
+            at = pa.array([t0 + datetime.timedelta(minutes=n)], pa.timestamp("us", tz="UTC"))
+            land(src, "posts", pa.table({"post_id": [post], "created_at": at, "author": ["a"], "lang": ["en"],
+                                         "text": [f"delivery {n}"], "received_at": at}), 1, n)
+            path = src / "posts.parquet" / f"part-{n:04d}.parquet"
+            os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+
+    arrive(range(1, 8))
+    out = run_twice(lambda s, o, c: post_streams.start_post_text_dedup_stream(
+        spark, s, o, c, available_now=True, max_files_per_trigger=1), src, lambda: arrive(range(8, 14)), tmp_path)
+    got = sorted(r.text for r in read_output(spark, out).collect())
+    assert got == sorted(f"delivery {n}" for n in range(1, 14) if n % 3 or n < 5)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_dedup_whole_table(spark, folder):
     data_dir = os.path.join(data_root(), folder)

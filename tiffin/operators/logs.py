@@ -23,9 +23,9 @@ def parse_access_log(lines: DataFrame, line_col: str = "value", keep: tuple[str,
     fields = [F.coalesce(F.get(F.col("_fields"), i),
                          F.when(F.col("is_valid"), F.regexp_extract("_line", ACCESS_LOG_PATTERN, i + 1))).alias(name)
               for i, name in enumerate(ACCESS_LOG_FIELDS)]
-    return (staged.select(*keep, *fields, "is_valid")
-                  .withColumn("ts", access_log_time(F.col("date_time")))
-                  .select(*keep, *ACCESS_LOG_FIELDS, "ts", "is_valid"))
+    parsed = staged.select(*keep, *fields, "is_valid").withColumn("ts", access_log_time(F.col("date_time")))
+    # A generator keeps later filters on these columns above the parse, so no line is parsed twice.
+    return parsed.select(*keep, F.inline(F.array(F.struct(*ACCESS_LOG_FIELDS, "ts", "is_valid"))))
 
 
 def access_log_rejects(lines: DataFrame, line_col: str = "value") -> DataFrame:

@@ -8,7 +8,7 @@ producers, one writer per partition) and can also keep a Parquet copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.topics import is_valid_topic, row_json, topic_name
@@ -65,6 +65,39 @@ def topic_manifest(rows: DataFrame, partitions: int = 1, replication: int = 1) -
                   .withColumn("replication", F.lit(replication).cast("int")))
 
 
+class KafkaTopics:
+    """Topics of a broker, through the admin client that comes with Spark's Kafka connector."""
+
+    def __init__(self, spark: SparkSession, kafka_options: dict[str, str]):
+        self._jvm = spark._jvm
+        settings = self._jvm.java.util.Properties()
+        for key, value in kafka_options.items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        self._client = self._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+
+    def __enter__(self) -> KafkaTopics:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._client.close()
+
+    def names(self) -> set[str]:
+        return set(self._client.listTopics().names().get())
+
+    def create(self, topic: str, partitions: int, replication: int) -> None:
+        new = self._jvm.org.apache.kafka.clients.admin.NewTopic(topic, partitions, replication)
+        self._client.createTopics(self._jvm.java.util.Collections.singletonList(new)).all().get()
+
+
+def create_missing_topics(manifest: DataFrame, topics: KafkaTopics) -> None:
+    """Create the topics of ``manifest`` (see ``topic_manifest``) that the broker does not have yet."""
+    present = topics.names()
+    for row in manifest.toLocalIterator():
+        if row["topic"] not in present:
+            topics.create(row["topic"], row["partitions"], row["replication"])
+
+
 def publish(messages: DataFrame, kafka_options: dict[str, str] | None = None,
             copy_path: str | None = None) -> None:
     """Send a message frame to Kafka and/or keep a Parquet copy.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.session import run_folder
+from tiffin.session import job_folder
 from tiffin.sources import export
 from tiffin.sources.tables import read_table
 
@@ -34,17 +34,19 @@ def run_restaurant_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -
     """Repair ``lines`` and stage listings, reviews and quarantine under ``out_dir``.
 
     Every output is replaced. Returns the paths written: ``listings``,
-    ``reviews``, ``quarantine`` (file_name, line_no, reason) and
-    ``quarantine_lines`` (the faulty records' raw text, see ``export.quarantine_lines``).
+    ``reviews``, ``quarantine`` (file_name, line_no, reason),
+    ``quarantine_lines`` (the faulty records' raw text, see ``export.quarantine_lines``)
+    and ``counts`` (one row, see ``ingest_counts_of``).
     """
     paths = {name: f"{out_dir}/{name}" for name in ("parsed", "listings", "reviews", "quarantine",
-                                                     "quarantine_lines")}
+                                                     "quarantine_lines", "counts")}
     export.parse_records(export.record_parts(lines)).write.mode("overwrite").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     export.listing_rows(parsed).write.mode("overwrite").parquet(paths["listings"])
     export.review_rows(parsed).write.mode("overwrite").parquet(paths["reviews"])
     export.quarantine_rows(parsed).write.mode("overwrite").parquet(paths["quarantine"])
     export.quarantine_lines(parsed).write.mode("overwrite").parquet(paths["quarantine_lines"])
+    ingest_counts_of(spark, paths).write.mode("overwrite").parquet(paths["counts"])
     return paths
 
 
@@ -70,25 +72,26 @@ def ingest_counts_of(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def _staged(spark: SparkSession, data_dir: str) -> dict[str, str]:
     lines = read_table(spark, data_dir, "export_lines")
-    return run_restaurant_ingest(spark, lines, run_folder(spark, "restaurant_ingest"))
+    return run_restaurant_ingest(spark, lines, job_folder(spark, "restaurant_ingest"))
 
 
 def restaurant_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest and return the staged listing rows."""
+    """Run the ingest, print its record counts and return the staged listing rows."""
     paths = _staged(spark, data_dir)
+    spark.read.parquet(paths["counts"]).show()
     return spark.read.parquet(paths["listings"]).select("file_name", "line_no", *export.LISTING_FIELDS)
 
 
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the (url, review) rows of the repaired export and return them."""
-    out = f"{run_folder(spark, 'ingest_reviews')}/reviews"
+    out = f"{job_folder(spark, 'ingest_reviews')}/reviews"
     export.review_rows(parsed_export(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("file_name", "line_no", "url", "review")
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write faulty records (with raw text) to a quarantine folder; return their reasons."""
-    out = f"{run_folder(spark, 'ingest_quarantine')}/quarantine"
+    out = f"{job_folder(spark, 'ingest_quarantine')}/quarantine"
     parsed = parsed_export(spark, data_dir)
     export.quarantine_lines(parsed).write.mode("overwrite").parquet(out)
     staged = spark.read.parquet(out)
@@ -113,8 +116,9 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tiffin.sources.csv_files import read_headed_csv, write_headed_csv
 
-    parsed = parsed_export(spark, data_dir)
-    out = run_folder(spark, "csv_roundtrip")
+    out = job_folder(spark, "csv_roundtrip")
+    parsed_export(spark, data_dir).write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
     write_headed_csv(export.listing_rows(parsed), f"{out}/listings")
     write_headed_csv(export.review_rows(parsed), f"{out}/reviews")
     return read_headed_csv(spark, f"{out}/listings", infer_schema=True)

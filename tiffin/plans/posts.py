@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.sources.tables import read_table
-from tiffin.streaming.posts import earliest_deliveries
 
 
 def post_volume_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +15,8 @@ def post_volume_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     or unknown writing time is its own group. Both steps combine on the map
     side, so a prolific author does not overload one reducer.
     """
-    posts = earliest_deliveries(read_table(spark, data_dir, "posts"))
+    first = F.min(F.struct("received_at", "created_at", "author")).alias("first")
+    posts = read_table(spark, data_dir, "posts").groupBy("post_id").agg(first).select("first.*")
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
     return (posts.groupBy("author", utc_day.alias("day"))
                  .agg(F.count("*").alias("posts")))

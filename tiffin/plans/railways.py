@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import features as ops
-from tiffin.session import run_folder
+from tiffin.session import job_folder
 from tiffin.sources.documents import read_collections_parquet
 from tiffin.sources.tables import table_path
 
@@ -31,7 +31,7 @@ def stage_flat_trains(spark: SparkSession, data_dir: str, out_path: str, preview
 
 def train_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten and stage the railway collections, show 20 rows and the schema; return the staged rows."""
-    return stage_flat_trains(spark, data_dir, f"{run_folder(spark, 'train_flatten')}/trains")
+    return stage_flat_trains(spark, data_dir, f"{job_folder(spark, 'train_flatten')}/trains")
 
 
 def feature_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.links import ACTIVE_LINK_PATTERN, is_active_link
 from tiffin.operators import cleaning, listings as ops, reviews as review_ops, routing
-from tiffin.session import run_folder
+from tiffin.session import job_folder, kafka_settings
 from tiffin.sources.tables import LISTING_COLUMNS, read_listings, read_reviews
 
 
@@ -135,7 +135,7 @@ def stage_top5_by_location_bucket(spark: SparkSession, data_dir: str, out_path:
 
     Without ``out_path`` the table goes to a fresh folder below the checkpoint root.
     """
-    out_path = out_path or f"{run_folder(spark, 'top5_by_location_bucket')}/top5"
+    out_path = out_path or f"{job_folder(spark, 'top5_by_location_bucket')}/top5"
     top5_by_location_bucket(spark, data_dir).write.mode("overwrite").parquet(out_path)
     return ops.presented_top5(spark.read.parquet(out_path))
 
@@ -234,8 +234,8 @@ def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered(spark: SparkSession, messages: DataFrame, job: str, out_dir: str | None,
                kafka_options: dict[str, str] | None) -> DataFrame:
-    out = f"{out_dir or run_folder(spark, job)}/messages"
-    routing.publish(messages, kafka_options, out)
+    out = f"{out_dir or job_folder(spark, job)}/messages"
+    routing.publish(messages, kafka_options or kafka_settings(spark), out)
     return routing.read_copy(spark, out, messages)
 
 
@@ -269,13 +269,17 @@ def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir:
 
     Writes ``out_dir/topic_manifest`` (topics to create before sending),
     ``out_dir/topic_rejects`` and a copy of the messages in
-    ``out_dir/messages``; sends to Kafka when ``kafka_options`` is given.
-    Returns the published message frame as written.
+    ``out_dir/messages``; sends to Kafka when ``kafka_options`` or the
+    session name a broker, and creates the missing topics there first. Returns the published message frame as written.
     """
-    out_dir = out_dir or run_folder(spark, "publish_active_by_location")
+    out_dir = out_dir or job_folder(spark, "publish_active_by_location")
     active = active_listings(spark, data_dir)
+    kafka_options = kafka_options or kafka_settings(spark)
     routing.topic_manifest(active).write.mode("overwrite").parquet(f"{out_dir}/topic_manifest")
     routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
+    if kafka_options:
+        with routing.KafkaTopics(spark, kafka_options) as topics:
+            routing.create_missing_topics(spark.read.parquet(f"{out_dir}/topic_manifest"), topics)
     messages = routing.messages_by_location(active)
     routing.publish(messages, kafka_options, f"{out_dir}/messages")
     return routing.read_copy(spark, f"{out_dir}/messages", messages)
@@ -292,7 +296,7 @@ def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
     review statistics and the per-area price-band top five - and publishes
     active listings by location. Returns one row per output with its row count.
     """
-    out_dir = out_dir or run_folder(spark, "restaurant_analysis")
+    out_dir = out_dir or job_folder(spark, "restaurant_analysis")
     # One scan and one cleaning pass: rated rows are staged once, partitioned by
     # their link status, and each analysis reads only the partition it needs.
     status = (F.when(is_active_link(F.col("url")), F.lit("active"))
@@ -312,7 +316,7 @@ def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
         frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     routing.topic_manifest(active).write.mode("overwrite").parquet(f"{out_dir}/topic_manifest")
     routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
-    routing.publish(routing.messages_by_location(active), kafka_options, f"{out_dir}/messages")
+    routing.publish(routing.messages_by_location(active), kafka_options or kafka_settings(spark), f"{out_dir}/messages")
     written = None
     for name in [*outputs, "topic_manifest", "topic_rejects", "messages"]:
         part = spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("output"))

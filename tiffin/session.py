@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+OUTPUT_ROOT_KEY = "spark.tiffin.output.root"
+SETTINGS_PREFIX = "spark.tiffin."
 
 # Settings every job in this package relies on: adaptive execution (runtime
 # coalescing to ~128 MB partitions, skew-join splitting, broadcast choice by
@@ -64,3 +66,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tiffin/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps its output and progress.
+
+    With ``spark.tiffin.output.root`` set, always the same folder below it, so a
+    batch job replaces its earlier output and a stream resumes. Otherwise a fresh one.
+    """
+    root = spark.conf.get(OUTPUT_ROOT_KEY, None)
+    return f"{root.rstrip('/')}/{job}" if root else run_folder(spark, job)
+
+
+def kafka_settings(spark: SparkSession) -> dict[str, str]:
+    """Kafka sink options of the session: ``spark.tiffin.kafka.*`` without ``spark.tiffin.``."""
+    return {key.removeprefix(SETTINGS_PREFIX): value for key, value in spark.conf.getAll.items()
+            if key.startswith(f"{SETTINGS_PREFIX}kafka.")}

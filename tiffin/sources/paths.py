@@ -15,16 +15,3 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a single file (not a folder)."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
-
-
-def list_partition_values(spark: SparkSession, table_dir: str, column: str) -> list[str]:
-    """Values of the first-level partition folders ``column=value`` under ``table_dir``.
-
-    One directory listing; an absent folder gives no values.
-    """
-    fs, hpath = _fs_and_path(spark, table_dir)
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{column}="
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]

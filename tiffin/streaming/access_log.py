@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.operators import logs
-from tiffin.session import run_folder
+from tiffin.session import job_folder
 from tiffin.sources.tables import stream_table
 from tiffin.streaming.common import read_output, run_to_end, start, write_batch
 
@@ -15,13 +15,13 @@ PARSED_SCHEMA = ("log_id bigint, ip string, client string, user string, date_tim
 
 
 def start_access_log_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
-                            available_now: bool = False) -> StreamingQuery:
+                            available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parse lines as they are collected (late lines included: parsing keeps no state).
 
     Each batch appends its parsed rows to ``out_dir/parsed`` and its invalid
     lines to ``out_dir/rejects``.
     """
-    lines = stream_table(spark, data_dir, "access_log")
+    lines = stream_table(spark, data_dir, "access_log", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -34,7 +34,7 @@ def start_access_log_stream(spark: SparkSession, data_dir: str, out_dir: str, ch
 
 
 def access_log_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_folder(spark, "access_log_stream_parse")
+    run = job_folder(spark, "access_log_stream_parse")
     run_to_end(start_access_log_stream(spark, data_dir, run, f"{run}/checkpoint", available_now=True))
     return read_output(spark, f"{run}/parsed", PARSED_SCHEMA + ", batch_id bigint").select(
         *[c.split()[0] for c in PARSED_SCHEMA.split(", ")])

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.session import run_folder
+from tiffin.session import job_folder
 from tiffin.sources.tables import stream_table
-from tiffin.sources.paths import list_partition_values
 from tiffin.streaming.common import read_output, run_to_end, start, write_batch
 
 PREVIEW_ROWS = 10
@@ -20,20 +19,23 @@ REDELIVERY_HORIZON = datetime.timedelta(minutes=10)
 TEXT_SCHEMA = "post_id bigint, text string"
 PREVIEW_SCHEMA = "batch_id bigint, position int, post_id bigint, text string"
 DEDUP_SCHEMA = "post_id bigint, created_at timestamp, author string, text string"
-SEEN_SCHEMA = "post_id bigint, received_at timestamp, until bigint, batch_id bigint"
-_HOUR_US = 3_600_000_000
+KEY_SCHEMA = "post_id bigint, received_at timestamp"
+SEEN_SCHEMA = KEY_SCHEMA + ", batch_id bigint"
+# Batches between two merged sets of emitted keys.
+MERGE_BATCHES = 50
 
 
 # ---------------------------------------------------------------- text stream
 
 def start_post_text_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
-                           available_now: bool = False, preview: bool = True) -> StreamingQuery:
+                           available_now: bool = False, max_files_per_trigger: int | None = None,
+                           preview: bool = True) -> StreamingQuery:
     """Emit (post_id, text) of every delivered post, printing the first ten texts of each batch.
 
     A stateless map: redeliveries are separate rows. Output goes to
     ``out_dir`` batch by batch; progress is kept in ``checkpoint``.
     """
-    texts = stream_table(spark, data_dir, "posts").select("post_id", "text", "received_at")
+    texts = stream_table(spark, data_dir, "posts", max_files_per_trigger).select("post_id", "text", "received_at")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if preview:
@@ -45,7 +47,7 @@ def start_post_text_stream(spark: SparkSession, data_dir: str, out_dir: str, che
 
 def post_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the post text stream over everything present (printing each batch's first ten texts); return its output."""
-    run = run_folder(spark, "post_text_stream")
+    run = job_folder(spark, "post_text_stream")
     run_to_end(start_post_text_stream(spark, data_dir, f"{run}/out", f"{run}/checkpoint", available_now=True))
     return read_output(spark, f"{run}/out").select("post_id", "text")
 
@@ -53,9 +55,10 @@ def post_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch preview
 
 def start_post_batch_preview(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
-                             available_now: bool = False, show: bool = True) -> StreamingQuery:
+                             available_now: bool = False, max_files_per_trigger: int | None = None,
+                             show: bool = True) -> StreamingQuery:
     """Print - and record - the first ten post texts (by arrival) of each micro-batch."""
-    posts = stream_table(spark, data_dir, "posts").select("post_id", "text", "received_at")
+    posts = stream_table(spark, data_dir, "posts", max_files_per_trigger).select("post_id", "text", "received_at")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         order = ["received_at", "post_id"]
@@ -71,7 +74,7 @@ def start_post_batch_preview(spark: SparkSession, data_dir: str, out_dir: str, c
 
 def post_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preview over everything present; return what each batch showed."""
-    run = run_folder(spark, "post_batch_preview")
+    run = job_folder(spark, "post_batch_preview")
     run_to_end(start_post_batch_preview(spark, data_dir, f"{run}/out", f"{run}/checkpoint", available_now=True))
     return read_output(spark, f"{run}/out").select("batch_id", "position", "post_id", "text")
 
@@ -90,42 +93,42 @@ def earliest_deliveries(posts: DataFrame) -> DataFrame:
 
 
 def start_post_text_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
-                                 available_now: bool = False,
+                                 available_now: bool = False, max_files_per_trigger: int | None = None,
                                  horizon: datetime.timedelta = REDELIVERY_HORIZON) -> StreamingQuery:
     """Emit each post once, from its earliest delivery, as deliveries stream in.
 
     Each micro-batch is reduced to the earliest delivery per post (so two
     deliveries in one batch resolve exactly), then anti-joined with the posts
     that earlier batches emitted within ``horizon`` before this batch's first
-    arrival. Those keys live in ``checkpoint/seen``, one folder per batch
-    filed under the UTC hour of the batch's last arrival, so a batch lists and
-    reads only the folders from the cut-off hour on. Outputs and keys are
-    written per batch id: a replayed batch replaces its own rows and compares
-    only with earlier batches, so restarts neither lose nor repeat posts.
+    arrival. Those keys live in ``checkpoint/seen``, one folder per batch. The
+    last of every ``MERGE_BATCHES`` batches also writes one merged set of the
+    keys that later batches may need, so a batch reads that set and fewer than
+    ``MERGE_BATCHES`` folders however long the stream runs. The set reaches back
+    two horizons, for files that land up to one horizon out of order. Outputs
+    and keys are written per batch id: a replayed batch replaces its own rows and
+    compares only with earlier batches, so restarts neither lose nor repeat posts.
     """
-    posts = stream_table(spark, data_dir, "posts").select("post_id", "created_at", "author", "text", "received_at")
-    seen_dir = f"{checkpoint}/seen"
+    posts = stream_table(spark, data_dir, "posts", max_files_per_trigger).select(
+        "post_id", "created_at", "author", "text", "received_at")
     horizon_us = int(horizon.total_seconds() * 1_000_000)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         first = earliest_deliveries(batch).persist()
-        span = first.agg(F.min(F.unix_micros("received_at")).alias("lo"),
-                         F.max(F.unix_micros("received_at")).alias("hi")).first()
-        if span["lo"] is None:
-            first.unpersist()
-            return
-        cutoff = span["lo"] - horizon_us
-        hours = sorted(h for h in list_partition_values(spark, seen_dir, "until") if int(h) >= cutoff // _HOUR_US)
-        if hours:
-            seen = read_output(spark, f"{seen_dir}/until={{{','.join(hours)}}}/batch_id=*", SEEN_SCHEMA,
-                               base_path=seen_dir)
-        else:
-            seen = spark.createDataFrame([], SEEN_SCHEMA)
-        recent = seen.filter((F.col("batch_id") < batch_id) & (F.unix_micros("received_at") >= F.lit(cutoff)))
+        start_us = first.agg(F.min(F.unix_micros("received_at"))).first()[0] or 0
+        arrived = F.unix_micros("received_at")
+        group, place = divmod(batch_id, MERGE_BATCHES)
+        merged = read_output(spark, f"{checkpoint}/merged/group={group}", KEY_SCHEMA, base_path=f"{checkpoint}/merged")
+        since = read_output(spark, f"{checkpoint}/seen/group={group}", SEEN_SCHEMA)
+        seen = merged.select("post_id", "received_at").unionByName(
+            since.where(F.col("batch_id") < batch_id).select("post_id", "received_at"))
+        recent = seen.where(arrived >= start_us - horizon_us)
         fresh = first.join(recent.select("post_id"), "post_id", "left_anti").persist()
         write_batch(fresh.select("post_id", "created_at", "author", "text"), out_dir, batch_id)
-        (fresh.select("post_id", "received_at")
-              .write.mode("overwrite").parquet(f"{seen_dir}/until={span['hi'] // _HOUR_US}/batch_id={batch_id}"))
+        keys = fresh.select("post_id", "received_at")
+        write_batch(keys, f"{checkpoint}/seen/group={group}", batch_id)
+        if place == MERGE_BATCHES - 1:
+            (seen.where(arrived >= start_us - 2 * horizon_us).unionByName(keys)
+                 .write.mode("overwrite").parquet(f"{checkpoint}/merged/group={group + 1}"))
         fresh.unpersist()
         first.unpersist()
 
@@ -134,7 +137,7 @@ def start_post_text_dedup_stream(spark: SparkSession, data_dir: str, out_dir: st
 
 def post_text_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the de-duplicating stream over everything present and return its output."""
-    run = run_folder(spark, "post_text_dedup_stream")
+    run = job_folder(spark, "post_text_dedup_stream")
     run_to_end(start_post_text_dedup_stream(spark, data_dir, f"{run}/out", f"{run}/checkpoint",
                                             available_now=True))
     return read_output(spark, f"{run}/out", DEDUP_SCHEMA + ", batch_id bigint").select(
