@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.cost import bucket_of_value, cost_value
 from tiffin.functions.lists import split_list, trimmed_items
 from tiffin.functions.ratings import rate_out_of_5
-from tiffin.operators.ranking import top_distinct_values, top_rows
+from tiffin.operators.ranking import best_rows, top_distinct_values, top_rows
 
 # Price bands are four labels plus NULL, so a table keyed by band alone has a
 # fixed, tiny size.
@@ -83,7 +83,7 @@ def top_by_cuisine(pairs: DataFrame) -> DataFrame:
     The result is distinct on (location, cuisine, restaurant_type, name, rating).
     """
     tuples = pairs.select("location", "cuisine", "restaurant_type", "name", "rate_out_of_5").distinct()
-    return top_distinct_values(tuples, ["location", "restaurant_type", "cuisine"], "rate_out_of_5", 1)
+    return best_rows(tuples, ["location", "restaurant_type", "cuisine"], "rate_out_of_5")
 
 
 def cuisine_locality_leaders(df: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def cuisine_locality_leaders(df: DataFrame) -> DataFrame:
     counts = (items.distinct()
                    .groupBy("cuisine", "location")
                    .agg(F.count("url").alias("restaurants")))
-    return top_distinct_values(counts, ["cuisine"], "restaurants", 1)
+    return best_rows(counts, ["cuisine"], "restaurants")
 
 
 def cost_buckets(df: DataFrame) -> DataFrame:
