@@ -122,6 +122,35 @@ def test_language_model_base_and_own_scores(docs, rows, none):
     assert language_model.score_texts(none).count() == 0
 
 
+def test_language_model_predicts_each_byte_from_those_before_it(spark):
+    learned = [k for k in range(60) if zlib.crc32(str(k).encode()) % 7 != 2]
+    other = next(k for k in range(60) if k not in learned)
+    unspaced = "".join(random.Random(1).choices("漢字仮名交文章", k=400))
+    texts = {k: sentence(k, "aa" if k % 2 else "bb", 30) for k in learned} | {other: unspaced}
+    followers = collections.defaultdict(collections.Counter)
+    for k in learned:
+        data = bytes(5) + texts[k].encode() + b"\0"
+        for at in range(5, len(data)):
+            for size in range(6):
+                followers[data[at - size:at]][data[at]] += 1
+
+    def chance(context, byte):
+        shorter = (lambda b: chance(context[1:], b)) if context else lambda b: 1 / 256
+        seen = followers.get(context)
+        if not seen:
+            return shorter(byte)
+        total = sum(seen.values()) + len(seen)
+        return seen[byte] / total if byte in seen else len(seen) / total * shorter(byte) / (1 - sum(map(shorter, seen)))
+
+    def score(text):
+        data = bytes(5) + text.encode() + b"\0"
+        return sum(math.log10(chance(data[at - 5:at], data[at])) for at in range(5, len(data)))
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    assert found == pytest.approx({k: score(t) for k, t in texts.items()}) and found[other] < -300
+
+
 def test_languages_of_held_out_texts(docs, none):
     found = language_id.identify_languages(docs, language_id.learn_languages(docs)).collect()
     known = [r for r in found if r.doc_id < 60]

@@ -1,256 +1,173 @@
 """Score texts by prediction by partial matching, learned from the corpus.
 
-The model predicts a text token by token. The words that the text itself has
-used so far get a fixed share of the probability. A token that the training
-texts hold is predicted by its count; the rest escapes to a trie of byte
-contexts, which spells the word. Each context gives its seen bytes their share
+The model predicts a text byte by byte from the bytes before it, across words.
+Each context gives the bytes that followed it in the training texts their share
 (escape method C) and passes the rest to the context one byte shorter, with the
-bytes already seen excluded. Only a word's first occurrence escapes to the
-trie, so the trie learns each distinct word once.
+bytes already seen excluded. A text's score is the sum over all its bytes.
 
-All counts are Spark aggregations over all training texts. A word's code length
-does not depend on its document, apart from repetition, so each distinct word is scored once. The most
-frequent words go to the tasks as one table of fixed size; the few tokens left
-are joined to the vocabulary by the word's hash.
+A byte's chance depends only on itself and its context. So texts are dealt into
+blocks, each block asks once for every context it holds, and the answers are
+joined back to it. All contexts of all training texts are kept, in Spark tables.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.samples import held_out
-from tiffin.llm.tables import settled
+from tiffin.llm.tables import Scratch, settled
 from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 CONTEXT_BYTES = 5
-TRIE_SHARE = 1 << 19
-FREQUENT_WORDS = 500_000
 FOLDS, HELD_OUT_FOLD = 7, 2
-SPACE = 32
-OWN_WORDS_SHARE = 0.2
+BLOCK_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Each distinct lower-case word of all texts and its count in the training texts."""
+def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte of the texts with its context as one number, and the bounds of each text's numbers.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, codes, bounds = word_codes(batch["text"])
-            training = ~batch["held_out"].to_numpy(zero_copy_only=False)
-            times = np.bincount(codes[np.repeat(training, np.diff(bounds))], minlength=len(words))
-            yield pa.RecordBatch.from_arrays([words, pa.array(times.astype(np.int64))], ["word", "times"])
-
-    return docs.mapInArrow(count, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
-
-
-def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words, each after spaces as long as a context; positions to predict; the word of each.
-
-    The space that closes a word is predicted with it.
+    A zero byte ends each text, and zero bytes stand before it as its first context. Texts are cut
+    into pieces of bounded size; bounds alternate between the start and the end of a text.
     """
-    pad = " " * CONTEXT_BYTES
-    data = np.frombuffer((pad + pad.join(words.to_pylist()) + pad).encode("utf-8", "surrogatepass"), np.uint8)
-    inside = data != SPACE
-    predicted, starts = inside.copy(), inside.copy()
-    predicted[1:] |= inside[:-1]
-    starts[1:] &= ~inside[:-1]
-    return data.astype(np.uint64), np.flatnonzero(predicted), np.cumsum(starts)[predicted] - 1
-
-
-def grams(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes up to each position as one number; the last byte is the lowest."""
-    value = np.zeros(len(at), np.uint64)
-    for back in range(length - 1, -1, -1):
-        value = value << np.uint64(8) | data[at - back]
-    return value
-
-
-def count_contexts(vocabulary: DataFrame, positions: int) -> DataFrame:
-    """Trie nodes: the bytes of each context with the byte that follows, and how often that occurs.
-
-    Nodes below one in ``TRIE_SHARE`` of all positions are left to shorter contexts, so each length
-    has at most that many, whatever the size of the corpus.
-    """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "word"):
-            data, at, owner = word_bytes(batch["word"])
-            for length in range(1, CONTEXT_BYTES + 2):
-                nodes, n = np.unique(grams(data, at, length), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(nodes), length, np.int32)), pa.array(nodes.astype(np.int64)),
-                     pa.array(n.astype(np.int64))], ["length", "node", "times"])
-
-    counted = vocabulary.where("times > 0").mapInArrow(count, "length int, node long, times long")
-    return counted.groupBy("length", "node").agg(F.sum("times").alias("times")).where(
-        F.col("times") * TRIE_SHARE >= positions
-    )
-
-
-def build_trie(nodes: pa.Table) -> list[tuple[np.ndarray, ...]]:
-    """For each length: nodes with the logarithm of their chance, and contexts with that of escaping them."""
-    lengths, trie = nodes["length"].to_numpy(), []
-    below_keys, below = np.arange(256, dtype=np.uint64), np.full(256, 1 / 256)
-    for length in range(1, CONTEXT_BYTES + 2):
-        own = lengths == length
-        order = np.argsort(nodes["node"].to_numpy()[own])
-        keys = nodes["node"].to_numpy()[own][order].astype(np.uint64)
-        times = nodes["times"].to_numpy()[own][order].astype(float)
-        if not len(keys):
-            break
-        contexts, group = np.unique(keys >> np.uint64(8), return_inverse=True)
-        seen = np.bincount(group)
-        total = np.bincount(group, weights=times) + seen
-        shorter = keys & np.uint64((1 << 8 * max(length - 1, 1)) - 1)
-        excluded = np.bincount(group, weights=below[np.searchsorted(below_keys, shorter)])
-        chance = times / total[group]
-        trie.append((keys, np.log10(chance), contexts, np.log10(seen / total / np.maximum(1 - excluded, 1e-9))))
-        below_keys, below = keys, chance
-    return trie
-
-
-def spelling(trie: list[tuple[np.ndarray, ...]], words: pa.Array) -> np.ndarray:
-    """Decimal logarithm of the chance that the byte contexts spell each word."""
-    if not len(words):
-        return np.zeros(0)
-    data, at, owner = word_bytes(words)
-    cost, open_at = np.zeros(len(at)), np.arange(len(at))
-    for length in range(len(trie), 0, -1):
-        keys, chance, contexts, escape = trie[length - 1]
-        wanted = grams(data, at[open_at], length)
-        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found = keys[place] == wanted
-        cost[open_at[found]] += chance[place[found]]
-        open_at, context = open_at[~found], wanted[~found] >> np.uint64(8)
-        place = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        cost[open_at] += np.where(contexts[place] == context, escape[place], 0.0)
-    cost[open_at] -= math.log10(256)
-    return np.bincount(owner, weights=cost, minlength=len(words))
-
-
-def earlier_uses(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often the text has used each token's word before it, and how many tokens it has had."""
-    lengths = np.diff(bounds)
-    order = np.argsort(np.repeat(np.arange(len(lengths)), lengths) * (codes.max(initial=0) + 1) + codes, kind="stable")
-    owner = np.repeat(np.arange(len(lengths)), lengths)[order]
-    new = np.ones(len(codes), bool)
-    new[1:] = (codes[order][1:] != codes[order][:-1]) | (owner[1:] != owner[:-1])
-    firsts = np.flatnonzero(new)
-    uses = np.empty(len(codes), np.int64)
-    uses[order] = np.arange(len(codes)) - np.repeat(firsts, np.diff(firsts, append=len(codes)))
-    return uses, np.arange(len(codes)) - np.repeat(bounds[:-1], lengths)
-
-
-def word_hashes(words: pa.Array) -> np.ndarray:
+    if not len(texts):
+        return
+    before, after, nothing = (pa.scalar("\0" * n, pa.large_string()) for n in (CONTEXT_BYTES, 1, 0))
+    whole = pc.binary_join_element_wise(before, texts.cast(pa.large_string()), after, nothing)
+    data = np.frombuffer(whole.buffers()[2], np.uint8)
+    offsets = np.frombuffer(whole.buffers()[1], np.int64)[:len(whole) + 1]
+    bounds = np.column_stack([offsets[:-1] + CONTEXT_BYTES, offsets[1:]]).ravel()
+    for start in range(CONTEXT_BYTES, int(offsets[-1]), SLICE_BYTES):
+        end = min(start + SLICE_BYTES, int(offsets[-1]))
+        value = np.zeros(end - start, np.int64)
+        for back in range(CONTEXT_BYTES, -1, -1):
+            value <<= 8
+            value |= data[start - back:end - back]
+        yield value, np.clip(bounds, start, end) - start
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A negative number for each word, so that words and byte contexts share a table."""
     digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w.encode("utf-8", "surrogatepass")) for w in words.to_pylist()), np.uint64,
+    return np.fromiter((digest(w.encode("utf-8", "surrogatepass")) | 1 << 63 for w in words.to_pylist()), np.uint64,
                        len(words)).astype(np.int64)
 
 
-def score_vocabulary(vocabulary: DataFrame, trie: list[tuple[np.ndarray, ...]], tokens: int, distinct: int) -> DataFrame:
-    """Hash, training count and log chance of each word."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(trie)
-    escape = distinct / max(tokens + distinct, 1) if tokens else 1.0
+def count_words(texts: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of a block, their count in its training texts, each word's code and each text's bounds."""
+    words, codes, bounds = word_codes(texts["text"].combine_chunks())
+    learned = np.repeat(~texts["held_out"].to_numpy(), np.diff(bounds))
+    return words, np.bincount(codes[learned], minlength=len(words)), codes, bounds
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "word"):
-            times = batch["times"].to_numpy()
-            chance = (1 - escape) * times / max(tokens, 1) + escape * 10.0 ** spelling(shared.value, batch["word"])
-            logarithm = np.log10(np.maximum(chance, 1e-300))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(word_hashes(batch["word"])), batch["times"], pa.array(logarithm)], ["hash", "times", "chance"])
 
-    return vocabulary.mapInArrow(score, "hash long, times long, chance double")
+def count_block(block: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+    """Words and byte contexts of a block's texts, and how often its training texts hold them."""
+    words, times = count_words(texts)[:2]
+    found = [(word_keys(words), times)]
+    for batch in text_slices(texts.to_batches(), limit=SLICE_BYTES):
+        for learned in (True, False):
+            for values, bounds in grams(batch["text"].filter(pc.not_equal(batch["held_out"], learned))):
+                inside = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
+                keys, times = np.unique(values[inside], return_counts=True)
+                found.append((keys, times * learned))
+    keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    times = np.bincount(place, weights=np.concatenate([n for _, n in found]))
+    return pa.table({"block": pa.array(np.full(len(keys), block[0].as_py(), np.int64)), "key": keys,
+                     "times": times.astype(np.int64)})
 
 
-def frequent_words(scored: DataFrame) -> tuple[int, pa.Table]:
-    """A count that at most ``FREQUENT_WORDS`` words reach, and these words in the order of their hashes."""
-    step = F.floor(F.log2(F.col("times") + 1) * 8)
-    sizes = scored.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
-    total, lowest = 0, sizes[0]["step"] + 1 if sizes else 0
-    for row in sizes:
-        total += row["count"]
-        if total > FREQUENT_WORDS:
-            break
-        lowest = row["step"]
-    return lowest, scored.where(step >= lowest).orderBy("hash").toArrow()
+def context_chances(counted: DataFrame) -> DataFrame:
+    """Decimal logarithm of each byte's chance after its context.
+
+    ``counted`` has a ``key`` for each context with the byte that follows, and ``times`` in the
+    training texts, which is 0 for those that only need a chance. A context has at most 256
+    followers, so no group grows with the corpus.
+    """
+    times = F.col("times")
+    followers = Window.partitionBy(F.shiftright("key", 8))
+    seen = F.count_if(times > 0).over(followers)
+    total = F.sum("times").over(followers) + seen
+    left = 1 - F.coalesce(F.sum(F.when(times > 0, F.pow(F.lit(10.0), "below"))).over(followers), F.lit(0.0))
+    chance = (F.when(times > 0, F.log10(times / total))
+              .when(seen > 0, F.log10(seen / total / F.greatest(left, F.lit(1e-15))) + F.col("below"))
+              .otherwise(F.col("below")))
+    shorter = None
+    for length in range(1, CONTEXT_BYTES + 2):
+        nodes = counted.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("key")).agg(
+            F.sum("times").alias("times"))
+        if shorter is None:
+            nodes = nodes.withColumn("below", F.lit(-math.log10(256)))
+        else:
+            nodes = nodes.withColumn("suffix", F.col("key").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))).join(
+                shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("below")), "suffix")
+        shorter = nodes.select("key", chance.alias("chance"))
+    return shorter
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log chance of every text, and that of a model that adds one to each token's count.
 
-    A text's tokens are its words between ASCII white space, with A to Z in lower case, and one end
-    token. Documents of the held-out fold are scored but not learned from. Null text is empty and
-    has the end token only. Repeated rows give a row each; an empty table gives none.
+    ``score`` covers all bytes of a text and its end. The tokens of ``base_score`` are the words
+    between ASCII white space, with A to Z in lower case, and one end token. Documents of the
+    held-out fold are scored but not learned from. Null text is empty and has the end only.
+    Repeated rows give a row each; an empty table gives none.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), held_out("doc_id", FOLDS, HELD_OUT_FOLD).alias("held_out"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    vocabulary = settled(count_words(texts))
-    ends = texts.where("NOT held_out").count()
-    words, distinct, positions = vocabulary.agg(
-        F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0),
-        F.coalesce(F.sum(F.when(F.col("times") > 0, F.octet_length("word") + 1)), F.lit(0)),
-    ).first()
-    tokens, distinct = words + ends, distinct + (ends > 0)
-    trie = build_trie(count_contexts(vocabulary, positions).toArrow())
-    scored = settled(score_vocabulary(vocabulary, trie, tokens, distinct))
-    lowest, frequent = frequent_words(scored)
-    known = docs.sparkSession.sparkContext.broadcast(tuple(c.to_numpy() for c in frequent.columns))
-    smoothed = math.log10(tokens + distinct + 1)
-    end = math.log10(ends + 1) - smoothed
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, times, chances = known.value
-        for batch in text_slices(batches):
-            words, codes, bounds = word_codes(batch["text"])
-            own = word_hashes(words)
-            place = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
-            found = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
-            values = np.zeros((len(own), 2))
-            at = place[found]
-            values[found] = np.column_stack([times[at] > 0, np.log10(times[at] + 1.0) - smoothed])
-            general = np.zeros(len(own))
-            general[found] = 10.0 ** chances[at]
-            rare = ~found[codes]
-            uses, before = earlier_uses(codes, bounds)
-            chance = (1 - OWN_WORDS_SHARE) * general[codes] + OWN_WORDS_SHARE * uses / np.maximum(before, 1)
-            first_rare = rare & (uses == 0)
-            chance[first_rare] = 1 - OWN_WORDS_SHARE  # times the word's general chance, which the join adds
-            sums = np.column_stack([sums_per_text(values[codes], bounds), sums_per_text(np.log10(chance), bounds)])
-            rare_bounds = np.concatenate([[0], np.cumsum(rare)])[bounds].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(np.diff(bounds) + 1),
-                 pa.array(sums[:, 0].astype(np.int64) + (ends > 0)), pa.array(sums[:, 1] + end), pa.array(sums[:, 2] + end),
-                 pa.ListArray.from_arrays(pa.array(rare_bounds), pa.StructArray.from_arrays(
-                     [pa.array(own[codes[rare]]), pa.array(first_rare[rare])], ["hash", "first"]))],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    partial = settled(texts.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-               "rare array<struct<hash: long, first: boolean>>").withColumn("row", F.monotonically_increasing_id()))
-    rest = (
-        partial.select("row", F.inline("rare"))
-        .join(scored.where(F.floor(F.log2(F.col("times") + 1) * 8) < lowest), "hash")
-        .groupBy("row").agg(
-            F.count_if(F.col("times") > 0).alias("more_known"),
-            F.sum(F.log10(F.col("times") + 1.0) - smoothed).alias("more_base"), F.sum(F.when(F.col("first"), F.col("chance"))).alias("more_score"))
-    )
-
-    def with_rest(column: str, more: str):
-        return (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-
-    return partial.join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", with_rest("n_known", "more_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        with_rest("base_score", "more_base"), with_rest("score", "more_score"))
+    size, ends = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
+    same = Window.partitionBy("key")
+    own_word = (F.col("key") < 0) & (F.count("*").over(same) == 1)
+    with Scratch(docs.sparkSession, "language_model") as scratch:
+        # A word that no other block holds is answered by the block itself, so its key is not kept.
+        uses = scratch.keep(
+            blocks.groupBy("block").applyInArrow(count_block, "block long, key long, times long")
+            .select("block", F.when(~own_word, F.col("key")).alias("key"), "times", F.sum("times").over(same).alias("total")))
+        words = uses.where("key < 0")
+        tokens, distinct = uses.where("key IS NULL OR key < 0").agg(
+            F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("key").isNull() & (F.col("times") > 0))).first()
+        tokens, distinct = tokens + ends, distinct + words.where("total > 0").select("key").distinct().count() + (ends > 0)
+        smoothed = math.log10(tokens + distinct + 1)
+        end = math.log10(ends + 1) - smoothed
+
+        def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            keys = answers["key"].to_numpy()
+            order = np.argsort(keys)
+            keys, values = keys[order], answers["value"].to_numpy()[order]
+            own, times, codes, bounds = count_words(texts)
+            wanted = word_keys(own)
+            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            times = np.where(keys[place] == wanted, values[place], times)
+            sums = sums_per_text(np.column_stack([times > 0, np.log10(times + 1) - smoothed])[codes], bounds)
+            scores = []
+            for batch in text_slices(texts.to_batches(), limit=SLICE_BYTES):
+                score = np.zeros(batch.num_rows)
+                for piece, limits in grams(batch["text"]):
+                    chances = values[np.minimum(np.searchsorted(keys, piece), len(keys) - 1)]
+                    score += sums_per_text(chances, limits)[::2]
+                scores.append(score)
+            return pa.table({
+                "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.diff(bounds) + 1,
+                "n_known": sums[:, 0].astype(np.int64) + (ends > 0), "train_tokens": np.full(len(bounds) - 1, tokens),
+                "base_score": sums[:, 1] + end, "score": np.concatenate(scores)})
+
+        counted = uses.where("key >= 0").groupBy("key").agg(F.max("total").alias("times"))
+        chances = context_chances(counted)
+        answers = uses.where("key >= 0").join(chances, "key").select("block", "key", F.col("chance").alias("value")).union(
+            words.select("block", "key", F.col("total").cast("double")))
+        return settled(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                         "base_score double, score double"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
