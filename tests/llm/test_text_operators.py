@@ -203,6 +203,17 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert found == {1: "A title Fish & chips, for all. Short.", 2: "", 3: "cut"}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><p>{}",
+    "<head><meta charset=utf-8><title>T</title><p>{}</p>",
+    "<head><title>T</title>{}",
+    "<head><title>T</title></head><body><form action=x><label>Name</label><select><option>One</select><div><p>{}</p></div></form></body>",
+])
+def test_main_text_survives_an_open_head_and_a_form_around_the_page(page):
+    text = "The council opened the new bridge on Monday, and hundreds of people walked across it."
+    assert main_text.main_text(page.format(text)) == text
+
+
 def test_minimum_cut_joins_weak_blocks_to_their_neighbours():
     assert main_text.minimum_cut([3.0, -0.5, 2.0, -4.0], [(0, 1, 0.6), (1, 2, 0.6), (2, 3, 0.6)]) == [True, True, True, False]
 

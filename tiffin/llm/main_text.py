@@ -25,12 +25,14 @@ from tiffin.llm.text_batches import text_slices
 UNSEEN = frozenset(
     "script style noscript template head title svg math iframe object canvas audio video map".split()
 )
-# Form elements, left out with their texts.
-CONTROLS = frozenset("form button select textarea option label fieldset".split())
+# Elements that can stand in a page's head; any other one ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+# Form controls and their labels, left out with their texts.
+CONTROLS = frozenset("button select textarea option label legend".split())
 # Elements that start and end a block of text.
 BLOCKS = frozenset(
     "html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption article section "
-    "main nav aside header footer blockquote pre figure figcaption address hr details summary center".split()
+    "main nav aside header footer blockquote pre figure figcaption address hr details summary center form fieldset".split()
 )
 # Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -101,6 +103,8 @@ def text_blocks(page: str) -> list[Block]:
     while at <= len(page):
         found = TOKEN.search(page, at)
         end = found.start() if found else len(page)
+        if open_elements[-1].name == "head" and page[at:end].strip():
+            open_elements.pop()
         if end > at and not open_elements[-1].hidden:
             piece = html.unescape(page[at:end])
             if current is None and piece.strip():
@@ -125,7 +129,10 @@ def text_blocks(page: str) -> list[Block]:
             if depth:
                 links -= sum(e.name == "a" for e in open_elements[depth:])
                 del open_elements[depth:]
-        elif name not in EMPTY and not found["attributes"].endswith("/"):
+            continue
+        if open_elements[-1].name == "head" and name not in HEAD_PARTS:
+            open_elements.pop()
+        if name not in EMPTY and not found["attributes"].endswith("/"):
             if name in ("script", "style", "textarea", "title"):
                 close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = close.end() if close else len(page)
