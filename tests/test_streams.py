@@ -149,16 +149,15 @@ def test_dedup_keeps_earliest_delivery_across_restart(spark, tmp_path):
     assert got == {1: "first delivery", 2: "only once", 3: None, 4: "late post", 5: "new", 6: "before the hour"}
 
 
-def test_dedup_over_merged_keys_and_restart(spark, tmp_path, monkeypatch):
-    """Made-up posts, one file a batch: every third repeats the post of the file five batches before."""
-    monkeypatch.setattr(post_streams, "MERGE_BATCHES", 3)
+def test_dedup_over_many_batches_days_and_a_restart(spark, tmp_path):
+    """Made-up posts, one file a batch and a day: every third repeats the post of the file five batches before."""
     t0 = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
     src = tmp_path / "landing"
 
     def arrive(numbers):
         for n in numbers:
             post = n - 5 if n % 3 == 0 and n > 5 else n
-            at = pa.array([t0 + datetime.timedelta(minutes=n)], pa.timestamp("us", tz="UTC"))
+            at = pa.array([t0 + datetime.timedelta(days=n)], pa.timestamp("us", tz="UTC"))
             land(src, "posts", pa.table({"post_id": [post], "created_at": at, "author": ["a"], "lang": ["en"],
                                          "text": [f"delivery {n}"], "received_at": at}), 1, n)
             path = src / "posts.parquet" / f"part-{n:04d}.parquet"
@@ -169,6 +168,18 @@ def test_dedup_over_merged_keys_and_restart(spark, tmp_path, monkeypatch):
         spark, s, o, c, available_now=True, max_files_per_trigger=1), src, lambda: arrive(range(8, 14)), tmp_path)
     got = sorted(r.text for r in read_output(spark, out).collect())
     assert got == sorted(f"delivery {n}" for n in range(1, 14) if n % 3 or n < 5)
+    assert list(tmp_path.rglob("*.changelog")), "seen posts are kept on disk and saved by change"
+
+
+def test_a_damaged_output_table_is_no_empty_one(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    assert read_output(spark, str(tmp_path / "none"), "a bigint").count() == 0
+    (tmp_path / "t" / "batch_id=0").mkdir(parents=True)
+    (tmp_path / "t" / "batch_id=0" / "part.parquet").write_text("damaged")
+    with pytest.raises(Exception) as failure:
+        read_output(spark, str(tmp_path / "t"), "a bigint").collect()
+    assert not isinstance(failure.value, AnalysisException)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

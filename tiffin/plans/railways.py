@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import features as ops
+from tiffin.operators import features as ops, networks
 from tiffin.session import job_folder
 from tiffin.sources.documents import read_collections_parquet
 from tiffin.sources.tables import table_path
@@ -44,6 +44,11 @@ def train_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.zone_summary(flat_trains(spark, data_dir))
 
 
+def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest distance by rail from each station to every other one that trains lead to, with changes."""
+    return networks.shortest_distances(networks.train_links(flat_trains(spark, data_dir)))
+
+
 TRAIN_FLATTEN_SQL = """
 SELECT f.geometry.coordinates AS coordinates, f.geometry.type AS geometry_type,
        f.properties.arrival AS arrival, f.properties.chair_car AS chair_car, f.properties.classes AS classes,
@@ -61,3 +66,15 @@ TRAIN_ZONE_SUMMARY_SQL = f"""
 SELECT zone, CAST(count(*) AS BIGINT) AS trains, CAST(count(DISTINCT number) AS BIGINT) AS train_numbers,
        CAST(sum(distance) AS BIGINT) AS total_distance, avg(duration_h * 60 + duration_m) AS avg_duration_minutes
 FROM ({TRAIN_FLATTEN_SQL}) GROUP BY zone"""
+
+STATION_DISTANCES_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT from_station_code AS a, to_station_code AS b, min(distance) AS d FROM ({TRAIN_FLATTEN_SQL})
+  WHERE distance >= 0 AND from_station_code IS NOT NULL AND to_station_code IS NOT NULL GROUP BY 1, 2),
+ways(a, b, d) USING KEY (a, b) AS (
+  SELECT a, b, d FROM links
+  UNION
+  SELECT w.a, l.b, min(w.d + l.d) FROM ways w JOIN links l ON w.b = l.a
+  LEFT JOIN recurring.ways known ON known.a = w.a AND known.b = l.b
+  WHERE known.d IS NULL OR w.d + l.d < known.d GROUP BY 1, 2)
+SELECT a AS from_station_code, b AS to_station_code, d AS distance FROM ways WHERE a != b"""

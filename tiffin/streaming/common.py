@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 ONE_SECOND = "1 second"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -41,19 +46,20 @@ def read_output(spark: SparkSession, table_dir: str, schema=None, base_path: str
         reader = reader.option("basePath", table_dir)
     try:
         return reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
 def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
           processing_time: str | None = ONE_SECOND, available_now: bool = False,
-          output_mode: str = "append", name: str | None = None) -> StreamingQuery:
+          output_mode: str = "append", name: str | None = None, state_on_disk: bool = False) -> StreamingQuery:
     """Start ``stream`` with ``on_batch`` as its sink and progress kept in ``checkpoint``.
 
     ``available_now`` processes everything present and stops (catch-up runs and
-    tests); otherwise batches run every ``processing_time``.
+    tests); otherwise batches run every ``processing_time``. ``state_on_disk``
+    keeps state that outgrows memory in RocksDB, and saves only each batch's changes.
     """
     writer = (stream.writeStream.foreachBatch(on_batch)
                     .option("checkpointLocation", checkpoint)
@@ -64,7 +70,18 @@ def start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpo
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if not state_on_disk:
+        return writer.start()
+    # A query takes over the session's settings when it starts.
+    conf = stream.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_ON_DISK}
+    try:
+        for key, value in STATE_ON_DISK.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,16 +11,10 @@ from tiffin.sources.tables import stream_table
 from tiffin.streaming.common import read_output, run_to_end, start, write_batch
 
 PREVIEW_ROWS = 10
-# Redeliveries of a post arrive at most this long after its first delivery.
-REDELIVERY_HORIZON = datetime.timedelta(minutes=10)
 
 TEXT_SCHEMA = "post_id bigint, text string"
 PREVIEW_SCHEMA = "batch_id bigint, position int, post_id bigint, text string"
 DEDUP_SCHEMA = "post_id bigint, created_at timestamp, author string, text string"
-KEY_SCHEMA = "post_id bigint, received_at timestamp"
-SEEN_SCHEMA = KEY_SCHEMA + ", batch_id bigint"
-# Batches between two merged sets of emitted keys.
-MERGE_BATCHES = 50
 
 
 # ---------------------------------------------------------------- text stream
@@ -93,46 +85,28 @@ def earliest_deliveries(posts: DataFrame) -> DataFrame:
 
 
 def start_post_text_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
-                                 available_now: bool = False, max_files_per_trigger: int | None = None,
-                                 horizon: datetime.timedelta = REDELIVERY_HORIZON) -> StreamingQuery:
-    """Emit each post once, from its earliest delivery, as deliveries stream in.
-
-    Each micro-batch is reduced to the earliest delivery per post (so two
-    deliveries in one batch resolve exactly), then anti-joined with the posts
-    that earlier batches emitted within ``horizon`` before this batch's first
-    arrival. Those keys live in ``checkpoint/seen``, one folder per batch. The
-    last of every ``MERGE_BATCHES`` batches also writes one merged set of the
-    keys that later batches may need, so a batch reads that set and fewer than
-    ``MERGE_BATCHES`` folders however long the stream runs. The set reaches back
-    two horizons, for files that land up to one horizon out of order. Outputs
-    and keys are written per batch id: a replayed batch replaces its own rows and
-    compares only with earlier batches, so restarts neither lose nor repeat posts.
+                                 available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Emit each post once, from its earliest delivery, however late the stream delivers it again.
+
+    The stream's state holds the first and last batch of every post ever delivered, by key and on
+    disk, so a batch only touches the posts it delivers. A post is new if both are this batch. Batches
+    are told apart by their start time, which a replay takes over from the checkpoint. The deliveries
+    themselves pass by the state: those of new posts are reduced to the earliest and written.
     """
     posts = stream_table(spark, data_dir, "posts", max_files_per_trigger).select(
         "post_id", "created_at", "author", "text", "received_at")
-    horizon_us = int(horizon.total_seconds() * 1_000_000)
+    started = posts.select("post_id", F.current_timestamp().alias("batch"))
+    known = started.groupBy("post_id").agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_deliveries(batch).persist()
-        start_us = first.agg(F.min(F.unix_micros("received_at"))).first()[0] or 0
-        arrived = F.unix_micros("received_at")
-        group, place = divmod(batch_id, MERGE_BATCHES)
-        merged = read_output(spark, f"{checkpoint}/merged/group={group}", KEY_SCHEMA, base_path=f"{checkpoint}/merged")
-        since = read_output(spark, f"{checkpoint}/seen/group={group}", SEEN_SCHEMA)
-        seen = merged.select("post_id", "received_at").unionByName(
-            since.where(F.col("batch_id") < batch_id).select("post_id", "received_at"))
-        recent = seen.where(arrived >= start_us - horizon_us)
-        fresh = first.join(recent.select("post_id"), "post_id", "left_anti").persist()
-        write_batch(fresh.select("post_id", "created_at", "author", "text"), out_dir, batch_id)
-        keys = fresh.select("post_id", "received_at")
-        write_batch(keys, f"{checkpoint}/seen/group={group}", batch_id)
-        if place == MERGE_BATCHES - 1:
-            (seen.where(arrived >= start_us - 2 * horizon_us).unionByName(keys)
-                 .write.mode("overwrite").parquet(f"{checkpoint}/merged/group={group + 1}"))
-        fresh.unpersist()
-        first.unpersist()
-
-    return start(posts, on_batch, checkpoint, available_now=available_now, name="post_text_dedup_stream")
+        batch = batch.persist()
+        new = batch.where("first_batch = last_batch").select("post_id")
+        deliveries = batch.where("first_batch IS NULL").join(new, "post_id", "left_semi")
+        write_batch(earliest_deliveries(deliveries).drop("received_at"), out_dir, batch_id)
+        batch.unpersist()
+
+    return start(posts.unionByName(known, allowMissingColumns=True), on_batch, checkpoint, available_now=available_now,
+                 output_mode="update", name="post_text_dedup_stream", state_on_disk=True)
 
 
 def post_text_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
