@@ -1,10 +1,15 @@
 """Values that casts, patterns and CSV writers easily get wrong. All inputs are made up for the tests."""
 
+import os
+
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from tiffin.functions.access_log import access_log_field, is_access_log_line
 from tiffin.functions.ratings import rate_out_of_5
 from tiffin.operators.listings import approx_distinct_by_location
+from tiffin.plans import ingest
+from tiffin.sources import export
 from tiffin.sources.csv_files import read_headed_csv, write_headed_csv
 
 
@@ -31,3 +36,18 @@ def test_small_areas_are_counted_within_five_percent(spark):
     rows = spark.range(24_000).select((F.col("id") % 2000).cast("string").alias("location"), F.concat(F.lit("u"), "id").alias("url"))
     counts = approx_distinct_by_location(rows)
     assert counts.where(F.abs(F.col("approx_restaurants") - 12) > 0.6).count() == 0
+
+
+def test_padded_csv_headers_are_trimmed(spark, tmp_path):
+    (tmp_path / "t.csv").write_text(" url ,name\t, votes\nu, n ,3\n")
+    assert read_headed_csv(spark, str(tmp_path), infer_schema=True).columns == ["url", "name", "votes"]
+
+
+def test_csv_round_trip_returns_both_tables(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    back = ingest.csv_roundtrip(spark, data_dir)
+    parsed = ingest.parsed_export(spark, data_dir)
+    want = ((r.url, r.review) for r in export.review_rows(parsed).collect())
+    got = back.where("source_table = 'reviews'").select("url", "review").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert back.where("source_table = 'listings'").count() == export.listing_rows(parsed).count()

@@ -51,6 +51,33 @@ def test_only_missing_topics_are_created(spark):
     assert Broker.created == [("new", 2, 3)]
 
 
+def test_the_manifest_job_creates_missing_topics(spark, monkeypatch):
+    class Broker:  # stands in for a broker's admin client
+        made = set()
+
+        def __init__(self, spark, options):
+            assert options == {"kafka.bootstrap.servers": "broker.example.com:9092"}
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            pass
+
+        def names(self):
+            return set(self.made)
+
+        def create(self, topic, partitions, replication):
+            assert topic not in self.made
+            self.made.add(topic)
+
+    monkeypatch.setattr(routing, "KafkaTopics", Broker)
+    data_dir = os.path.join(data_root(), "sf0.001")
+    for _ in range(2):
+        manifest = restaurants.topic_manifest(spark, data_dir, {"kafka.bootstrap.servers": "broker.example.com:9092"})
+        assert Broker.made == {r.topic for r in manifest.collect()} != set()
+
+
 def test_plans_read_and_parse_only_what_they_need(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     plan = posts.post_volume_by_author(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()

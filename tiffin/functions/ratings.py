@@ -47,3 +47,9 @@ def ratings_mean(ratings: Column) -> Column:
     """Mean of an array of doubles; NULL for an empty or NULL array."""
     total = F.aggregate(ratings, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(F.size(ratings) > 0, total / F.size(ratings))
+
+
+def decimal_rating(rate: Column) -> Column:
+    """The decimal number before the first ``/``, white space around it ignored; NULL for any other text."""
+    head = F.btrim(F.substring_index(rate, "/", 1), F.lit(" \t\n\x0b\f\r"))
+    return F.when(rate.contains("/") & head.rlike(DECIMAL_NUMBER), head.try_cast("double"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.access_log import (
@@ -66,3 +66,38 @@ def daily_client_shares(parsed: DataFrame) -> DataFrame:
                     .agg(F.count("*").alias("requests")))
     totals = counts.groupBy("day").agg(F.sum("requests").alias("_total"))
     return counts.join(totals, "day").select("day", "ip", "requests", (F.col("requests") / F.col("_total")).alias("share"))
+
+
+# Slices of a visitor's time, in gaps: long enough that few sessions touch a border.
+SLICE_GAPS = 8
+
+
+def visitor_sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits: requests of one address and agent that follow each other within ``gap_minutes``.
+
+    A crawler may send a large part of all requests, so each visitor's time is cut into slices, and
+    every slice gets its sessions on its own. Only sessions within one gap of a slice's border can
+    continue beyond it; just those are then merged in order of time, whatever their length.
+    """
+    gap = gap_minutes * 60_000_000
+    length = gap * SLICE_GAPS
+    visitor = ["ip", "agent"]
+    requests = parsed.where("is_valid AND ts IS NOT NULL AND ip != ''").select(
+        *visitor, F.unix_micros("ts").alias("first"), F.unix_micros("ts").alias("last"), F.lit(1).alias("requests"),
+        F.col("status").cast("int").between(400, 599).cast("int").alias("errors")
+    ).withColumn("slice", F.floor(F.col("first") / length))
+
+    def joined(parts: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("first", "last")
+        starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
+        numbered = parts.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+        return numbered.groupBy(*keys, "session").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"),
+            F.sum("errors").alias("errors"))
+
+    in_slices = joined(requests, *visitor, "slice").withColumn(
+        "at_border", (F.col("first") - F.col("slice") * length <= gap) | ((F.col("slice") + 1) * length - F.col("last") <= gap))
+    columns = [*visitor, F.timestamp_micros("first").alias("started_at"), F.timestamp_micros("last").alias("ended_at"),
+               "requests", "errors"]
+    return in_slices.where("NOT at_border").select(*columns).unionByName(
+        joined(in_slices.where("at_border"), *visitor).select(*columns))

@@ -98,6 +98,13 @@ def create_missing_topics(manifest: DataFrame, topics: KafkaTopics) -> None:
             topics.create(row["topic"], row["partitions"], row["replication"])
 
 
+def ensure_topics(spark: SparkSession, manifest: DataFrame, kafka_options: dict[str, str] | None) -> None:
+    """Create the missing topics of ``manifest`` on the broker that ``kafka_options`` name, if any."""
+    if kafka_options:
+        with KafkaTopics(spark, kafka_options) as topics:
+            create_missing_topics(manifest, topics)
+
+
 def publish(messages: DataFrame, kafka_options: dict[str, str] | None = None,
             copy_path: str | None = None) -> None:
     """Send a message frame to Kafka and/or keep a Parquet copy.

@@ -29,6 +29,11 @@ def crawler_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.daily_client_shares(access_log_parse(spark, data_dir))
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each address and agent, with their requests and errors."""
+    return logs.visitor_sessions(access_log_parse(spark, data_dir), gap_minutes)
+
+
 _PATTERN_RE2 = (r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$')
 _FIELDS = ("ip", "client", "user", "date_time", "request", "status", "bytes", "referer", "agent")
 ACCESS_LOG_PARSE_SQL = (
@@ -52,3 +57,15 @@ CRAWLER_SHARE_SQL = f"""
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, coalesce(ip, '') AS ip, CAST(count(*) AS BIGINT) AS requests,
        count(*) / sum(count(*)) OVER (PARTITION BY CAST(timezone('UTC', ts) AS DATE)) AS share
 FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid AND ts IS NOT NULL GROUP BY 1, 2"""
+
+VISITOR_SESSIONS_SQL = f"""
+WITH requests AS (
+  SELECT ip, agent, ts, CAST(status AS INT) BETWEEN 400 AND 599 AS failed,
+         lag(ts) OVER (PARTITION BY ip, agent ORDER BY ts) AS before
+  FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid AND ts IS NOT NULL AND ip != ''),
+numbered AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ip, agent ORDER BY ts) AS session FROM requests)
+SELECT ip, agent, min(ts) AS started_at, max(ts) AS ended_at, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS errors
+FROM numbered GROUP BY ip, agent, session"""

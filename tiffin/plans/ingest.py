@@ -112,7 +112,8 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values are quoted and escaped by doubling quotes, so commas, quotes and
     line breaks survive; the read uses ``multiLine`` and infers types. Returns
-    the listings read back (reviews are checked the same way by the tests).
+    the rows of both tables as read back, named by ``source_table``; columns
+    that only the other table has are NULL.
     """
     from tiffin.sources.csv_files import read_headed_csv, write_headed_csv
 
@@ -121,7 +122,10 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = spark.read.parquet(f"{out}/parsed")
     write_headed_csv(export.listing_rows(parsed), f"{out}/listings")
     write_headed_csv(export.review_rows(parsed), f"{out}/reviews")
-    return read_headed_csv(spark, f"{out}/listings", infer_schema=True)
+    listings, reviews = (
+        read_headed_csv(spark, f"{out}/{name}", infer_schema=True).withColumn("source_table", F.lit(name))
+        for name in ("listings", "reviews"))
+    return listings.unionByName(reviews, allowMissingColumns=True)
 
 
 # Reference SQL (DuckDB): the same record boundaries from a plain per-file

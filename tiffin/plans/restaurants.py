@@ -222,9 +222,14 @@ def route_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.keyed_messages_by_location(active_listings(spark, data_dir))
 
 
-def topic_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topics to create before publishing by location: one partition, one replica each."""
-    return routing.topic_manifest(active_listings(spark, data_dir))
+def topic_manifest(spark: SparkSession, data_dir: str, kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Topics needed to publish by location: one partition, one replica each.
+
+    Those that do not exist yet are created when ``kafka_options`` or the session name a broker.
+    """
+    manifest = routing.topic_manifest(active_listings(spark, data_dir))
+    routing.ensure_topics(spark, manifest, kafka_options or kafka_settings(spark))
+    return manifest
 
 
 def topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,9 +282,7 @@ def run_publish_active_by_location(spark: SparkSession, data_dir: str, out_dir:
     kafka_options = kafka_options or kafka_settings(spark)
     routing.topic_manifest(active).write.mode("overwrite").parquet(f"{out_dir}/topic_manifest")
     routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
-    if kafka_options:
-        with routing.KafkaTopics(spark, kafka_options) as topics:
-            routing.create_missing_topics(spark.read.parquet(f"{out_dir}/topic_manifest"), topics)
+    routing.ensure_topics(spark, spark.read.parquet(f"{out_dir}/topic_manifest"), kafka_options)
     messages = routing.messages_by_location(active)
     routing.publish(messages, kafka_options, f"{out_dir}/messages")
     return routing.read_copy(spark, f"{out_dir}/messages", messages)
@@ -316,7 +319,9 @@ def restaurant_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
         frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     routing.topic_manifest(active).write.mode("overwrite").parquet(f"{out_dir}/topic_manifest")
     routing.topic_rejects(active).write.mode("overwrite").parquet(f"{out_dir}/topic_rejects")
-    routing.publish(routing.messages_by_location(active), kafka_options or kafka_settings(spark), f"{out_dir}/messages")
+    kafka_options = kafka_options or kafka_settings(spark)
+    routing.ensure_topics(spark, spark.read.parquet(f"{out_dir}/topic_manifest"), kafka_options)
+    routing.publish(routing.messages_by_location(active), kafka_options, f"{out_dir}/messages")
     written = None
     for name in [*outputs, "topic_manifest", "topic_rejects", "messages"]:
         part = spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("output"))
@@ -354,7 +359,7 @@ def _list_sql(col: str) -> str:
 
 _DEPTH_SQL = ("coalesce(len(string_split(regexp_replace(substr(split_part(url, '?', 1), 9), '/+$', ''), '/')) = 2, "
               "false)")
-_BUCKET_SQL = """CASE
+COST_BUCKET_SQL = """CASE
   WHEN cost IS NULL THEN NULL
   WHEN regexp_replace(cost, '[^0-9]', '', 'g') = '' THEN '<=300'
   WHEN TRY_CAST(regexp_replace(cost, '[^0-9]', '', 'g') AS BIGINT) IS NULL THEN NULL
@@ -419,7 +424,7 @@ SELECT cuisine, location, CAST(restaurants AS BIGINT) AS restaurants FROM counts
 WHERE restaurants = (SELECT max(restaurants) FROM counts c2 WHERE c2.cuisine = counts.cuisine)"""
 _BUCKETS = f"""buckets AS (
   SELECT name, location, approx_cost_for_two_people AS cost, {_RATE_SQL} AS rate_out_of_5,
-         {_BUCKET_SQL.replace('cost', 'approx_cost_for_two_people')} AS cost_bucket FROM active)"""
+         {COST_BUCKET_SQL.replace('cost', 'approx_cost_for_two_people')} AS cost_bucket FROM active)"""
 COST_BUCKETS_SQL = f"WITH {_CHAIN}, {_BUCKETS} SELECT * FROM buckets"
 
 

@@ -16,13 +16,13 @@ def write_headed_csv(df: DataFrame, path: str) -> None:
 
 
 def read_headed_csv(spark: SparkSession, path: str, infer_schema: bool = False, schema=None) -> DataFrame:
-    """Read headed CSV files; declare ``schema`` or let Spark infer types."""
+    """Read headed CSV files; declare ``schema`` or let Spark infer types. White space around column names goes."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return trim_column_names(reader.csv(path))
 
 
 def trim_column_names(df: DataFrame) -> DataFrame:
