@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tiffin.staging import Scratch, settled
 
 
+# More than a way can have: its trains are fewer than the stations.
+MAX_TRAINS = 1_000_000_000
+
+
 def train_links(flat_trains: DataFrame) -> DataFrame:
     """One row (``start, end, distance, trains``) per pair of stations that a train connects directly.
 
@@ -28,20 +32,24 @@ def shortest_distances(links: DataFrame) -> DataFrame:
     Each round doubles the number of trains up to which distances are final. A shortest way of more
     than ``reach`` trains begins with a shortest way of exactly ``reach`` trains, so only those are
     joined with the known ways. The rounds thus grow with the logarithm of the longest way, and few
-    rows take part in the last ones. Joins by station let Spark split a busy hub over many tasks, and
-    the best way of each pair is found before rows are shuffled.
+    rows take part in the last ones. A table of ways is small for the ways that it leads to, so each
+    round deals its starts out to all tasks, whatever its size, and each task keeps its best ways only.
     """
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with Scratch(links.sparkSession, "shortest-distances") as scratch:
         ways, reach = scratch.keep(links.select("start", "end", "distance", "trains")), 1
         while not ways.where(F.col("trains") >= reach).isEmpty():
             first = ways.where(F.col("trains") == reach).select(
-                "start", F.col("end").alias("change"), F.col("distance").alias("so_far"))
+                "start", F.col("end").alias("change"), F.col("distance").alias("so_far")).repartition(tasks, "start")
             onward = ways.select(F.col("start").alias("change"), "end", "distance", "trains")
             longer = first.join(onward, "change").where("start != end").select(
                 "start", "end", (F.col("so_far") + F.col("distance")).alias("distance"),
                 (F.col("trains") + reach).alias("trains"))
-            best = F.min(F.struct("distance", "trains")).alias("best")
-            ways = scratch.keep(ways.unionByName(longer).groupBy("start", "end").agg(best).select("start", "end", "best.*"))
+            # One number orders ways by distance, then trains: unlike a struct, Spark keeps its minimum in a hash table.
+            rank = F.col("distance").cast("decimal(20,0)") * MAX_TRAINS + F.col("trains")
+            best = ways.unionByName(longer).groupBy("start", "end").agg(F.min(rank).alias("rank"))
+            ways = scratch.keep(best.select("start", "end", F.expr(f"rank div {MAX_TRAINS}").alias("distance"),
+                                            (F.col("rank") % MAX_TRAINS).cast("int").alias("trains")))
             reach *= 2
         return settled(ways.select(F.col("start").alias("from_station_code"), F.col("end").alias("to_station_code"),
                                    "distance"))
