@@ -1,23 +1,25 @@
 """Score the quality of texts with random-indexing vectors and a small network.
 
-Every term has a fixed sparse random vector. A term's word vector is its own
-random vector plus those of its neighbours, averaged over a sample. A
-document's vector is the mean over its words, and a network of two layers turns
-it into a probability, whose temperature is calibrated on texts held back.
+Every name has a fixed sparse random vector. A word's vector is its own one plus the mean of its
+neighbours', learned from a sample. Each text has two pools: the mean vector of its lower-cased words,
+and that of their written forms, in which letters and digits are one sign each. A network of two layers
+turns both into a probability, whose temperature is calibrated on texts held back.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.samples import held_out, labelled_sample
+from tiffin.llm.samples import held_out, sampled_labels
 from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 DIMENSIONS = 64
@@ -25,6 +27,9 @@ NONZERO = 8
 HIDDEN = 32
 STEPS = 600
 LEARNING_RATE = 0.01
+# Words seen less often in the sample have no neighbours' part in their vector.
+MIN_SEEN = 20
+SLICE_BYTES = 2 << 20
 SAMPLE_PER_LABEL = 3000
 SAMPLE_MAX_CHARS = 20_000
 GOOD_SCORE = 0.7
@@ -34,56 +39,88 @@ DIGITS = re.compile(r"\d+")
 REPEATS = re.compile(r"(.)\1+", re.DOTALL)
 
 
-def term(word: str) -> str:
+@lru_cache(maxsize=1 << 17)
+def written_form(word: str) -> str:
     """Form of a word: letters, capitals and digits as one sign each, other signs as they are."""
 
     def letters(found: re.Match) -> str:
         own = found[0]
         return "a" if own.islower() or not own.isupper() and own[1:].islower() else "A" if len(own) > 1 else "a"
 
-    return REPEATS.sub(r"\1", DIGITS.sub("9", LETTERS.sub(letters, word)))[:12]
+    return REPEATS.sub(r"\1", DIGITS.sub("9", LETTERS.sub(letters, word)))
 
 
-def index_vector(name: str) -> np.ndarray:
-    """Sparse random vector that depends only on the term."""
-    random = np.random.default_rng(zlib.crc32(name.encode("utf-8", "surrogatepass")))
-    vector = np.zeros(DIMENSIONS, np.float32)
-    vector[random.choice(DIMENSIONS, NONZERO, replace=False)] = random.choice([-1, 1], NONZERO)
-    return vector
+NAMINGS: tuple[Callable[[str], str], ...] = (written_form, str.lower)
 
 
-def neighbour_vectors(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Word vector of each term of a sample."""
+class NeighbourVectors(NamedTuple):
+    """Mean vector of the neighbours of each known name: ``table[places[name]]``."""
+
+    places: dict[str, int]
+    table: np.ndarray
+
+
+def pooled(owners: np.ndarray, hashes: np.ndarray, times: np.ndarray, n_owners: int) -> np.ndarray:
+    """Sum of the fixed vectors of names, given by their hashes, for each owner.
+
+    Seven bits of the hash give the place and the sign of each of the ``NONZERO`` entries.
+    """
+    total = np.zeros(n_owners * DIMENSIONS)
+    for k in range(NONZERO):
+        bits = (hashes >> np.uint64(7 * k)).astype(np.int64)
+        total += np.bincount(owners * DIMENSIONS + bits % DIMENSIONS, times * (1 - 2 * (bits // DIMENSIONS % 2)), len(total))
+    return total.reshape(n_owners, DIMENSIONS)
+
+
+def named(words: pa.Array, naming: Callable[[str], str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct names of the words, their hashes, and the number of each word's name."""
+    places: dict[str, int] = {}
+    of_word = np.fromiter((places.setdefault(naming(w), len(places)) for w in words.to_pylist()), np.int64, len(words))
+    digest = xxhash.xxh3_64_intdigest
+    return list(places), np.fromiter((digest(n.encode("utf-8", "surrogatepass")) for n in places), np.uint64, len(places)), of_word
+
+
+def counted(owners: np.ndarray, names: np.ndarray, n_names: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of owner and name, in order, and how often it occurs."""
+    pairs, times = np.unique(owners * max(n_names, 1) + names, return_counts=True)
+    return *np.divmod(pairs, max(n_names, 1)), times
+
+
+def neighbour_vectors(texts: pa.Array, naming: Callable[[str], str]) -> NeighbourVectors:
+    """Neighbours of the names that a sample has often enough."""
     words, codes, bounds = word_codes(texts, lower=False)
-    terms, of_word = np.unique(np.array([term(w) for w in words.to_pylist()], object), return_inverse=True)
-    index = np.array([index_vector(t) for t in terms]).reshape(-1, DIMENSIONS)
+    names, hashes, of_word = named(words, naming)
     stream = of_word[codes]
     inside = np.ones(max(len(stream) - 1, 0), bool)
     inside[[b - 1 for b in bounds[1:-1] if 0 < b < len(stream)]] = False
-    pairs, n = np.unique(np.stack([stream[:-1][inside], stream[1:][inside]]), axis=1, return_counts=True)
-    total, seen = np.zeros_like(index), np.ones(len(terms))
-    for own, other in (pairs, pairs[::-1]):
-        np.add.at(total, own, index[other] * n[:, None])
-        np.add.at(seen, own, n)
-    return dict(zip(terms, index + total / seen[:, None], strict=True))
-
-
-def text_vectors(texts: pa.Array, vectors: dict[str, np.ndarray]) -> np.ndarray:
-    """Mean word vector of each text, its share of words that repeat the one before, and its length's logarithm."""
+    left, right = stream[:-1][inside], stream[1:][inside]
+    kept = np.flatnonzero(np.bincount(stream, minlength=len(names)) >= MIN_SEEN)
+    place = np.full(len(names), -1)
+    place[kept] = np.arange(len(kept))
+    owners, others = place[np.concatenate([left, right])], np.concatenate([right, left])
+    owners, others, times = counted(owners[owners >= 0], others[owners >= 0], len(names))
+    seen = np.bincount(owners, times, len(kept))
+    table = pooled(owners, hashes[others], times, len(kept)) / np.maximum(seen, 1)[:, None]
+    return NeighbourVectors({names[k]: n for n, k in enumerate(kept)}, table.astype(np.float32))
+
+
+def text_vectors(texts: pa.Array, neighbours: tuple[NeighbourVectors, ...]) -> np.ndarray:
+    """Mean vectors of each text, its share of words that repeat the one before, and its length's logarithm."""
     words, codes, bounds = word_codes(texts, lower=False)
-    place: dict[str, int] = {}
-    of_word = np.fromiter((place.setdefault(term(w), len(place)) for w in words.to_pylist()), np.int64, len(words))
-    table = np.array([vectors[t] if t in vectors else index_vector(t) for t in place], np.float32)
     n_words = np.diff(bounds)
     owner = np.repeat(np.arange(len(n_words)), n_words)
-    pairs, times = np.unique(owner * max(len(place), 1) + of_word[codes], return_counts=True)
-    owners, terms = np.divmod(pairs, max(len(place), 1))
-    weighted = table.reshape(-1, DIMENSIONS)[terms] * times[:, None]
-    sums = sums_per_text(weighted, np.searchsorted(owners, np.arange(len(n_words) + 1)))
+    sums = []
+    for naming, known in zip(NAMINGS, neighbours, strict=True):
+        names, hashes, of_word = named(words, naming)
+        owners, own, times = counted(owner, of_word[codes], len(names))
+        place = np.fromiter((known.places.get(n, -1) for n in names), np.int64, len(names))[own]
+        has = place >= 0
+        around = sums_per_text(known.table[place[has]] * times[has, None], np.searchsorted(owners[has], np.arange(len(n_words) + 1)))
+        sums.append(pooled(owners, hashes[own], times, len(n_words)) + around)
     again = np.zeros(len(codes))
     again[1:] = (codes[1:] == codes[:-1]) & (owner[1:] == owner[:-1])
-    extra = np.column_stack([sums, sums_per_text(again, bounds)]) / np.maximum(n_words, 1)[:, None]
-    return np.column_stack([extra, np.log1p(n_words) / 10])
+    means = np.column_stack([*sums, sums_per_text(again, bounds)]) / np.maximum(n_words, 1)[:, None]
+    return np.column_stack([means, np.log1p(n_words) / 10])
 
 
 def logits(network: tuple[np.ndarray, ...], x: np.ndarray) -> np.ndarray:
@@ -117,7 +154,7 @@ def fit_network(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
 def fit_quality(sample: list[tuple[str, int]]) -> dict:
     """Word vectors, network and temperature; every fifth text is held back for the temperature."""
     texts, y = pa.array([t for t, _ in sample], pa.string()), np.array([float(label) for _, label in sample])
-    vectors = neighbour_vectors(texts)
+    vectors = tuple(neighbour_vectors(texts, naming) for naming in NAMINGS)
     x = text_vectors(texts, vectors)
     back = np.arange(len(y)) % 5 == 0
     network = fit_network(x[~back], y[~back]) if (~back).any() else fit_network(x, y)
@@ -146,7 +183,7 @@ def score_quality(docs: DataFrame, fitted: dict | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             score = quality_scores(shared.value, batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(score), pa.array((score >= GOOD_SCORE).astype(np.int32))],
@@ -163,7 +200,7 @@ def keep_good(docs: DataFrame, fitted: dict | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             yield batch.filter(pa.array(quality_scores(shared.value, batch["text"]) >= GOOD_SCORE))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -172,8 +209,10 @@ def keep_good(docs: DataFrame, fitted: dict | None) -> DataFrame:
 def learn_quality(docs: DataFrame, labels: DataFrame) -> dict | None:
     """Fit on about 3,000 texts of each label outside the held-out fold; None if there are none."""
     known = labels.where(~held_out("doc_id", 4, 2)).select("doc_id", F.col("quality").alias("label"))
-    sample = labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), SAMPLE_PER_LABEL, SAMPLE_MAX_CHARS)
-    return fit_quality(sample) if sample else None
+    chosen = F.broadcast(sampled_labels(known, SAMPLE_PER_LABEL))
+    usable = docs.where(F.length("text").between(1, SAMPLE_MAX_CHARS)).select("doc_id", "text").join(chosen, "doc_id")
+    sample = usable.select("text", "label").toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    return fit_quality(list(zip(*(column.to_pylist() for column in sample), strict=True))) if len(sample) else None
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

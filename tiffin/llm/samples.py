@@ -31,3 +31,13 @@ def labelled_sample(rows: DataFrame, per_label: int, max_chars: int) -> list[tup
     share = F.create_map(*(F.lit(x) for row in counts for x in (row["label"], per_label / row["count"])))
     chosen = usable.where(hash_share("doc_id") < share[F.col("label")]).select("text", "label").toArrow()
     return list(zip(chosen["text"].to_pylist(), chosen["label"].to_pylist(), strict=True))
+
+
+def sampled_labels(labels: DataFrame, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of ``doc_id`` and ``label`` for each label that is not null, chosen by the id alone."""
+    usable = labels.where(F.col("label").isNotNull())
+    counts = usable.groupBy("label").count().collect()
+    share = F.lit(0.0)
+    for row in counts:
+        share = F.when(F.col("label") == row["label"], per_label / row["count"]).otherwise(share)
+    return usable.where(hash_share("doc_id") < share)
