@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.tables import free_name
 from tiffin.llm.text_batches import text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -130,13 +131,15 @@ def best_fit_pack(
     runs again after a lost executor places them alike. Offsets within a sequence start at 0 without gaps.
     """
 
+    partition = free_name(pieces, "partition")
+
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)
         for batch in batches:
             placed = [bins.place(n) for n in batch["length"].to_pylist()]
             sequence, offset = np.array(placed, dtype=np.int64).reshape(-1, 2).T
-            first = batch["_partition"].to_numpy().astype(np.int64) << 40
-            kept = [n for n in batch.schema.names if n != "_partition"]
+            first = batch[partition].to_numpy().astype(np.int64) << 40
+            kept = [n for n in batch.schema.names if n != partition]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[n] for n in kept), pa.array(first + sequence), pa.array(offset)],
                 [*kept, "sequence_id", "offset"],
@@ -145,7 +148,7 @@ def best_fit_pack(
     spread = (
         pieces.repartition(partitions, "doc_id", "piece")
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32")
-        .withColumn("_partition", F.spark_partition_id())
+        .withColumn(partition, F.spark_partition_id())
     )
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return spread.mapInArrow(pack, f"{schema}, sequence_id long, offset long")
