@@ -9,6 +9,7 @@ turns both into a probability, whose temperature is calibrated on texts held bac
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -80,6 +81,11 @@ def named(words: pa.Array, naming: Callable[[str], str]) -> tuple[list[str], np.
     return list(places), np.fromiter((digest(n.encode("utf-8", "surrogatepass")) for n in places), np.uint64, len(places)), of_word
 
 
+def sample_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], limit=SLICE_BYTES):
+        yield part["text"]
+
+
 def counted(owners: np.ndarray, names: np.ndarray, n_names: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct pair of owner and name, in order, and how often it occurs."""
     pairs, times = np.unique(owners * max(n_names, 1) + names, return_counts=True)
@@ -87,21 +93,27 @@ def counted(owners: np.ndarray, names: np.ndarray, n_names: int) -> tuple[np.nda
 
 
 def neighbour_vectors(texts: pa.Array, naming: Callable[[str], str]) -> NeighbourVectors:
-    """Neighbours of the names that a sample has often enough."""
-    words, codes, bounds = word_codes(texts, lower=False)
-    names, hashes, of_word = named(words, naming)
-    stream = of_word[codes]
-    inside = np.ones(max(len(stream) - 1, 0), bool)
-    inside[[b - 1 for b in bounds[1:-1] if 0 < b < len(stream)]] = False
-    left, right = stream[:-1][inside], stream[1:][inside]
-    kept = np.flatnonzero(np.bincount(stream, minlength=len(names)) >= MIN_SEEN)
-    place = np.full(len(names), -1)
-    place[kept] = np.arange(len(kept))
-    owners, others = place[np.concatenate([left, right])], np.concatenate([right, left])
-    owners, others, times = counted(owners[owners >= 0], others[owners >= 0], len(names))
-    seen = np.bincount(owners, times, len(kept))
-    table = pooled(owners, hashes[others], times, len(kept)) / np.maximum(seen, 1)[:, None]
-    return NeighbourVectors({names[k]: n for n, k in enumerate(kept)}, table.astype(np.float32))
+    """Neighbours of the names that a sample has often enough. Only one slice of the sample is taken apart at a time."""
+    seen: Counter[str] = Counter()
+    for part in sample_slices(texts):
+        words, codes, _ = word_codes(part, lower=False)
+        names, _, of_word = named(words, naming)
+        seen.update(dict(zip(names, np.bincount(of_word[codes], minlength=len(names)).tolist(), strict=True)))
+    places = {name: n for n, name in enumerate(name for name, times in seen.items() if times >= MIN_SEEN)}
+    total, pairs = np.zeros((len(places), DIMENSIONS)), np.zeros(len(places))
+    for part in sample_slices(texts):
+        words, codes, bounds = word_codes(part, lower=False)
+        names, hashes, of_word = named(words, naming)
+        place = np.fromiter((places.get(name, -1) for name in names), np.int64, len(names))
+        stream = of_word[codes]
+        inside = np.ones(max(len(stream) - 1, 0), bool)
+        inside[[b - 1 for b in bounds[1:-1] if 0 < b < len(stream)]] = False
+        for own, other in ((stream[:-1], stream[1:]), (stream[1:], stream[:-1])):
+            known = inside & (place[own] >= 0)
+            owners = place[own[known]]
+            total += pooled(owners, hashes[other[known]], np.ones(len(owners)), len(places))
+            pairs += np.bincount(owners, minlength=len(places))
+    return NeighbourVectors(places, (total / np.maximum(pairs, 1)[:, None]).astype(np.float32))
 
 
 def text_vectors(texts: pa.Array, neighbours: tuple[NeighbourVectors, ...]) -> np.ndarray:
@@ -155,7 +167,7 @@ def fit_quality(sample: list[tuple[str, int]]) -> dict:
     """Word vectors, network and temperature; every fifth text is held back for the temperature."""
     texts, y = pa.array([t for t, _ in sample], pa.string()), np.array([float(label) for _, label in sample])
     vectors = tuple(neighbour_vectors(texts, naming) for naming in NAMINGS)
-    x = text_vectors(texts, vectors)
+    x = np.vstack([text_vectors(part, vectors) for part in sample_slices(texts)])
     back = np.arange(len(y)) % 5 == 0
     network = fit_network(x[~back], y[~back]) if (~back).any() else fit_network(x, y)
     raw = logits(network, x[back])
