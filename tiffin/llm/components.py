@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each round every node takes a label from its neighbours and itself: the one whose hash with
     the round's number is smallest, so chains shrink by a constant share as well. The edges become
-    edges between labels until none is left, and the labels of all rounds are followed in turn.
+    edges between labels until none is left. The labels of all rounds are then followed from the last
+    and smallest round back to the first, with one join a plan.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
         edges, rounds = edges.select("a", "b"), []
@@ -34,8 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             if edges.isEmpty():
                 break
-        found = rounds[0].toDF("node", "component")
-        for labels in rounds[1:]:
-            found = found.join(labels.toDF("component", "next"), "component", "left").select(
-                "node", F.coalesce("next", "component").alias("component"))
+        found = rounds.pop().toDF("node", "component")
+        while rounds:
+            final = found.toDF("label", "component")
+            found = scratch.keep(rounds.pop().join(final, "label", "left").select(
+                "node", F.coalesce("component", "label").alias("component")))
         return settled(found)

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.session import checkpoint_root, run_folder
+from tiffin.staging import Scratch, settled
 
-
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so no later step computes it again."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
+__all__ = ["Scratch", "broadcast_up_to", "free_name", "settled"]
 
 
 def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
@@ -21,25 +15,9 @@ def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-class Scratch:
-    """Tables of a loop, written below the shared folder and read back as plain files.
-
-    A checkpoint keeps what Spark knows of its plan, which grows from round to round; a file does
-    not. The folder is new for each use and removed at the end.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark, self.folder, self.count = spark, run_folder(spark, job), 0
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def __exit__(self, *error: object) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
