@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
-from tiffin.llm.tables import broadcast_up_to, settled
+from tiffin.llm.tables import Scratch, broadcast_up_to, free_name, settled
 from tiffin.llm.text_batches import text_slices, word_codes
 
 SHINGLE_WORDS = 3
@@ -42,6 +42,9 @@ COMPARED_AT_ONCE = 256
 TILE_SHINGLES = 250_000
 MAX_BROADCAST_TEXTS = 1_000_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Hashes keep 48 bits: two sets of 10,000 shingles then take different ones for equal once in a million pairs.
+HASH_BYTES = 6
+SPARE_BITS = np.uint64(64 - 8 * HASH_BYTES)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -62,12 +65,22 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
         if 0 < end - start < shingle_words:
             value = np.uint64(digest(tokens[start:end].tobytes()))
-            sets.append(np.array([value]))
+            sets.append(np.array([value]) >> SPARE_BITS)
         else:
-            sets.append(np.unique(hashed[start : max(start, end - shingle_words + 1)]))
+            sets.append(np.unique(hashed[start : max(start, end - shingle_words + 1)] >> SPARE_BITS))
     return sets
 
 
+def packed_set(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpacked_set(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view("<u8").ravel()
+
+
 def least_common(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
     """Least number of shingles that a set of this size has in common with one it links with."""
     return -((-percent * size) // 100) if isinstance(size, np.ndarray) else F.ceil(size * percent / 100)
@@ -176,12 +189,9 @@ def search_clusters(texts: DataFrame, clusters: DataFrame, shingle_words: int, p
 
     def read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], shingle_words)
-            bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            flat = np.concatenate(sets).astype(np.int64)
+            sets = pa.array(map(packed_set, shingle_sets(batch["text"], shingle_words)), pa.binary())
             kept = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[n] for n in kept), pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], [*kept, "shingles"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in kept), sets], [*kept, "shingles"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, sets, sides = None, {}, {}
@@ -193,19 +203,19 @@ def search_clusters(texts: DataFrame, clusters: DataFrame, shingle_words: int, p
             return pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[joined[moved]])], ["a", "b"])
 
         for batch in batches:
-            columns = (batch[n].to_pylist() for n in ("cluster", "low", "high", "own", "text_key"))
-            for *own, side, name, shingles in zip(*columns, batch["shingles"], strict=True):
+            columns = (batch[n].to_pylist() for n in ("cluster", "low", "high", "own", "text_key", "shingles"))
+            for *own, side, name, shingles in zip(*columns, strict=True):
                 if own != group:
                     yield links()
                     group, sets, sides = own, {}, {}
-                sets[name], sides[name] = shingles.values.to_numpy().astype(np.uint64), side
+                sets[name], sides[name] = unpacked_set(shingles), side
         yield links()
 
     tile = F.pmod(F.xxhash64("text_key"), "tiles").cast("int")
     members = (
         texts.join(broadcast_up_to(clusters, MAX_BROADCAST_TEXTS), ["text_key", "doc_id"])
         .select("text_key", "cluster", "tiles", "text")
-        .mapInArrow(read_sets, "text_key long, cluster long, tiles int, shingles array<long>")
+        .mapInArrow(read_sets, "text_key long, cluster long, tiles int, shingles binary")
         .withColumn("own", tile).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                 "own", "text_key", "shingles")
@@ -224,10 +234,13 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
-    described = settled(describe_texts(texts, shingle_words, percent))
-    sizes = described.where("n_shingles > 0").groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    keys = settled(rarest_keys(described, sizes, percent))
+    # What texts show is large and only needed to find their keys, so it doesn't outlast them.
+    with Scratch(docs.sparkSession, "shown-shingles") as scratch:
+        showing = scratch.keep(describe_texts(texts, shingle_words, percent))
+        described = settled(showing.drop("shown"))
+        sizes = described.where("n_shingles > 0").groupBy("text_key").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        keys = settled(rarest_keys(showing, sizes, percent))
     heads = settled(keys.groupBy("key").agg(F.min("text_key").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"))
     near = keys.withColumnRenamed("text_key", "b").join(heads, "key").where("a != b").select("a", "b").distinct()
     clusters = connected_components(settled(near))
@@ -237,7 +250,7 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
         texts, settled(members.join(tiles, "cluster").select("text_key", "doc_id", "cluster", "tiles")), shingle_words, percent))
     joined = connected_components(links).toDF("text_key", "component")
     named = settled(
-        described.drop("shown").join(joined, "text_key", "left")
+        described.join(joined, "text_key", "left")
         .withColumn("component", F.coalesce("component", "text_key")))
     smallest = settled(named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return named.join(smallest, "component", "left").select(
@@ -256,11 +269,12 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     others = found.join(chosen, "component_id").where("row != chosen").select("row").distinct()
     repeated = settled(found.groupBy("row").count().where("count > 1").select("row"))
     own = F.struct(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    kept = docs.withColumn("_row", own).join(others.withColumnRenamed("row", "_row"), "_row", "left_anti")
+    name = free_name(docs, "row")
+    kept = docs.withColumn(name, own).join(others.toDF(name), name, "left_anti")
     if not repeated.isEmpty():
-        again = repeated.withColumnRenamed("row", "_row")
-        kept = kept.join(again, "_row", "left_anti").unionByName(
-            kept.join(again, "_row", "left_semi").dropDuplicates(["_row"]))
+        again = repeated.toDF(name)
+        kept = kept.join(again, name, "left_anti").unionByName(
+            kept.join(again, name, "left_semi").dropDuplicates([name]))
     return kept.select(docs.columns)
 
 
