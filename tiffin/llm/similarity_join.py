@@ -45,6 +45,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Hashes keep 48 bits: two sets of 10,000 shingles then take different ones for equal once in a million pairs.
 HASH_BYTES = 6
 SPARE_BITS = np.uint64(64 - 8 * HASH_BYTES)
+MAX_RANK = (1 << (63 - 8 * HASH_BYTES)) - 1
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -125,14 +126,16 @@ def rarest_keys(described: DataFrame, sizes: DataFrame, percent: int) -> DataFra
     among all but the ``common - 1`` most frequent hashes of either.
     """
     shown = described.select("text_key", F.explode("shown").alias("shingle"))
-    shared = settled(shown.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    held = (
-        shown.join(shared, "shingle").groupBy("text_key").agg(F.collect_set(F.struct("holders", "shingle")).alias("held"))
-    )
+    # A shingle's number of holders stands before its hash in one number. From MAX_RANK holders on the
+    # hash alone decides, which is still one order for all texts.
+    rank = F.shiftleft(F.least("holders", F.lit(MAX_RANK)), 8 * HASH_BYTES).bitwiseOR(F.col("shingle"))
+    shared = settled(
+        shown.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle", rank.alias("key")))
+    held = shown.join(shared, "shingle").groupBy("text_key").agg(F.collect_set("key").alias("held"))
     common = F.greatest(F.lit(1), F.floor(least_common(F.col("n_shingles"), percent) * spare_share(percent) / 100))
     return (
         held.join(sizes, "text_key").withColumn("rarest", (F.size("held") - common + 1).cast("int")).where("rarest > 0")
-        .select("text_key", F.explode(F.slice(F.array_sort("held"), F.lit(1), F.col("rarest"))["shingle"]).alias("key"))
+        .select("text_key", F.explode(F.slice(F.array_sort("held"), F.lit(1), F.col("rarest"))).alias("key"))
     )
 
 
