@@ -139,18 +139,33 @@ def test_language_model_predicts_each_byte_from_those_before_it(spark):
         seen = followers.get(context)
         if not seen:
             return shorter(byte)
-        total = sum(seen.values()) + len(seen)
-        return seen[byte] / total if byte in seen else len(seen) / total * shorter(byte) / (1 - sum(map(shorter, seen)))
+        total, given = sum(seen.values()), language_model.DISCOUNT
+        if byte in seen:
+            return (seen[byte] - given) / total
+        return given * len(seen) / total * shorter(byte) / (1 - sum(map(shorter, seen)))
 
     def score(text):
-        data = bytes(5) + text.encode() + b"\0"
-        return sum(math.log10(chance(data[at - 5:at], data[at])) for at in range(5, len(data)))
+        data, own, weight, total = bytes(5) + text.encode() + b"\0", collections.Counter(), language_model.CORPUS_WEIGHT, 0
+        for at in range(5, len(data)):
+            context, byte = data[at - 5:at], data[at]
+            total += math.log10((own[context, byte] + weight * chance(context, byte)) / (own[context] + weight))
+            own.update([(context, byte), context])
+        return total
 
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
     assert found == pytest.approx({k: score(t) for k, t in texts.items()}) and found[other] < -300
 
 
+def test_language_model_scores_a_text_of_several_slices(spark, monkeypatch):
+    text = sentence(5, words=400)
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "short"), (3, text + "!")], "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 500)
+    cut = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    assert cut[2] == pytest.approx(whole[2]) and cut[1] == pytest.approx(whole[1], rel=0.05)
+
+
 def test_languages_of_held_out_texts(docs, none):
     found = language_id.identify_languages(docs, language_id.learn_languages(docs)).collect()
     known = [r for r in found if r.doc_id < 60]

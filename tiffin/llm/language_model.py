@@ -2,12 +2,14 @@
 
 The model predicts a text byte by byte from the bytes before it, across words.
 Each context gives the bytes that followed it in the training texts their share
-(escape method C) and passes the rest to the context one byte shorter, with the
-bytes already seen excluded. A text's score is the sum over all its bytes.
-
-A byte's chance depends only on itself and its context. So texts are dealt into
-blocks, each block asks once for every context it holds, and the answers are
-joined back to it. All contexts of all training texts are kept, in Spark tables.
+(escape method D) and passes the rest to the context one byte shorter, with the
+bytes already seen excluded. While a text is scored, the model also learns from
+the part of it already read. A text's score is the sum over all its bytes.
+
+What the corpus says of a byte depends only on itself and its context. So texts
+are dealt into blocks, each block asks once for every context it holds, and the
+answers are joined back to it. All contexts of all training texts are kept, in
+Spark tables.
 """
 
 from __future__ import annotations
@@ -28,15 +30,19 @@ from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 CONTEXT_BYTES = 5
 FOLDS, HELD_OUT_FOLD = 7, 2
-BLOCK_BYTES = 12 << 20
-SLICE_BYTES = 4 << 20
+BLOCK_BYTES = 10 << 20
+SLICE_BYTES = 2 << 20
+# What a byte seen once or more gives up to the unseen ones, and how many own uses of a context weigh as much as the corpus.
+DISCOUNT = 0.3
+CORPUS_WEIGHT = 12.0
 
 
 def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each byte of the texts with its context as one number, and the bounds of each text's numbers.
 
-    A zero byte ends each text, and zero bytes stand before it as its first context. Texts are cut
-    into pieces of bounded size; bounds alternate between the start and the end of a text.
+    A zero byte ends each text, and zero bytes stand before it as its first context. Bounds alternate
+    between the start and the end of a text. Only a text that is longer than a slice, and so stands
+    alone, is cut into pieces.
     """
     if not len(texts):
         return
@@ -45,8 +51,9 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(whole.buffers()[2], np.uint8)
     offsets = np.frombuffer(whole.buffers()[1], np.int64)[:len(whole) + 1]
     bounds = np.column_stack([offsets[:-1] + CONTEXT_BYTES, offsets[1:]]).ravel()
-    for start in range(CONTEXT_BYTES, int(offsets[-1]), SLICE_BYTES):
-        end = min(start + SLICE_BYTES, int(offsets[-1]))
+    limit = SLICE_BYTES + len(texts) * (CONTEXT_BYTES + 1)
+    for start in range(CONTEXT_BYTES, int(offsets[-1]), limit):
+        end = min(start + limit, int(offsets[-1]))
         value = np.zeros(end - start, np.int64)
         for back in range(CONTEXT_BYTES, -1, -1):
             value <<= 8
@@ -54,6 +61,30 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield value, np.clip(bounds, start, end) - start
 
 
+def earlier_uses(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each value came before in the same text."""
+    order = np.argsort(values, kind="stable")
+    values, text = values[order], text[order]
+    place = np.arange(len(values), dtype=np.int32)
+    first = np.ones(len(values), bool)
+    first[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
+    uses = np.empty(len(values), np.int32)
+    uses[order] = place - np.maximum.accumulate(np.where(first, place, 0))
+    return uses
+
+
+def learned_chances(piece: np.ndarray, limits: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The corpus' log chances of bytes, mixed with what their own text showed after the same context before."""
+    text = np.repeat(np.arange(len(limits) - 1, dtype=np.int32), np.diff(limits))
+    start = int(limits[0])
+    inside = piece[start:start + len(text)]
+    mixed = chances.copy()
+    mixed[start:start + len(text)] = np.log10(
+        (earlier_uses(inside, text) + CORPUS_WEIGHT * 10.0 ** chances[start:start + len(text)])
+        / (earlier_uses(inside >> 8, text) + CORPUS_WEIGHT))
+    return mixed
+
+
 def word_keys(words: pa.Array) -> np.ndarray:
     """A negative number for each word, so that words and byte contexts share a table."""
     digest = xxhash.xxh3_64_intdigest
@@ -68,20 +99,31 @@ def count_words(texts: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     return words, np.bincount(codes[learned], minlength=len(words)), codes, bounds
 
 
+def added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    keys = np.concatenate([k for k, _ in found])
+    order = np.argsort(keys)
+    keys = keys[order]
+    times = np.concatenate([n for _, n in found])[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[first], np.add.reduceat(times, first) if len(keys) else times
+
+
 def count_block(block: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
     """Words and byte contexts of a block's texts, and how often its training texts hold them."""
     words, times = count_words(texts)[:2]
-    found = [(word_keys(words), times)]
+    found = word_keys(words), times
+    del words, times
     for batch in text_slices(texts.to_batches(), limit=SLICE_BYTES):
+        new = []
         for learned in (True, False):
             for values, bounds in grams(batch["text"].filter(pc.not_equal(batch["held_out"], learned))):
                 inside = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
                 keys, times = np.unique(values[inside], return_counts=True)
-                found.append((keys, times * learned))
-    keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    times = np.bincount(place, weights=np.concatenate([n for _, n in found]))
-    return pa.table({"block": pa.array(np.full(len(keys), block[0].as_py(), np.int64)), "key": keys,
-                     "times": times.astype(np.int64)})
+                new.append((keys, times * learned))
+        found = added_up([found, *new])
+    keys, times = added_up([found])
+    return pa.table({"block": pa.array(np.full(len(keys), block[0].as_py(), np.int64)), "key": keys, "times": times})
 
 
 def context_chances(counted: DataFrame) -> DataFrame:
@@ -94,10 +136,10 @@ def context_chances(counted: DataFrame) -> DataFrame:
     times = F.col("times")
     followers = Window.partitionBy(F.shiftright("key", 8))
     seen = F.count_if(times > 0).over(followers)
-    total = F.sum("times").over(followers) + seen
+    total = F.sum("times").over(followers)
     left = 1 - F.coalesce(F.sum(F.when(times > 0, F.pow(F.lit(10.0), "below"))).over(followers), F.lit(0.0))
-    chance = (F.when(times > 0, F.log10(times / total))
-              .when(seen > 0, F.log10(seen / total / F.greatest(left, F.lit(1e-15))) + F.col("below"))
+    chance = (F.when(times > 0, F.log10((times - DISCOUNT) / total))
+              .when(seen > 0, F.log10(DISCOUNT * seen / total / F.greatest(left, F.lit(1e-15))) + F.col("below"))
               .otherwise(F.col("below")))
     shorter = None
     for length in range(1, CONTEXT_BYTES + 2):
@@ -116,7 +158,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """Log chance of every text, and that of a model that adds one to each token's count.
 
     ``score`` covers all bytes of a text and its end. The tokens of ``base_score`` are the words
-    between ASCII white space, with A to Z in lower case, and one end token. Documents of the
+    between ASCII white space, with A to Z in lower case, and one end token. A text above
+    ``SLICE_BYTES`` starts to learn from itself anew in each slice. Documents of the
     held-out fold are scored but not learned from. Null text is empty and has the end only.
     Repeated rows give a row each; an empty table gives none.
     """
@@ -154,7 +197,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 score = np.zeros(batch.num_rows)
                 for piece, limits in grams(batch["text"]):
                     chances = values[np.minimum(np.searchsorted(keys, piece), len(keys) - 1)]
-                    score += sums_per_text(chances, limits)[::2]
+                    score += sums_per_text(learned_chances(piece, limits, chances), limits)[::2]
                 scores.append(score)
             return pa.table({
                 "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.diff(bounds) + 1,
