@@ -1,10 +1,12 @@
 """Text operators against brute force, libraries and held-out rows. All texts are made up for the tests."""
 
 import collections
+import itertools
 import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -229,6 +231,40 @@ def test_main_text_survives_an_open_head_and_a_form_around_the_page(page):
     assert main_text.main_text(page.format(text)) == text
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single-post has-sidebar"><article><p>{}</p></article></body>',
+    '<div class="right-sidebar"><p>{}</p><div class="sidebar"><p>Read more here.</p></div></div>',
+    "<article><p>{}</p><form><p>Your address, please.</p><input name=a></form></article>",
+    '<p title="a>{}</p><p class="ad">Buy.</p>',
+    "<p data-x=it's>{}</p>",
+    '<p title="1 > 0">{}</p>',
+])
+def test_main_text_survives_layout_names_forms_and_broken_quotes(page):
+    text = "The council opened the new bridge on Monday, and hundreds of people walked across it."
+    assert main_text.main_text(page.format(text)) == text
+
+
+def test_main_text_of_a_very_long_page_takes_seconds():
+    part = "<p>Weak words</p><div class=menu><a href=x>Home</a></div><ul><li>one, two<li><a href=y>three</a></ul><p>A sentence stands here.</p>"
+    start = time.process_time()
+    assert main_text.main_text(part * 40_000).count("A sentence stands here.") == 40_000
+    assert time.process_time() - start < 60
+
+
+def test_minimum_cut_costs_no_more_than_any_labelling():
+    pick = random.Random(3)
+    for size in [1, 2, 5, 8] * 10:
+        costs = [pick.uniform(-2, 2) for _ in range(size)]
+        edges = [(a, b, pick.random()) for b in range(size) for a in range(b) if pick.random() < 0.5]
+
+        def price(kept):
+            return (sum(abs(c) for c, k in zip(costs, kept) if (c > 0) != k)
+                    + sum(c for a, b, c in edges if kept[a] != kept[b]))
+
+        best = min(map(price, itertools.product([False, True], repeat=size)))
+        assert price(main_text.minimum_cut(costs, edges)) == pytest.approx(best)
+
+
 def test_minimum_cut_joins_weak_blocks_to_their_neighbours():
     assert main_text.minimum_cut([3.0, -0.5, 2.0, -4.0], [(0, 1, 0.6), (1, 2, 0.6), (2, 3, 0.6)]) == [True, True, True, False]
 

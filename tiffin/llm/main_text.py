@@ -14,6 +14,7 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,9 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that the start of another of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
-# Log odds of content for text below an element, or below a class, id or role that holds the word.
+# Log odds of content for text below an element, or below a class, id or role that holds the word. Names often
+# tell the layout around an element ("has-sidebar"), and some sites put a form around the whole page. So forms and
+# names of boilerplate other than comments only count where most of the page's text lies outside the element.
 TAG_ODDS = {
     "article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "header": -5.0, "menu": -9.0,
     "address": -3.0,
@@ -49,6 +52,7 @@ BOILERPLATE_NAME = re.compile(
     r"widgets?|cookies?|consent|notice|gdpr|newsletter|subscribe|signup|login|popup|modal|overlay|social|share|sharing|"
     r"related|recommend\w*|comments?|disqus|replies|reply|respond|pagination|pager|toolbar|masthead|copyright|legal|"
     r"complementary|contentinfo|navigation|search|tags?)(?:$|[\s_-])", re.I)
+COMMENTS_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|reply|respond)(?:$|[\s_-])", re.I)
 CONTENT_NAME = re.compile(
     r"(?:^|[\s_-])(?:article|content|entry|post|story|body|text|main|prose)(?:$|[\s_-])", re.I)
 HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:header|head|top)(?:$|[\s_-])", re.I)
@@ -58,7 +62,9 @@ SIBLING_COST = 0.6
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)",
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)"
+    # A quote only encloses a value right after an equals sign; an unclosed one ends with the tag.
+    r"(?P<attributes>(?:[^>=]|=\s*(?:\"[^\"<]*\"|'[^'<]*'|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>]))?)*+)(?:>|$)",
     re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -66,15 +72,15 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 @dataclass
 class Element:
     name: str
-    odds: float
     number: int
     hidden: bool = False
 
 
 @dataclass
 class Block:
-    odds: float
+    element: int
     parent: int
+    odds: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -82,24 +88,43 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def element_odds(name: str, attributes: str) -> float:
-    odds = TAG_ODDS.get(name, 0.0)
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
-    if names:
-        if BOILERPLATE_NAME.search(names):
-            odds -= 8.0
+def element_odds(name: str, attributes: str) -> tuple[float, float]:
+    """Log odds that always count, and those that count unless the element holds most of the page."""
+    always, unless_most = TAG_ODDS.get(name, 0.0), -9.0 * (name == "form")
+    if "=" in attributes and name not in ("html", "body"):
+        names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
+        if COMMENTS_NAME.search(names):
+            always -= 8.0
+        elif BOILERPLATE_NAME.search(names):
+            unless_most -= 8.0
         elif HEADER_NAME.search(names):
-            odds -= 3.0
+            unless_most -= 3.0
         elif CONTENT_NAME.search(names):
-            odds += 2.0
-    return odds
+            always += 2.0
+    return always, unless_most
+
+
+def add_element_odds(blocks: list[Block], parents: list[int], odds: list[tuple[float, float]]) -> None:
+    """Give each block the odds of all elements around it. An element's number is above its parent's."""
+    plain = [0] * len(parents)
+    for block in blocks:
+        plain[block.element] += max(0, len(block.text()) - block.linked)
+    for number in range(len(parents) - 1, 0, -1):
+        plain[parents[number]] += plain[number]
+    total = [0.0] * len(parents)
+    for number in range(1, len(parents)):
+        always, unless_most = odds[number]
+        total[number] = total[parents[number]] + always + unless_most * (2 * plain[number] <= plain[0])
+    for block in blocks:
+        block.odds = total[block.element]
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of visible text in page order; missing end tags and a cut-off end are allowed."""
     blocks: list[Block] = []
-    open_elements = [Element("", 0.0, 0)]
-    current, at, count, links = None, 0, 0, 0
+    open_elements = [Element("", 0)]
+    parents, odds = [0], [(0.0, 0.0)]
+    current, at, links = None, 0, 0
     while at <= len(page):
         found = TOKEN.search(page, at)
         end = found.start() if found else len(page)
@@ -109,7 +134,7 @@ def text_blocks(page: str) -> list[Block]:
             piece = html.unescape(page[at:end])
             if current is None and piece.strip():
                 top = next(e for e in reversed(open_elements) if e.name in BLOCKS or not e.name)
-                current = Block(sum(e.odds for e in open_elements), top.number)
+                current = Block(open_elements[-1].number, top.number)
                 blocks.append(current)
             if current is not None:
                 current.parts.append(piece)
@@ -143,11 +168,14 @@ def text_blocks(page: str) -> list[Block]:
                 if depth and open_elements[depth].name == name:
                     del open_elements[depth:]
                     links = sum(e.name == "a" for e in open_elements)
-            count += 1
             hidden = open_elements[-1].hidden or name in UNSEEN or name in CONTROLS
-            open_elements.append(Element(name, element_odds(name, found["attributes"]), count, hidden))
+            parents.append(open_elements[-1].number)
+            odds.append(element_odds(name, found["attributes"]))
+            open_elements.append(Element(name, len(parents) - 1, hidden))
             links += name == "a"
-    return [b for b in blocks if b.text()]
+    blocks = [b for b in blocks if b.text()]
+    add_element_odds(blocks, parents, odds)
+    return blocks
 
 
 def content_odds(block: Block) -> float:
@@ -170,25 +198,40 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
     for a, b, cost in edges:
         graph[a][b] = graph[a].get(b, 0.0) + cost
         graph[b][a] = graph[b].get(a, 0.0) + cost
+    neighbours = [list(others) for others in graph]
     while True:
-        before = {source: source}
+        # Every round sends all flow that the shortest ways can carry, so few rounds are needed for long pages.
+        distance = [-1] * len(graph)
+        distance[source] = 0
         waiting = deque([source])
-        while waiting and sink not in before:
+        while waiting:
             node = waiting.popleft()
             for other, left in graph[node].items():
-                if left > 1e-9 and other not in before:
-                    before[other] = node
+                if left > 1e-9 and distance[other] < 0:
+                    distance[other] = distance[node] + 1
                     waiting.append(other)
-        if sink not in before:
-            return [node in before for node in range(len(costs))]
-        path = [sink]
-        while path[-1] != source:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path, strict=False))
-        flow = min(graph[a][b] for a, b in steps)
-        for a, b in steps:
-            graph[a][b] -= flow
-            graph[b][a] += flow
+        if distance[sink] < 0:
+            return [distance[node] >= 0 for node in range(len(costs))]
+        tried, path = [0] * len(graph), [source]
+        while path:
+            node = path[-1]
+            if node == sink:
+                steps = list(pairwise(path))
+                flow = min(graph[a][b] for a, b in steps)
+                for a, b in steps:
+                    graph[a][b] -= flow
+                    graph[b][a] += flow
+                del path[1 + next(k for k, (a, b) in enumerate(steps) if graph[a][b] <= 1e-9):]
+            elif tried[node] == len(neighbours[node]):
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
+            else:
+                other = neighbours[node][tried[node]]
+                if graph[node][other] > 1e-9 and distance[other] == distance[node] + 1:
+                    path.append(other)
+                else:
+                    tried[node] += 1
 
 
 def main_text(page: str) -> str:
