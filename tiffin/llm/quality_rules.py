@@ -17,7 +17,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 FENCE = 3.0
-SMALL_GROUP = 100
+# Documents at which a group's own quartiles weigh as much as those of its language.
+EVEN_WEIGHT = 100
 
 # Ratio checked by each rule, and how far beyond the quartile it may always lie. Ten lines are added
 # to each text's own, so that one repeated line of a short text does not decide.
@@ -81,8 +82,9 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Lowest and highest accepted value of each rule for every language and source.
 
     A limit lies ``FENCE`` times the distance between the quartiles outside them, but at least the
-    rule's own margin. A group of fewer than ``SMALL_GROUP`` documents takes its language's limits,
-    from the merged sketches of that language's sources.
+    rule's own margin. Quartiles are a mean of the group's own and its language's, from the merged
+    sketches of that language's sources. The own ones weigh more with every document of the group,
+    so a single further document never changes the limits abruptly.
     """
     sketches = measured.where("n_words > 0").groupBy("lang", "source").agg(
         F.count("*").alias("n_docs"),
@@ -93,8 +95,11 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     )
 
     def limits(rule: str, margin: float) -> Column:
-        own = F.when(F.col("n_docs") < SMALL_GROUP, F.col(f"lang_{rule}")).otherwise(F.col(rule))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
+        weight = F.col("n_docs") / (F.col("n_docs") + EVEN_WEIGHT)
+        low, high = (
+            weight * F.kll_sketch_get_quantile_double(rule, F.lit(q))
+            + (1 - weight) * F.kll_sketch_get_quantile_double(f"lang_{rule}", F.lit(q))
+            for q in (0.25, 0.75))
         reach = F.greatest(F.lit(margin), FENCE * (high - low))
         return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(f"{rule}_limits")
 
