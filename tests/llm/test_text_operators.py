@@ -200,6 +200,27 @@ def test_quality_measures_match_brute_force(docs, rows, none):
     assert quality_rules.apply_quality_rules(none).count() == 0
 
 
+def test_one_more_document_changes_limits_only_a_little(spark):
+    def limits(n):
+        texts = [(k, "word " * 60 + "#" * (k % 7), "aa", "small") for k in range(n)]
+        texts += [(k, "longer " * 60 + "#" * (k % 40), "aa", "large") for k in range(1000, 1400)]
+        measured = quality_rules.measure_texts(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string"))
+        own = quality_rules.adaptive_limits(measured).where("source = 'small'").first()
+        return np.array([x for rule in quality_rules.RULES for x in own[f"{rule}_limits"]])
+
+    below, at = limits(99), limits(100)
+    assert np.abs(below - at).max() < 0.02 and np.abs(limits(5) - at).max() > 0.02
+
+
+def test_short_benchmark_items_are_found_word_by_word(spark):
+    benchmark = spark.createDataFrame([(1, "Blue whale sings"), (2, ""), (3, "zebra"), (4, "one two three four")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "A blue, whale sings; the blue whale sings."), (2, "blue whale"), (3, "Zebra"), (4, "whale sings blue"),
+        (5, "zero one two three four five"), (6, None), (7, "")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.word_position) for r in found) == [(1, 1, 1), (1, 1, 5), (3, 3, 0), (5, 4, 1)]
+
+
 def test_benchmark_passages_are_found(spark, docs, none):
     item = sentence(901, words=30)
     benchmark = spark.createDataFrame([(1, item), (2, sentence(902, words=30)), (3, "too short"), (4, None)], "item_id long, text string")

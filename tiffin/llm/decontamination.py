@@ -29,13 +29,20 @@ def text_words(text: str) -> Column:
 
 
 def shingle_hashes(words: str) -> Column:
-    """Hash of the five words from each position on; empty for shorter texts."""
+    """Hash of the five words from each position on; a shorter text is one shingle, an empty one has none."""
     return F.expr(f"""
-        CASE WHEN size({words}) < {SHINGLE_WORDS} THEN array() ELSE
+        CASE WHEN size({words}) = 0 THEN array() WHEN size({words}) < {SHINGLE_WORDS} THEN array(xxhash64({words})) ELSE
         transform(sequence(0, size({words}) - {SHINGLE_WORDS}), i ->
             xxhash64({", ".join(f"{words}[i + {k}]" for k in range(SHINGLE_WORDS))})) END""")
 
 
+def short_runs(words: str, length: int) -> Column:
+    """Hash of the ``length`` words from each position on, as an item of so few words has it."""
+    return F.expr(f"""
+        CASE WHEN size({words}) < {length} THEN array() ELSE
+        transform(sequence(0, size({words}) - {length}), i -> xxhash64(slice({words}, i + 1, {length}))) END""")
+
+
 def simhash(words: str) -> Column:
     """64-bit fingerprint: each bit is what most of the words' hashes have there."""
     return F.expr(f"""
@@ -63,12 +70,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
 
     Returns ``doc_id``, ``doc_key`` (a hash of id and text), ``item_id``, ``word_position`` and
     ``similarity``, the shingles that window and item share divided by those of either, repeated
-    ones counted. Null texts and texts or items of fewer than five words match nothing. Repeated
-    rows of a document are reported once.
+    ones counted. An item of fewer than five words is found where all its words stand in order. Null
+    texts, and texts or items without words, match nothing. Repeated rows of a document are reported
+    once.
     """
     items = benchmark.select("item_id", text_words("text").alias("item_words")).where(
-        F.size("item_words") >= SHINGLE_WORDS
+        F.size("item_words") > 0
     ).withColumn("item_shingles", shingle_hashes("item_words")).withColumn("n_words", F.size("item_words"))
+    short = [row[0] for row in items.where(F.col("n_words") < SHINGLE_WORDS).select("n_words").distinct().collect()]
     wanted = items.select("n_words", F.posexplode("item_shingles").alias("item_position", "shingle")).distinct()
 
     texts = docs.select(
@@ -76,7 +85,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
     )
     starts = (
         texts.select("doc_key", text_words("text").alias("words"))
-        .select("doc_key", F.posexplode(shingle_hashes("words")).alias("position", "shingle"))
+        .select("doc_key", F.explode(F.array(shingle_hashes("words"), *(short_runs("words", n) for n in short))).alias("runs"))
+        .select("doc_key", F.posexplode("runs").alias("position", "shingle"))
         .join(broadcast_up_to(wanted, MAX_BROADCAST_SHINGLES), "shingle")
         .select("doc_key", "n_words", F.greatest(F.lit(0), F.col("position") - F.col("item_position")).alias("start"))
         .distinct()
