@@ -30,11 +30,13 @@ from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 CONTEXT_BYTES = 5
 FOLDS, HELD_OUT_FOLD = 7, 2
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 14 << 20
 SLICE_BYTES = 2 << 20
 # What a byte seen once or more gives up to the unseen ones, and how many own uses of a context weigh as much as the corpus.
 DISCOUNT = 0.3
 CORPUS_WEIGHT = 12.0
+# Each block's keys are in order, so their differences are small.
+SORTED_KEYS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
 
 
 def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -169,17 +171,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     )
     size, ends = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)))
-    same = Window.partitionBy("key")
-    own_word = (F.col("key") < 0) & (F.count("*").over(same) == 1)
     with Scratch(docs.sparkSession, "language_model") as scratch:
-        # A word that no other block holds is answered by the block itself, so its key is not kept.
         uses = scratch.keep(
-            blocks.groupBy("block").applyInArrow(count_block, "block long, key long, times long")
-            .select("block", F.when(~own_word, F.col("key")).alias("key"), "times", F.sum("times").over(same).alias("total")))
-        words = uses.where("key < 0")
-        tokens, distinct = uses.where("key IS NULL OR key < 0").agg(
-            F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("key").isNull() & (F.col("times") > 0))).first()
-        tokens, distinct = tokens + ends, distinct + words.where("total > 0").select("key").distinct().count() + (ends > 0)
+            blocks.groupBy("block").applyInArrow(count_block, "block long, key long, times long"), **SORTED_KEYS)
+        words = scratch.keep(
+            uses.where("key < 0").groupBy("key").agg(F.sum("times").alias("total"), F.count("*").alias("n_blocks")))
+        tokens, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
+        tokens, distinct = tokens + ends, distinct + (ends > 0)
         smoothed = math.log10(tokens + distinct + 1)
         end = math.log10(ends + 1) - smoothed
 
@@ -204,10 +202,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 "n_known": sums[:, 0].astype(np.int64) + (ends > 0), "train_tokens": np.full(len(bounds) - 1, tokens),
                 "base_score": sums[:, 1] + end, "score": np.concatenate(scores)})
 
-        counted = uses.where("key >= 0").groupBy("key").agg(F.max("total").alias("times"))
-        chances = context_chances(counted)
-        answers = uses.where("key >= 0").join(chances, "key").select("block", "key", F.col("chance").alias("value")).union(
-            words.select("block", "key", F.col("total").cast("double")))
+        counted = uses.where("key >= 0").groupBy("key").agg(F.sum("times").alias("times"))
+        # Chances of single precision end in zero bytes, which a shuffle compresses.
+        chances = context_chances(counted).select("key", F.col("chance").cast("float").cast("double").alias("value"))
+        # A word that no other block holds is answered by the block itself.
+        shared = words.where("n_blocks > 1").select("key", F.col("total").cast("double").alias("value"))
+        answers = uses.where("key >= 0").join(chances, "key").select("block", "key", "value").union(
+            uses.where("key < 0").join(shared, "key").select("block", "key", "value"))
         return settled(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                          "base_score double, score double"))
