@@ -295,3 +295,19 @@ def test_licence_notices_are_named(spark, docs, none):
     both = docs.select("doc_id", "text").unionByName(spark.createDataFrame(notices, "doc_id long, text string"))
     found = licences.scan_licences(both).where("confirmed").collect()
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(700, 1, "MIT"), (701, 0, "Apache")]
+
+
+def test_licence_notices_are_named_inside_longer_paragraphs(spark, docs):
+    notices = {
+        "MIT": "The small tool that our town library wrote for its own catalogue last winter is released under the MIT License.",
+        "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                "Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.",
+        "BSD": "Copyright 2020 Some Town. All rights reserved. Redistribution and use in source and binary forms, with or without "
+               "modification, are permitted provided that the following conditions are met:",
+    }
+    plain = ["The driver lost his licence and was not permitted to use the car.", None, "", "They gave a free copy to any person who asked."]
+    texts = [*notices.values(), *plain]
+    both = docs.select("doc_id", "text").unionByName(spark.createDataFrame(
+        [(800 + k, t) for k, t in enumerate(texts)], "doc_id long, text string"))
+    found = licences.scan_licences(both).where("confirmed").collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(800 + k, family) for k, family in enumerate(notices)]
