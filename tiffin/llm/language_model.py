@@ -128,12 +128,13 @@ def count_block(block: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array(np.full(len(keys), block[0].as_py(), np.int64)), "key": keys, "times": times})
 
 
-def context_chances(counted: DataFrame) -> DataFrame:
+def context_chances(counted: DataFrame, scratch: Scratch) -> DataFrame:
     """Decimal logarithm of each byte's chance after its context.
 
     ``counted`` has a ``key`` for each context with the byte that follows, and ``times`` in the
     training texts, which is 0 for those that only need a chance. A context has at most 256
-    followers, so no group grows with the corpus.
+    followers, so no group grows with the corpus. Counts of shorter contexts are sums of those of
+    longer ones, each kept so that none is added up twice.
     """
     times = F.col("times")
     followers = Window.partitionBy(F.shiftright("key", 8))
@@ -143,10 +144,14 @@ def context_chances(counted: DataFrame) -> DataFrame:
     chance = (F.when(times > 0, F.log10((times - DISCOUNT) / total))
               .when(seen > 0, F.log10(DISCOUNT * seen / total / F.greatest(left, F.lit(1e-15))) + F.col("below"))
               .otherwise(F.col("below")))
+    counts = {CONTEXT_BYTES + 1: scratch.keep(counted.sortWithinPartitions("key"), **SORTED_KEYS)}
+    for length in range(CONTEXT_BYTES, 0, -1):
+        cut = F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("key")
+        counts[length] = scratch.keep(
+            counts[length + 1].groupBy(cut).agg(F.sum("times").alias("times")).sortWithinPartitions("key"), **SORTED_KEYS)
     shorter = None
     for length in range(1, CONTEXT_BYTES + 2):
-        nodes = counted.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("key")).agg(
-            F.sum("times").alias("times"))
+        nodes = counts[length]
         if shorter is None:
             nodes = nodes.withColumn("below", F.lit(-math.log10(256)))
         else:
@@ -204,7 +209,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
         counted = uses.where("key >= 0").groupBy("key").agg(F.sum("times").alias("times"))
         # Chances of single precision end in zero bytes, which a shuffle compresses.
-        chances = context_chances(counted).select("key", F.col("chance").cast("float").cast("double").alias("value"))
+        chances = context_chances(counted, scratch).select("key", F.col("chance").cast("float").cast("double").alias("value"))
         # A word that no other block holds is answered by the block itself.
         shared = words.where("n_blocks > 1").select("key", F.col("total").cast("double").alias("value"))
         answers = uses.where("key >= 0").join(chances, "key").select("block", "key", "value").union(
