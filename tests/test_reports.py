@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
-from tiffin.operators import directory, logs, menus
-from tiffin.operators.mentions import mentions
+from tiffin.operators import directory, expectations, logs, menus
+from tiffin.operators.mentions import dish_reviews, mentions
 from tiffin.plans import access_logs, reports
 from tiffin.sources.tables import LISTING_COLUMNS
 
@@ -19,6 +19,8 @@ CASES = {
     "restaurant_directory": (reports.restaurant_directory, reports.RESTAURANT_DIRECTORY_SQL),
     "rating_factors": (reports.rating_factors, reports.RATING_FACTORS_SQL),
     "dish_prices_by_area": (reports.dish_prices_by_area, reports.DISH_PRICES_BY_AREA_SQL),
+    "dish_reviews": (reports.dish_reviews, reports.DISH_REVIEWS_SQL),
+    "page_flow": (access_logs.page_flow, access_logs.PAGE_FLOW_SQL),
     "visitor_sessions": (access_logs.visitor_sessions, access_logs.VISITOR_SESSIONS_SQL),
 }
 
@@ -146,3 +148,48 @@ def test_dishes_of_no_seed_cuisine_are_judged_by_their_company(spark):
     areas = {r.location: r for r in menus.vegetarian_areas(cooked).collect()}
     assert areas["east"].mostly_vegetarian and not areas["west"].mostly_vegetarian
     assert menus.vegetarian_areas(cooked.limit(0)).count() == 0
+
+
+def test_page_moves_within_a_visit(spark):
+    start = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    lines = [("GET /a?q=1 HTTP/1.1", 0), ("GET /b HTTP/1.1", 60), ("-", 1500), ("GET /b HTTP/1.1", 3000), ("GET /A", 4801),
+             ("GET  HTTP/1.1", 90_000)]
+    # Visits: /a, /b, (no page), /b; then /A a second too late; then one without a page.
+    parsed = spark.createDataFrame(
+        [(k, "1", "x", start + datetime.timedelta(seconds=at), request, True) for k, (request, at) in enumerate(lines)],
+        "log_id long, ip string, agent string, ts timestamp, request string, is_valid boolean")
+    assert rows(logs.page_flow(parsed)) == sorted([
+        (None, "/a", 1, 0.5), (None, "/A", 1, 0.5), ("/a", "/b", 1, 1.0), ("/b", "/b", 1, 0.5), ("/b", None, 1, 0.5),
+        ("/A", None, 1, 1.0)], key=str)
+    assert logs.page_flow(parsed.limit(0)).count() == 0
+
+
+def test_dishes_by_the_stars_of_their_reviews(spark):
+    active = listings(spark, {"url": "u", "dish_liked": "Fish Curry, curry,, --"}, {"url": "v", "dish_liked": "NAAN"})
+    text = "'Rated 4.0'# 'RATED|  fish-curry and curry')# ('Rated 2.0'# 'Curry naan')# ('no stars'# 'curry')# ('Rated 5.0'# 'fish and curry, currys'"
+    reviews = spark.createDataFrame([("ué", text), ("u", text), ("v", None), ("w", text), (None, text)], "url string, review string")
+    assert rows(dish_reviews(reviews, active)) == [
+        ("u", "curry", 3, 11 / 3), ("u", "fish curry", 1, 4.0), ("u", "naan", 1, 2.0)]
+    assert dish_reviews(reviews, active.limit(0)).count() == 0
+
+
+def test_expected_ratings_follow_attributes_and_not_the_own_rating(spark):
+    pick = random.Random(11)
+    areas, foods, costs = [f"area {k}" for k in range(6)], ["Thai", "Cafe", "Pizza", "Sushi"], ["200", "400", "600", "900"]
+    effect = {name: pick.uniform(-0.5, 0.5) for name in areas + foods + costs}
+    table = []
+    for k in range(600):
+        own = pick.choice(areas), pick.choice(foods), pick.choice(costs)
+        table.append({"url": f"r{k}", "location": own[0], "cuisines": own[1], "approx_cost_for_two_people": own[2],
+                      "rate": f"{3 + sum(effect[v] for v in own):.3f}/5" if k % 10 else "NEW"})
+    found = {r.url: r for r in expectations.expected_ratings(listings(spark, *table, *table[:50])).collect()}
+    assert len(found) == 600 and all(r.expected_rating is not None for r in found.values())
+    rated = [r for r in found.values() if r.rating is not None]
+    mean = sum(r.rating for r in rated) / len(rated)
+    assert len(rated) == 540
+    assert sum(abs(r.rating - r.expected_rating) for r in rated) < sum(abs(r.rating - mean) for r in rated) / 3
+    table[1] |= {"rate": "0.1/5", "votes": "9", "dish_liked": "Soup"}
+    again = {r.url: r for r in expectations.expected_ratings(listings(spark, *table)).collect()}
+    assert again["r1"].rating == 0.1 and abs(again["r1"].expected_rating - found["r1"].expected_rating) < 1e-6
+    unrated = expectations.expected_ratings(listings(spark, {"url": "a", "rate": "x/5"}, {"url": "b"}))
+    assert rows(unrated) == [("a", None, None), ("b", None, None)]

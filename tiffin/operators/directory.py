@@ -31,7 +31,7 @@ def restaurant_directory(cleaned: DataFrame) -> DataFrame:
     return entries.withColumn("is_active", F.coalesce(is_active_link(F.col("url")), F.lit(False))).select(*ENTRY_COLUMNS)
 
 
-def _factor_values() -> Column:
+def factor_values() -> Column:
     """Pairs of factor and value of one listing; lists give one pair for each item."""
     def one(factor: str, value: Column) -> Column:
         return F.array(F.struct(F.lit(factor).alias("factor"), value.alias("value")))
@@ -53,7 +53,7 @@ def rating_factors(active: DataFrame) -> DataFrame:
     Listings are read once: a restaurant's values and its best rating come from the same aggregation
     by link, so it counts once for each value however often it is listed.
     """
-    rated = active.select("url", decimal_rating(F.col("rate")).alias("rating"), _factor_values().alias("pairs"))
+    rated = active.select("url", decimal_rating(F.col("rate")).alias("rating"), factor_values().alias("pairs"))
     restaurants = rated.where("rating IS NOT NULL").groupBy("url").agg(
         F.max("rating").alias("rating"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     return (restaurants.select("rating", F.inline("pairs")).groupBy("factor", "value")

@@ -101,3 +101,44 @@ def visitor_sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
                "requests", "errors"]
     return in_slices.where("NOT at_border").select(*columns).unionByName(
         joined(in_slices.where("at_border"), *visitor).select(*columns))
+
+
+def page_flow(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Moves between pages within visits: ``from_page, to_page, moves, share`` of all moves from that page.
+
+    Visits are those of ``visitor_sessions``. Each begins with a move from NULL and ends with one to
+    NULL; requests without a page only hold a visit together. As there, a visitor's time is cut into
+    slices. A slice counts its own moves and leaves one row for each part of a visit, with the part's
+    first and last page, so joining the parts takes few rows even for a crawler.
+    """
+    gap = gap_minutes * 60_000_000
+    visitor = ["ip", "agent"]
+    page = F.nullif(F.regexp_extract("request", r"^[^ ]* ([^ ?]*)", 1), F.lit(""))
+    requests = parsed.where("is_valid AND ts IS NOT NULL AND ip != ''").select(
+        *visitor, F.unix_micros("ts").alias("at"), "log_id", page.alias("page")
+    ).withColumn("slice", F.floor(F.col("at") / (gap * SLICE_GAPS)))
+
+    in_slice = Window.partitionBy(*visitor, "slice").orderBy("at", "log_id")
+    starts = F.coalesce(F.col("at") - F.lag("at").over(in_slice) > gap, F.lit(True)).cast("int")
+    placed = requests.withColumn("starts", starts).withColumn("part", F.sum("starts").over(in_slice))
+    before = F.when(F.lag("part").over(in_slice) == F.col("part"), F.lag("page").over(in_slice))
+    inside = placed.where("page IS NOT NULL").select(before.alias("from_page"), F.col("page").alias("to_page")).where(
+        "from_page IS NOT NULL")
+
+    viewed = F.when(F.col("page").isNotNull(), F.struct("at", "log_id", "page"))
+    parts = placed.groupBy(*visitor, "slice", "part").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min(viewed)["page"].alias("first_page"),
+        F.max(viewed)["page"].alias("last_page"))
+    in_order = Window.partitionBy(*visitor).orderBy("first")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
+    visits = parts.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(in_order))
+    in_visit = Window.partitionBy(*visitor, "visit").orderBy("first")
+    into = F.struct(F.lag("last_page").over(in_visit).alias("from_page"), F.col("first_page").alias("to_page"))
+    out = F.struct(F.col("last_page").alias("from_page"), F.lit(None).cast("string").alias("to_page"))
+    is_last = F.lead("first").over(in_visit).isNull()
+    between = visits.where("first_page IS NOT NULL").select(F.when(is_last, F.array(into, out)).otherwise(F.array(into)).alias("m"))
+
+    moves = inside.unionByName(between.select(F.inline("m"))).groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))
+    totals = moves.groupBy(F.col("from_page").alias("page")).agg(F.sum("moves").alias("total"))
+    return moves.join(totals, F.col("from_page").eqNullSafe(F.col("page"))).select(
+        "from_page", "to_page", "moves", (F.col("moves") / F.col("total")).alias("share"))

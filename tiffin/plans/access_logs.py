@@ -34,6 +34,11 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     return logs.visitor_sessions(access_log_parse(spark, data_dir), gap_minutes)
 
 
+def page_flow(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How visitors move from page to page, where they enter and where they leave."""
+    return logs.page_flow(access_log_parse(spark, data_dir), gap_minutes)
+
+
 _PATTERN_RE2 = (r'^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})? (\S+) (\S+) (\[.+?\]) "(.*?)" (\d{3}) (\S+) "(.*?)" "(.*?)"$')
 _FIELDS = ("ip", "client", "user", "date_time", "request", "status", "bytes", "referer", "agent")
 ACCESS_LOG_PARSE_SQL = (
@@ -69,3 +74,19 @@ numbered AS (
 SELECT ip, agent, min(ts) AS started_at, max(ts) AS ended_at, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS errors
 FROM numbered GROUP BY ip, agent, session"""
+
+PAGE_FLOW_SQL = f"""
+WITH requests AS (
+  SELECT log_id, ip, agent, ts, nullif(regexp_extract(request, '^[^ ]* ([^ ?]*)', 1), '') AS page,
+         lag(ts) OVER (PARTITION BY ip, agent ORDER BY ts, log_id) AS before
+  FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid AND ts IS NOT NULL AND ip != ''),
+numbered AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ip, agent ORDER BY ts, log_id) AS session FROM requests),
+steps AS (
+  SELECT page, lag(page) OVER visit AS previous, lead(page) OVER visit AS next FROM numbered WHERE page IS NOT NULL
+  WINDOW visit AS (PARTITION BY ip, agent, session ORDER BY ts, log_id)),
+moves AS (
+  SELECT previous AS from_page, page AS to_page FROM steps UNION ALL SELECT page, NULL FROM steps WHERE next IS NULL)
+SELECT from_page, to_page, CAST(count(*) AS BIGINT) AS moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share FROM moves GROUP BY from_page, to_page"""

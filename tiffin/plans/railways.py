@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators import features as ops, networks
+from tiffin.operators import features as ops, networks, traffic
 from tiffin.session import job_folder
 from tiffin.sources.documents import read_collections_parquet
 from tiffin.sources.tables import table_path
@@ -49,6 +49,11 @@ def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.shortest_distances(networks.train_links(flat_trains(spark, data_dir)))
 
 
+def rail_traffic_map(spark: SparkSession, data_dir: str, cell_degrees: float = 0.25) -> DataFrame:
+    """Trains that run through each part of the country."""
+    return traffic.traffic_map(flat_trains(spark, data_dir), cell_degrees)
+
+
 TRAIN_FLATTEN_SQL = """
 SELECT f.geometry.coordinates AS coordinates, f.geometry.type AS geometry_type,
        f.properties.arrival AS arrival, f.properties.chair_car AS chair_car, f.properties.classes AS classes,

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.links import ACTIVE_LINK_PATTERN
-from tiffin.operators import cleaning, directory, menus
-from tiffin.operators.mentions import mentions
+from tiffin.operators import cleaning, directory, expectations, menus
+from tiffin.operators.mentions import dish_reviews as reviews_of_dishes, mentions
 from tiffin.plans.restaurants import (
-    ACTIVE_LISTINGS_SQL, CLEANED_LISTINGS_SQL, COST_BUCKET_SQL, DISTINCT_LISTINGS_SQL, active_listings, distinct_listings,
+    ACTIVE_LISTINGS_SQL, CLEANED_LISTINGS_SQL, COST_BUCKET_SQL, DISTINCT_LISTINGS_SQL, active_listings, cleaned_listings,
+    distinct_listings,
 )
 from tiffin.sources.tables import read_table
 
@@ -42,6 +43,16 @@ def vegetarian_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return menus.vegetarian_areas(active_listings(spark, data_dir))
 
 
+def dish_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order at each active restaurant: its dishes by the stars of the reviews that mention them."""
+    return reviews_of_dishes(read_table(spark, data_dir, "reviews"), active_listings(spark, data_dir))
+
+
+def expected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating of each open restaurant, and what its other attributes let expect."""
+    return expectations.expected_ratings(cleaning.active(cleaned_listings(spark, data_dir)))
+
+
 def _words_sql(column: str) -> str:
     ascii_text = f"regexp_replace(regexp_replace({column}, '[^\\x00-\\x7F]', '', 'g'), '\\\\x[0-9]{{2}}', '', 'g')"
     return f"trim(regexp_replace(lower({ascii_text}), '[^a-z0-9]+', ' ', 'g'))"
@@ -52,6 +63,19 @@ WITH names AS (SELECT DISTINCT {_words_sql("name")} AS name FROM ({ACTIVE_LISTIN
 texts AS (SELECT post_id, author, ' ' || {_words_sql("text")} || ' ' AS words FROM posts)
 SELECT name, CAST(count(DISTINCT post_id) AS BIGINT) AS posts, CAST(count(DISTINCT author) AS BIGINT) AS authors
 FROM names JOIN texts ON contains(words, ' ' || name || ' ') WHERE name != '' GROUP BY name"""
+DISH_REVIEWS_SQL = f"""
+WITH active AS ({ACTIVE_LISTINGS_SQL}),
+dishes AS (SELECT DISTINCT {_words_sql("item")} AS dish FROM (SELECT unnest(string_split(dish_liked, ',')) AS item FROM active)),
+texts AS (
+  SELECT DISTINCT regexp_replace(regexp_replace(url, '[^\\x00-\\x7F]', '', 'g'), '\\\\x[0-9]{{2}}', '', 'g') AS url, review FROM reviews),
+pieces AS (
+  SELECT url, review, unnest(string_split(review, ')# (')) AS piece, generate_subscripts(string_split(review, ')# ('), 1) AS place
+  FROM texts WHERE url IN (SELECT url FROM active)),
+scored AS (
+  SELECT url, TRY_CAST(regexp_extract(piece, 'Rated ([0-9]\\.[0-9])', 1) AS DOUBLE) AS stars, ' ' || {_words_sql("piece")} || ' ' AS words
+  FROM pieces)
+SELECT url, dish, CAST(count(*) AS BIGINT) AS reviews, avg(stars) AS avg_stars
+FROM scored JOIN dishes ON contains(words, ' ' || dish || ' ') WHERE dish != '' AND stars IS NOT NULL GROUP BY url, dish"""
 DISH_PRICES_BY_AREA_SQL = rf"""
 WITH entries AS (
   SELECT location, url, unnest(regexp_extract_all(menu_item,
