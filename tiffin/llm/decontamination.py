@@ -3,13 +3,16 @@
 Every word position of every document is tried against the items' five-word
 shingles. A shared shingle places a window as long as its item over the text;
 windows without any have similarity 0 and need no look. Each window gets a
-64-bit SimHash of its words. Two fingerprints that differ in at most 15 bits
-agree in one of 16 blocks, so a join on blocks finds every item within that
+64-bit SimHash of its words. If two fingerprints differ in at most 15 bits, one
+of their 4 blocks differs in at most 3. Items are listed under every such
+variant of their blocks, so a join on blocks finds every item within that
 radius, and the share of common shingles decides.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from tiffin.llm.tables import broadcast_up_to, settled
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-BLOCKS = 16
-BLOCK_BITS = 4
+RADIUS = 15
+BLOCKS = 4
+BLOCK_BITS = 16
 MAX_BROADCAST_SHINGLES = 1_000_000
 
 
@@ -52,10 +56,16 @@ def simhash(words: str) -> Column:
 
 
 def blocks(fingerprint: str) -> Column:
-    """Numbered blocks of a fingerprint."""
+    """Blocks of a fingerprint, each with its number above its bits."""
     return F.expr(f"""
-        transform(sequence(0, {BLOCKS - 1}), k -> named_struct(
-            'block', k, 'bits', shiftright({fingerprint}, k * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}))""")
+        transform(sequence(0, {BLOCKS - 1}), k ->
+            (k << {BLOCK_BITS}) | int(shiftright({fingerprint}, k * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1}))""")
+
+
+def near_blocks(fingerprint: str) -> Column:
+    """Blocks of all fingerprints within the radius that such a fingerprint must share one of."""
+    changes = [sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
+    return F.flatten(F.transform(blocks(fingerprint), lambda block: F.transform(F.lit(changes), block.bitwiseXOR)))
 
 
 def counted(shingles: str) -> Column:
@@ -103,13 +113,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
         .select("doc_id", "doc_key", "start", "n_words",
                 counted("shingles").alias("shingles"), simhash("window").alias("fingerprint"))
     )
-    indexed = items.select("item_id", "n_words", counted("item_shingles").alias("item_shingles"),
-                           simhash("item_words").alias("item_fingerprint"))
+    indexed = items.select("item_id", "n_words", F.xxhash64("item_id", "item_words").alias("item_key"),
+                           counted("item_shingles").alias("item_shingles"), simhash("item_words").alias("item_fingerprint"))
+    # An item has thousands of entries in the index, so they hold no shingles.
+    index = indexed.select("n_words", "item_key", "item_fingerprint", F.explode(near_blocks("item_fingerprint")).alias("block"))
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     return (
-        windows.withColumn("b", F.explode(blocks("fingerprint")))
-        .join(indexed.withColumn("b", F.explode(blocks("item_fingerprint"))), ["n_words", "b"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) < BLOCKS)
+        windows.withColumn("block", F.explode(blocks("fingerprint")))
+        .join(index, ["n_words", "block"])
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
+        .join(indexed.select("item_key", "item_id", "item_shingles"), "item_key")
         .withColumn("similarity", shared / (F.size("shingles") + F.size("item_shingles") - shared))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "doc_key", "item_id", F.col("start").alias("word_position"))
