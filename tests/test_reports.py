@@ -193,3 +193,15 @@ def test_expected_ratings_follow_attributes_and_not_the_own_rating(spark):
     assert again["r1"].rating == 0.1 and abs(again["r1"].expected_rating - found["r1"].expected_rating) < 1e-6
     unrated = expectations.expected_ratings(listings(spark, {"url": "a", "rate": "x/5"}, {"url": "b"}))
     assert rows(unrated) == [("a", None, None), ("b", None, None)]
+
+
+def test_expected_ratings_of_all_folds_are_learned_together(spark):
+    pick = random.Random(5)
+    table = listings(spark, *({"url": f"r{k}", "location": f"area {pick.randrange(9)}", "rate": f"{pick.uniform(1, 5):.1f}/5"}
+                              for k in range(200)))
+    spark.sparkContext.setJobGroup("expected ratings", "each model of its own would send its sums to the driver")
+    try:
+        assert expectations.expected_ratings(table).where("expected_rating IS NULL").isEmpty()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("expected ratings")) < 40
