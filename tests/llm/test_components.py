@@ -36,3 +36,25 @@ def test_packed_sets_are_unpacked_alike(spark):
     values = np.array([0, 1, 255, 1 << 47, (1 << 48) - 1], np.uint64)
     assert (similarity_join.unpacked_set(similarity_join.packed_set(values)) == values).all()
     assert len(similarity_join.unpacked_set(b"")) == 0
+
+
+def test_wide_clusters_are_split_without_losing_links(spark, monkeypatch):
+    """A chain of made-up texts, each sharing a passage with the next, is searched in parts and not as a whole."""
+    pick = random.Random(8)
+    words = [f"w{k}" for k in range(5000)]
+    texts = [pick.choices(words, k=60) for _ in range(60)]
+    for k in range(1, 60):
+        texts[k][:12] = texts[k - 1][-12:]
+    near = [[*t[:30], "changed", *t[31:]] for t in texts[::3]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts + near)], "doc_id long, text string")
+    searched, search = [], similarity_join.search_clusters
+
+    def watched(texts, clusters, *settings):
+        searched.append(clusters.groupBy("cluster").count().agg({"count": "max"}).first()[0])
+        return search(texts, clusters, *settings)
+
+    monkeypatch.setattr(similarity_join, "TILE_SHINGLES", 150)
+    monkeypatch.setattr(similarity_join, "search_clusters", watched)
+    found = {r.doc_id: r.component_id for r in similarity_join.link_similar(docs, 3, 90).collect()}
+    assert found == {k: k if k < 60 else 3 * (k - 60) for k in range(80)}
+    assert searched[0] < 10

@@ -12,9 +12,12 @@ fewer than that number has no partner. The others are ordered from the rarest
 hash to the most frequent one, and two linked documents must agree in one of
 their rarest, so a passage that many documents quote brings few of them
 together. Documents that agree in such a key, directly or over others, form a
-cluster, and only clusters are searched. A large cluster is dealt out in tiles,
-and every pair of tiles is a search of its own. Within a search, a pair that
-other links have already joined is not compared again.
+cluster, and only clusters are searched. In a large corpus chance agreements
+chain most documents into one cluster. So a wide cluster is split by a stricter
+sign: linked sets differ in few shingles, and if all hashes are dealt into more
+parts than that, they hold the same in one part at least. What is still large is
+dealt out in tiles, and every pair of tiles is a search of its own. Within a
+search, a pair that other links have already joined is not compared again.
 
 Counts and least values of a group are settled before they are joined back to
 its rows, since adaptive execution splits a hot group only between two shuffles.
@@ -22,6 +25,7 @@ its rows, since adaptive execution splits a hot group only between two shuffles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,6 +44,8 @@ GROUPS = 64
 NODE_SIZE = 16
 COMPARED_AT_ONCE = 256
 TILE_SHINGLES = 250_000
+# Clusters of more tiles are split first, since every set is copied once for each tile of its cluster.
+MAX_TILES = 2
 MAX_BROADCAST_TEXTS = 1_000_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Hashes keep 48 bits: two sets of 10,000 shingles then take different ones for equal once in a million pairs.
@@ -139,6 +145,54 @@ def rarest_keys(described: DataFrame, sizes: DataFrame, percent: int) -> DataFra
     )
 
 
+def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set, of which it has one in common at least with every set it links with.
+
+    Sizes are dealt into bands, so that linked sets are of the same band or of neighbours, and a set has
+    keys for its own band and the next. A band fixes the number of parts, and a key stands for all that
+    a set holds in one of them. Empty parts only count for a set with too few others to be sure of a match.
+    """
+    size, low, keys = len(shingles), 1, []
+    if not size:
+        return np.zeros(0, np.int64)
+    while 100 * low // percent < size:
+        low = 100 * low // percent + 1
+    hashed = mixed(shingles)
+    for _ in range(2):
+        high = 100 * low // percent
+        differing = high * (100 - percent) // percent
+        spare = math.ceil(10 * differing * math.exp(-percent / (100 - percent))) if differing else 0
+        n_parts = differing + 1 + spare
+        part = ((shingles >> np.uint64(8 * HASH_BYTES - 32)) * np.uint64(n_parts)) >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        held = np.zeros(n_parts, np.uint64)
+        held[part[starts]] = np.add.reduceat(hashed, starts)
+        own = mixed(held + mixed(np.arange(n_parts, dtype=np.uint64) + np.uint64(low << 32)))
+        keys.append(own[part[starts]] if len(starts) > size * (100 - percent) // percent else own)
+        low = high + 1
+    return np.concatenate(keys).astype(np.int64)
+
+
+def split_clusters(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Smaller clusters (``text_key``, ``cluster``) of those ``members`` that may still have a partner."""
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            keys = [part_keys(s, percent) for s in shingle_sets(batch["text"], shingle_words)]
+            bounds = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(keys)))],
+                ["doc_id", "text_key", "keys"])
+
+    keys = (
+        texts.mapInArrow(describe, "doc_id long, text_key long, keys array<long>")
+        .join(broadcast_up_to(members.select("text_key", "doc_id"), MAX_BROADCAST_TEXTS), ["text_key", "doc_id"])
+        .select(F.explode("keys").alias("key"), F.col("text_key").alias("b")).repartition("key"))
+    # Both sides of the join read the same shuffle.
+    heads = keys.groupBy("key").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a != last").select("key", "a")
+    near = keys.join(heads, "key").where("a != b").select("a", "b").distinct()
+    return connected_components(settled(near)).toDF("text_key", "cluster")
+
+
 class CountTree:
     """R-tree over count vectors, of which a search only needs the upper corner of each box."""
 
@@ -227,6 +281,11 @@ def search_clusters(texts: DataFrame, clusters: DataFrame, shingle_words: int, p
         search, "a long, b long")
 
 
+def cluster_tiles(members: DataFrame) -> DataFrame:
+    """Into how many tiles each ``cluster`` is dealt."""
+    return members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
+
+
 def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Set size and component of each document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``.
 
@@ -248,7 +307,13 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     near = keys.withColumnRenamed("text_key", "b").join(heads, "key").where("a != b").select("a", "b").distinct()
     clusters = connected_components(settled(near))
     members = settled(sizes.join(clusters.toDF("text_key", "cluster"), "text_key"))
-    tiles = settled(members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles")))
+    tiles = settled(cluster_tiles(members))
+    wide = tiles.where(F.col("tiles") > MAX_TILES).select("cluster")
+    if not wide.isEmpty():
+        chained = settled(members.join(wide, "cluster", "left_semi"))
+        parts = chained.drop("cluster").join(split_clusters(texts, chained, shingle_words, percent), "text_key")
+        members = settled(members.join(wide, "cluster", "left_anti").unionByName(parts))
+        tiles = settled(cluster_tiles(members))
     links = settled(search_clusters(
         texts, settled(members.join(tiles, "cluster").select("text_key", "doc_id", "cluster", "tiles")), shingle_words, percent))
     joined = connected_components(links).toDF("text_key", "component")
