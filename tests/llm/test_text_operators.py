@@ -10,6 +10,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -168,6 +169,22 @@ def test_language_model_scores_a_text_of_several_slices(spark, monkeypatch):
     assert cut[2] == pytest.approx(whole[2]) and cut[1] == pytest.approx(whole[1], rel=0.05)
 
 
+def test_language_model_sums_own_uses_of_all_texts_of_a_slice():
+    # Made-up texts that repeat themselves and each other.
+    texts = ["abcabcabcabc", "", "abcabc", "x" * 50, sentence(1), sentence(1)]
+    (piece, bounds), = language_model.grams(pa.array(texts))
+    keys = np.unique(piece)
+    weights = language_model.CORPUS_WEIGHT * np.linspace(0.01, 0.9, len(keys))
+    weight_of, want = dict(zip(keys.tolist(), weights, strict=True)), []
+    for start, end in bounds.reshape(-1, 2):
+        own, total = collections.Counter(), 0
+        for gram in piece[start:end].tolist():
+            total += math.log10((own[gram] + weight_of[gram]) / (own["context", gram >> 8] + language_model.CORPUS_WEIGHT))
+            own.update([gram, ("context", gram >> 8)])
+        want.append(total)
+    assert language_model.own_scores(piece, bounds, keys, weights) == pytest.approx(want)
+
+
 def test_languages_of_held_out_texts(docs, none):
     found = language_id.identify_languages(docs, language_id.learn_languages(docs)).collect()
     known = [r for r in found if r.doc_id < 60]

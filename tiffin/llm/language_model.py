@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,11 @@ from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 CONTEXT_BYTES = 5
 FOLDS, HELD_OUT_FOLD = 7, 2
-BLOCK_BYTES = 14 << 20
+BLOCK_BYTES = 24 << 20
 SLICE_BYTES = 2 << 20
+MAX_BATCH_ROWS = 1 << 16
+# Texts are numbered with 16 bits within a slice.
+MAX_TEXTS = 1 << 16
 # What a byte seen once or more gives up to the unseen ones, and how many own uses of a context weigh as much as the corpus.
 DISCOUNT = 0.3
 CORPUS_WEIGHT = 12.0
@@ -63,42 +67,52 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield value, np.clip(bounds, start, end) - start
 
 
-def earlier_uses(values: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How often each value came before in the same text."""
-    order = np.argsort(values, kind="stable")
-    values, text = values[order], text[order]
-    place = np.arange(len(values), dtype=np.int32)
-    first = np.ones(len(values), bool)
-    first[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
-    uses = np.empty(len(values), np.int32)
-    uses[order] = place - np.maximum.accumulate(np.where(first, place, 0))
-    return uses
+def own_scores(piece: np.ndarray, bounds: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logarithm of each text's chance, from the corpus' chances and what the text showed after the same contexts before.
 
-
-def learned_chances(piece: np.ndarray, limits: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """The corpus' log chances of bytes, mixed with what their own text showed after the same context before."""
-    text = np.repeat(np.arange(len(limits) - 1, dtype=np.int32), np.diff(limits))
-    start = int(limits[0])
-    inside = piece[start:start + len(text)]
-    mixed = chances.copy()
-    mixed[start:start + len(text)] = np.log10(
-        (earlier_uses(inside, text) + CORPUS_WEIGHT * 10.0 ** chances[start:start + len(text)])
-        / (earlier_uses(inside >> 8, text) + CORPUS_WEIGHT))
-    return mixed
+    ``weights`` are the chances of ``keys``, times ``CORPUS_WEIGHT``. Uses of one context in a text count up
+    from zero, wherever they stand, so they can be summed in any order. A sorted number holds the context,
+    the text and the byte, which puts equal uses side by side.
+    """
+    sizes = np.diff(bounds)
+    inside = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    uses = piece[int(bounds[0]):][:len(inside)][inside].view(np.uint64)
+    text = np.repeat(np.arange((len(sizes) + 1) // 2, dtype=np.uint64), sizes[::2])
+    uses = (uses >> np.uint64(8) << np.uint64(24)) | (text << np.uint64(8)) | (uses & np.uint64(255))
+    uses.sort()
+    starts = np.flatnonzero(np.concatenate([[True], uses[1:] != uses[:-1]])) if len(uses) else np.zeros(0, np.int64)
+    times = np.diff(starts, append=len(uses))
+    known = uses[starts]
+    context = known >> np.uint64(8)
+    wanted = ((context >> np.uint64(16) << np.uint64(8)) | (known & np.uint64(255))).view(np.int64)
+    place = np.arange(len(uses), dtype=np.int64)
+    first = np.ones(len(starts), bool)
+    first[1:] = context[1:] != context[:-1]
+    begun = np.maximum.accumulate(np.where(first, starts, 0))
+    shown = np.repeat(weights[np.searchsorted(keys, wanted)], times)
+    shown += place - np.repeat(starts, times)
+    shown /= place - np.repeat(begun, times) + CORPUS_WEIGHT
+    owner = ((uses >> np.uint64(8)) & np.uint64(MAX_TEXTS - 1)).view(np.int64)
+    return np.bincount(owner, np.log(shown), (len(sizes) + 1) // 2) / math.log(10)
 
 
 def word_keys(words: pa.Array) -> np.ndarray:
     """A negative number for each word, so that words and byte contexts share a table."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w.encode("utf-8", "surrogatepass")) | 1 << 63 for w in words.to_pylist()), np.uint64,
-                       len(words)).astype(np.int64)
+    if not len(words):
+        return np.zeros(0, np.int64)
+    _, offsets, data = words.cast(pa.large_binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[:len(words) + 1].tolist()
+    data, digest = data.to_pybytes() if data else b"", xxhash.xxh3_64_intdigest
+    keys = np.fromiter((digest(data[start:end]) for start, end in pairwise(bounds)), np.uint64, len(words))
+    return (keys | np.uint64(1 << 63)).view(np.int64)
 
 
-def count_words(texts: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of a block, their count in its training texts, each word's code and each text's bounds."""
-    words, codes, bounds = word_codes(texts["text"].combine_chunks())
-    learned = np.repeat(~texts["held_out"].to_numpy(), np.diff(bounds))
-    return words, np.bincount(codes[learned], minlength=len(words)), codes, bounds
+def count_words(texts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice of a block: its words' keys, their count in its training texts, each word's code and each text's bounds."""
+    for batch in text_slices(texts.to_batches(), limit=SLICE_BYTES):
+        words, codes, bounds = word_codes(batch["text"])
+        learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(bounds))
+        yield word_keys(words), np.bincount(codes[learned], minlength=len(words)), codes, bounds
 
 
 def added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,19 +127,18 @@ def added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 
 def count_block(block: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
     """Words and byte contexts of a block's texts, and how often its training texts hold them."""
-    words, times = count_words(texts)[:2]
-    found = word_keys(words), times
-    del words, times
+    found = [added_up([(keys, times) for keys, times, *_ in count_words(texts)])]
     for batch in text_slices(texts.to_batches(), limit=SLICE_BYTES):
-        new = []
         for learned in (True, False):
             for values, bounds in grams(batch["text"].filter(pc.not_equal(batch["held_out"], learned))):
                 inside = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
                 keys, times = np.unique(values[inside], return_counts=True)
-                new.append((keys, times * learned))
-        found = added_up([found, *new])
-    keys, times = added_up([found])
-    return pa.table({"block": pa.array(np.full(len(keys), block[0].as_py(), np.int64)), "key": keys, "times": times})
+                found.append((keys, times * learned))
+        found = [added_up(found)]
+    keys, times = found[0]
+    counts = pa.table({"block": pa.array(np.full(len(keys), block[0].as_py(), np.int64)), "key": keys, "times": times})
+    # Spark takes in one batch at a time, so small ones spare its memory.
+    return pa.Table.from_batches(counts.to_batches(max_chunksize=MAX_BATCH_ROWS), counts.schema)
 
 
 def context_chances(counted: DataFrame, scratch: Scratch) -> DataFrame:
@@ -190,22 +203,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
             keys = answers["key"].to_numpy()
             order = np.argsort(keys)
             keys, values = keys[order], answers["value"].to_numpy()[order]
-            own, times, codes, bounds = count_words(texts)
-            wanted = word_keys(own)
-            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            times = np.where(keys[place] == wanted, values[place], times)
-            sums = sums_per_text(np.column_stack([times > 0, np.log10(times + 1) - smoothed])[codes], bounds)
+            n_words = int(np.searchsorted(keys, 0))
+            slices = list(count_words(texts))
+            own, totals = added_up([(words, times) for words, times, *_ in slices])
+            totals[np.searchsorted(own, keys[:n_words])] = values[:n_words]
+            sums = []
+            for words, _, codes, bounds in slices:
+                times = totals[np.searchsorted(own, words)]
+                sums.append(np.column_stack([
+                    sums_per_text(np.column_stack([times > 0, np.log10(times + 1) - smoothed])[codes], bounds), np.diff(bounds)]))
+            known, base, n_tokens = np.concatenate(sums).T
+            del slices, sums, own, totals
+            keys, weights = keys[n_words:], CORPUS_WEIGHT * 10.0 ** values[n_words:]
             scores = []
-            for batch in text_slices(texts.to_batches(), limit=SLICE_BYTES):
-                score = np.zeros(batch.num_rows)
-                for piece, limits in grams(batch["text"]):
-                    chances = values[np.minimum(np.searchsorted(keys, piece), len(keys) - 1)]
-                    score += sums_per_text(learned_chances(piece, limits, chances), limits)[::2]
-                scores.append(score)
+            for batch in text_slices(texts.to_batches(max_chunksize=MAX_TEXTS), limit=SLICE_BYTES // 4):
+                scores.append(sum(own_scores(piece, bounds, keys, weights) for piece, bounds in grams(batch["text"])))
             return pa.table({
-                "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": np.diff(bounds) + 1,
-                "n_known": sums[:, 0].astype(np.int64) + (ends > 0), "train_tokens": np.full(len(bounds) - 1, tokens),
-                "base_score": sums[:, 1] + end, "score": np.concatenate(scores)})
+                "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": n_tokens.astype(np.int64) + 1,
+                "n_known": known.astype(np.int64) + (ends > 0), "train_tokens": np.full(len(known), tokens),
+                "base_score": base + end, "score": np.concatenate(scores)})
 
         counted = uses.where("key >= 0").groupBy("key").agg(F.sum("times").alias("times"))
         # Chances of single precision end in zero bytes, which a shuffle compresses.
