@@ -185,6 +185,26 @@ def test_language_model_sums_own_uses_of_all_texts_of_a_slice():
     assert language_model.own_scores(piece, bounds, keys, weights) == pytest.approx(want)
 
 
+def test_stages_take_texts_apart_in_small_slices(spark):
+    class Batches:
+        """Stands in for a table, to call what Spark would call with its batches."""
+        sparkSession, schema = spark, None
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return function
+
+    # Made-up texts of 8 MB in one batch.
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": list(range(800)), "text_key": list(range(800)), "text": [f"{k} made up " * 800 for k in range(1000, 1800)]})
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    for work in (language_id.identify_languages(Batches(), None), language_id.keep_identified(Batches(), None),
+                 similarity_join.describe_texts(Batches(), 5, 80), packing.token_pieces(Batches(), rank_file)):
+        assert len(list(work([batch]))) >= 4
+
+
 def test_languages_of_held_out_texts(docs, none):
     found = language_id.identify_languages(docs, language_id.learn_languages(docs)).collect()
     known = [r for r in found if r.doc_id < 60]

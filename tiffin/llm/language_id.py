@@ -27,6 +27,8 @@ REJECTION_MARGIN = 0.5
 UNDETERMINED = "und"
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 SPACE = 32
+# Every character of a slice's distinct words has a number for each language in memory.
+SLICE_BYTES = 2 << 20
 
 
 def word_characters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,7 +169,7 @@ def identify_languages(docs: DataFrame, fitted: dict | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             names, score, rejected = judge_languages(shared.value, batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
@@ -182,7 +184,7 @@ def keep_identified(docs: DataFrame, fitted: dict | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             yield batch.filter(pa.array(~judge_languages(shared.value, batch["text"])[2]))
 
     return docs.mapInArrow(keep, docs.schema)
