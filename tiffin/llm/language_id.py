@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.samples import held_out, labelled_sample
+from tiffin.llm.samples import fitted_in_task, held_out, labelled_sample
 from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 ORDER = 4
@@ -193,8 +193,7 @@ def keep_identified(docs: DataFrame, fitted: dict | None) -> DataFrame:
 def learn_languages(docs: DataFrame) -> dict | None:
     """Fit on about 1,500 texts for each language outside the held-out fold; None if there are none."""
     rows = docs.where(~held_out("doc_id", 3, 1)).select("doc_id", "text", F.col("lang").alias("label"))
-    sample = labelled_sample(rows, SAMPLE_PER_LANGUAGE, SAMPLE_MAX_CHARS)
-    return fit_languages(sample) if sample else None
+    return fitted_in_task(labelled_sample(rows, SAMPLE_PER_LANGUAGE, SAMPLE_MAX_CHARS), ["place"], fit_languages)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.samples import held_out, sampled_labels
+from tiffin.llm.samples import fitted_in_task, held_out, sampled_labels
 from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 DIMENSIONS = 64
@@ -223,8 +223,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> dict | None:
     known = labels.where(~held_out("doc_id", 4, 2)).select("doc_id", F.col("quality").alias("label"))
     chosen = F.broadcast(sampled_labels(known, SAMPLE_PER_LABEL))
     usable = docs.where(F.length("text").between(1, SAMPLE_MAX_CHARS)).select("doc_id", "text").join(chosen, "doc_id")
-    sample = usable.select("text", "label").toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
-    return fit_quality(list(zip(*(column.to_pylist() for column in sample), strict=True))) if len(sample) else None
+    return fitted_in_task(usable.select("text", "label"), ["text", "label"], fit_quality)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
