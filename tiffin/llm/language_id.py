@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.samples import fitted_in_task, held_out, labelled_sample
+from tiffin.llm.tables import bound_batches
 from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 ORDER = 4
@@ -181,6 +182,7 @@ def identify_languages(docs: DataFrame, fitted: dict | None) -> DataFrame:
 
 def keep_identified(docs: DataFrame, fitted: dict | None) -> DataFrame:
     """Rows of ``docs`` whose language is recognised, with all columns; no row leaves its task."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.tables import free_name
+from tiffin.llm.tables import bound_batches, free_name
 from tiffin.llm.text_batches import text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -77,6 +77,7 @@ def token_pieces(
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names)
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
     )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.samples import fitted_in_task, held_out, sampled_labels
+from tiffin.llm.tables import bound_batches
 from tiffin.llm.text_batches import sums_per_text, text_slices, word_codes
 
 DIMENSIONS = 64
@@ -209,6 +210,7 @@ def keep_good(docs: DataFrame, fitted: dict | None) -> DataFrame:
     """Rows of ``docs`` with a good score, with all columns; all rows if there was nothing to learn from."""
     if not fitted:
         return docs
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
-from tiffin.llm.tables import Scratch, broadcast_up_to, free_name, settled
+from tiffin.llm.tables import Scratch, bound_batches, broadcast_up_to, free_name, settled
 from tiffin.llm.text_batches import text_slices, word_codes
 
 SHINGLE_WORDS = 3
@@ -295,6 +295,7 @@ def link_similar(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     ``doc_id`` that links reach. Null texts and texts without words have no shingles and link with
     nothing. Repeated rows are kept and link with each other; an empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     # What texts show is large and only needed to find their keys, so it doesn't outlast them.
