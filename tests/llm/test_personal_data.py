@@ -5,6 +5,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 
 from tiffin.llm import personal_data
@@ -71,6 +72,24 @@ def test_plain_spans_match_the_patterns(spark, model):
         assert set(want) <= set(r.spans.split(",")) | {""}
 
 
+def test_only_texts_that_can_hold_a_value_are_searched():
+    pick = random.Random(3)
+    pieces = [*"0123456789", *"0123456789 .-/()+_:@[]\n", "\u00a0", "::", "fe8", " at ", "(at)", " dot ", "[.]", "x", "\u00e9"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(0, 40))) for _ in range(20000)]
+    texts += [template.format(value) for _, template, values in HIDDEN for value in values]
+    for text, searched in zip(texts, personal_data._texts_to_search(pa.array(texts)), strict=True):
+        assert searched == text or searched == "" and personal_data._candidates(text) == personal_data._candidates(""), text
+    plain = ["It rained in 2024, at home.", "Look at example 12: it has 3 dots.", "", None]
+    assert list(personal_data._texts_to_search(pa.array(plain))) == [""] * 4
+
+
+def test_rows_without_id_or_text_and_repeated_rows(spark, model):
+    rows = [(None, "Mail a@b.example now.", None, None), (1, None, None, None), (1, "", None, None), *[(2, "At 10.0.0.1.", None, None)] * 2]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA), model).collect()
+    assert sorted((r.doc_id or 0, r.n_email, r.n_ip, r.spans) for r in found) == [
+        (0, 1, 0, "email:5:16"), (1, 0, 0, ""), (1, 0, 0, ""), (2, 0, 1, "ip:3:11"), (2, 0, 1, "ip:3:11")]
+
+
 def test_other_forms_are_found_and_clean_texts_left_alone(model):
     for kind, template, values in HIDDEN:
         for value in values:

op13_personal_data: only texts with a trace of a value are searched

Symptom: Two passes over the documents took 443 seconds of task time a GB, 420 of them in Python.
Evidence: Nearly all of it went into regular expressions that start with a look-behind, so Python tried them at every character of every text, also where no number or address stands.
Fix: One Arrow search per column finds the texts that hold a trace of any kind; the others are skipped. The patterns for numbers now begin with the character they look for, so Python skips ahead to it, and IPv6 addresses are sought only where two colons stand close together. The spans found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 446 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3391 -> 535 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 46 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 246 -> 134 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,12 @@ KINDS = ("email", "ip", "card", "phone")
 
 # ---------------------------------------------------------------- plainly written ones
 # Possessive repeats and bounded starts find the same spans as plain patterns, in time
-# proportional to the text.
+# proportional to the text. Patterns for numbers take their first character before they look at
+# the one in front of it: Python then skips quickly to the next such character.
 
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-DOTTED = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+DOTTED = re.compile(r"[0-9](?<![0-9].)[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PLUS_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile("[^0-9]+")
@@ -90,10 +92,17 @@ AT = re.compile(rf"{OPEN}(?:[Aa][Tt]|@){CLOSE}| ?@ ?| [Aa][Tt] ")
 SPELT_DOT = rf"(?:\.|{OPEN}(?:[Dd][Oo][Tt]|\.){CLOSE}| [Dd][Oo][Tt] )"
 SPELT_HOST = re.compile(rf"[A-Za-z0-9-]++(?:{SPELT_DOT}[A-Za-z0-9-]++)++")
 SPELT_DOTTED = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{SPELT_DOT}[0-9]{{1,3}}){{3}}(?![0-9])")
+TWO_COLONS = re.compile(":[0-9A-Fa-f]{0,4}:")
 COLON_GROUPS = re.compile(r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![0-9A-Za-z:])")
-LOOSE_DIGITS = re.compile(r"(?<![0-9])[0-9](?:[  ._/-]{0,2}[0-9]){12,18}(?![0-9])")
+LOOSE_DIGITS = re.compile(r"[0-9](?<![0-9].)(?:[  ._/-]{0,2}[0-9]){12,18}(?![0-9])")
 NUMBER_GROUPS = re.compile(
-    r"(?<![0-9A-Za-z+])\(?[0-9]{2,5}\)?(?:[  ./-]{1,2}\(?[0-9]{2,5}\)?){1,5}(?![0-9A-Za-z])|(?<![0-9A-Za-z])0[0-9]{8,13}(?![0-9A-Za-z])")
+    r"[(0-9](?<![0-9A-Za-z].)(?:"
+    r"(?<!\+.)(?:(?<=\()[0-9]{2,5}|(?<=[0-9])[0-9]{1,4})\)?(?:[  ./-]{1,2}\(?[0-9]{2,5}\)?){1,5}"
+    r"|(?<=0)[0-9]{8,13})(?![0-9A-Za-z])")
+
+# Each candidate of any kind holds one of these traces.
+TRACES = "|".join([
+    "@", HIDDEN_MARK.pattern, TWO_COLONS.pattern, r"[0-9]\.[0-9]+\.[0-9]", r"\+[0-9]", r"[0-9](?:[  ()._/-]{0,4}[0-9]){6}"])
 
 
 def _spelt_emails(text: str) -> Iterator[Span]:
@@ -122,7 +131,7 @@ def other_spans(text: str) -> Iterator[tuple[str, Span]]:
         for m in SPELT_DOTTED.finditer(text):
             if _small_parts(re.findall("[0-9]+", m[0])):
                 yield "ip", m.span()
-    if ":" in text:
+    if TWO_COLONS.search(text):
         for m in COLON_GROUPS.finditer(text):
             if _is_address(m[0]):
                 yield "ip", m.span()
@@ -293,11 +302,20 @@ def _candidates(text: str) -> tuple[dict[str, list[Span]], list[tuple[str, Span]
     return plain, others
 
 
+def _texts_to_search(texts: pa.Array) -> Iterator[str]:
+    """Each text, or an empty one in its place if it holds no trace of a candidate.
+
+    Arrow looks for all traces at once, many times faster than the patterns for each kind.
+    """
+    for text, has_trace in zip(texts, pc.match_substring_regex(texts, TRACES).to_pylist(), strict=True):
+        yield text.as_py() if has_trace else ""
+
+
 def _vote_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[tuple] = Counter()
     for part in text_slices(batches):
-        for text in part["text"].to_pylist():
-            plain, others = _candidates(text or "")
+        for text in _texts_to_search(part["text"]):
+            plain, others = _candidates(text)
             for kind, span in [*((kind, span) for kind, spans in plain.items() for span in spans), *others]:
                 counts[kind, *votes(kind, text, span)] += 1
     if counts:
@@ -354,8 +372,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = []
-            for text in part["text"].to_pylist():
-                plain, every = find_in_text(text or "", model)
+            for text in _texts_to_search(part["text"]):
+                plain, every = find_in_text(text, model)
                 base = _listed([(kind, span) for kind in KINDS for span in plain[kind]])
                 rows.append((*(len(plain[kind]) for kind in KINDS), hashlib.sha256(base.encode()).hexdigest(), _listed(every)))
             names = [field.split()[0] for field in RESULT_SCHEMA.split(", ")]
