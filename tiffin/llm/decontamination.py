op7_benchmark_decontamination: only texts that may hold an item are shuffled

Symptom: Over 0.51 GB of documents the query wrote and read 566 MB of shuffle, 1.11 times its input.
Evidence: All 256,410 texts went through a sort-merge join with the places where a shingle matched, though only 6,869 documents had any.
Fix: Before that join, texts pass a semi-join on one of a million hash groups. Only the numbers of groups in use are broadcast, so that table never has more than a million rows. Documents with too few known shingles for any item, such as a common phrase, are dropped before. The leaks found are the same.
Effect: at 0.6 GB of input CPU 369 -> 361 s, shuffle 0.69 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 96 -> 63 MB; at 6 GB of input CPU 2126 -> 2069 s, shuffle 6.87 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 141 -> 114 MB; with hot keys, at 0.6 GB of input CPU 251 -> 236 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 95 -> 96 MB.

@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.tables import broadcast_up_to, settled
+from tiffin.llm.tables import broadcast_up_to, likely_among, settled
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -98,13 +98,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
         .select("doc_key", F.explode(F.array(shingle_hashes("words"), *(short_runs("words", n) for n in short))).alias("runs"))
         .select("doc_key", F.posexplode("runs").alias("position", "shingle"))
         .join(broadcast_up_to(wanted, MAX_BROADCAST_SHINGLES), "shingle")
-        .select("doc_key", "n_words", F.greatest(F.lit(0), F.col("position") - F.col("item_position")).alias("start"))
-        .distinct()
+        .select("doc_key", "n_words", "position", F.greatest(F.lit(0), F.col("position") - F.col("item_position")).alias("start"))
+        .groupBy("doc_key")
+        .agg(F.collect_set(F.struct("start", "n_words")).alias("starts"), F.size(F.collect_set("position")).alias("n_known"))
     )
-    places = settled(starts.groupBy("doc_key").agg(F.collect_set(F.struct("start", "n_words")).alias("places")))
+    # A window shares no more shingles with its item than its text has in common with all items. Texts
+    # with too few of them for any item, which hold common phrases only, need no closer look.
+    enough = F.filter("starts", lambda p: F.col("n_known") / F.greatest(F.lit(1), p["n_words"] - SHINGLE_WORDS + 1) >= min_similarity)
+    places = settled(starts.select("doc_key", enough.alias("places")).where(F.size("places") > 0))
 
     windows = (
-        texts.join(places, "doc_key")
+        likely_among(texts, places, "doc_key").join(places, "doc_key")
         .select("doc_id", "doc_key", text_words("text").alias("words"), "places")
         .select("doc_id", "doc_key", F.expr("""
             inline(transform(places, p -> named_struct(

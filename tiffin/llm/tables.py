@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tiffin.staging import Scratch, settled
 
-__all__ = ["Scratch", "bound_batches", "broadcast_up_to", "free_name", "settled"]
+__all__ = ["Scratch", "bound_batches", "broadcast_up_to", "free_name", "likely_among", "settled"]
 
 BATCH_LIMIT_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
+KEY_GROUPS = 1_000_000
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -28,6 +29,18 @@ def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def likely_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key``, a hash, may be one of ``keys``: all that are, and few others.
+
+    Taken before a join, it keeps wide rows without a partner out of the shuffle. Hashes fall into
+    ``KEY_GROUPS`` groups, and only the numbers of groups with a key are broadcast, so their table has a
+    bounded size. With n keys, about n in ``KEY_GROUPS`` of the other rows stay.
+    """
+    group = free_name(df, "key_group")
+    number = F.pmod(F.col(key), F.lit(KEY_GROUPS)).alias(group)
+    return df.select("*", number).join(F.broadcast(keys.select(number).distinct()), group, "left_semi").drop(group)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
